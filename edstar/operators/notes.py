@@ -53,8 +53,20 @@ CLASS_BASE = 0x100
 CLASS_ALPHABET = "".join(chr(CLASS_BASE + i) for i in range(256))
 
 
+def _possible_classes() -> list[int]:
+    """Bit sets a token can carry: an alpha token is at most one cue word and may be
+    part of a disease; a punctuation token may be a colon; any token may be a disease."""
+    out = []
+    for word in (0, HEAD, HIST, AND, DURATION):
+        out += [ALPHA | word, ALPHA | word | DISEASE]
+    for colon in (0, COLON):
+        out += [PUNCT | colon, PUNCT | colon | DISEASE]
+    out += [0, DISEASE]
+    return out
+
+
 def _cls(pred) -> str:
-    return "[" + "".join(chr(CLASS_BASE + b) for b in range(256) if pred(b)) + "]"
+    return "[" + "".join(chr(CLASS_BASE + b) for b in _possible_classes() if pred(b)) + "]"
 
 
 def rule_pattern() -> str:
@@ -259,8 +271,13 @@ class Extraction:
             "flatten(transform(tok, t -> transform(sequence(t.p + 1, greatest(t.env, t.p + 1)), "
             "e -> named_struct('s', t.p, 'e', e, 'len', e - t.p))))")
         with_cls = joined.select(*k, "tok", classes.alias("cls"), cands.alias("cands"))
-        matched = with_cls.select(*k, "tok", "cls", F.filter(
-            "cands", lambda c: _span_matches(c, pattern)).alias("all_spans"))
+        # Candidates are tested as rows, so the rule pattern is compiled once per task
+        # and the test runs in generated code; matches are gathered back per note.
+        tested = (with_cls.select(*k, "cls", F.explode("cands").alias("c"))
+                  .where(F.substring("cls", F.col("c.s") + 1, F.col("c.len")).rlike(pattern))
+                  .groupBy(*k).agg(F.collect_list("c").alias("all_spans")))
+        # Notes without any match drop out here; the final result joins back to every note.
+        matched = with_cls.select(*k, "tok").join(tested, k, "inner")
         chosen = F.expr(
             "array_sort(aggregate("
             "  array_sort(all_spans, (a, b) -> case when a.len > b.len then -1 when a.len < b.len then 1 "
@@ -320,7 +337,3 @@ class Extraction:
                         F.coalesce(F.col("d.disease"), F.col("c.cleaned")).alias("primary_disorder"),
                         F.when(F.col("d").isNotNull(), "disease").when(F.col("c").isNotNull(), "span")
                         .alias("found_by")))
-
-
-def _span_matches(c: Column, pattern: str) -> Column:
-    return F.substring(F.col("cls"), c["s"] + 1, c["len"]).rlike(pattern)

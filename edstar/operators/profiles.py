@@ -64,7 +64,8 @@ def inverted_interval_rate(encounters: DataFrame, class_col: str = "encountercla
     return agg.select(F.explode(F.array(
         F.struct(F.lit("all").alias("cohort"), F.col("all_rows").alias("rows"), F.col("all_inv").alias("inverted")),
         F.struct(F.lit(cohort).alias("cohort"), F.col("ed_rows").alias("rows"), F.col("ed_inv").alias("inverted")),
-    )).alias("r")).select(F.col("r.cohort"), F.col("r.rows").cast("bigint"), F.col("r.inverted").cast("bigint"),
+    )).alias("r")).select(F.col("r.cohort"), F.col("r.rows").cast("bigint").alias("rows"),
+                          F.col("r.inverted").cast("bigint").alias("inverted"),
                           _rate(F.col("r.inverted"), F.col("r.rows"), 100.0).alias("inverted_pct"))
 
 
@@ -89,7 +90,8 @@ def missing_rate(encounters: DataFrame, class_col: str = "encounterclass", cohor
     return agg.select(F.explode(F.array(
         F.struct(F.lit("all").alias("cohort"), F.col("a_rows").alias("rows"), F.col("a_m").alias("missing")),
         F.struct(F.lit(cohort).alias("cohort"), F.col("e_rows").alias("rows"), F.col("e_m").alias("missing")),
-    )).alias("r")).select(F.col("r.cohort"), F.col("r.rows").cast("bigint"), F.col("r.missing").cast("bigint"),
+    )).alias("r")).select(F.col("r.cohort"), F.col("r.rows").cast("bigint").alias("rows"),
+                          F.col("r.missing").cast("bigint").alias("missing"),
                           _rate(F.col("r.missing"), F.col("r.rows")).alias("missing_rate"))
 
 
@@ -214,7 +216,7 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
             F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("data_type"), F.col(c).alias("non_null"))
             for c, t in df.dtypes]))
         part = agg.select(F.lit(name).alias("table_name"), stack.alias("s"), F.col("__total").alias("total_rows")) \
-            .select("table_name", "s.column_name", "s.data_type", F.col("s.non_null").cast("bigint"),
+            .select("table_name", "s.column_name", "s.data_type", F.col("s.non_null").cast("bigint").alias("non_null"),
                     F.col("total_rows").cast("bigint"))
         out = part if out is None else out.unionByName(part)
     return out
