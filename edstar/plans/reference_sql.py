@@ -1,7 +1,381 @@
-"""DuckDB SQL stating what some queries return, used as independent reference results in tests.
+"""DuckDB SQL stating what queries return, used as independent reference results in tests.
 
-Each constant is written against the landed tables registered as views
-under their own names, with ``as_of`` fixed at 2024-07-01 00:00:00.
+Each constant is written against the landed tables registered as views under
+their own names, with ``as_of`` fixed at 2024-07-01 00:00:00. The typing
+fragments restate the staging rules in DuckDB's own functions.
 """
 
-ORACLES: dict[str, str] = {}
+AS_OF = "TIMESTAMP '2024-07-01 00:00:00'"
+UUID_RE = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+
+
+def _uuid(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(lower(trim({c})), '{UUID_RE}') THEN lower(trim({c})) END"
+
+
+def _utc(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}Z?') "
+            f"THEN TRY_CAST(replace(regexp_replace({c}, 'Z$', ''), 'T', ' ') AS TIMESTAMP) END")
+
+
+def _epoch_ms(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({c}), '-?[0-9]{{1,18}}') "
+            f"THEN epoch_ms(TRY_CAST(trim({c}) AS BIGINT)) END")
+
+
+def _code(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({c}), '[0-9]{{1,18}}(\\.0*)?') "
+            f"THEN TRY_CAST(regexp_extract(trim({c}), '^([0-9]{{1,18}})', 1) AS BIGINT) END")
+
+
+def _date(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}([T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d+)?)?Z?)?') "
+            f"THEN TRY_CAST(substr({c}, 1, 10) AS DATE) END")
+
+
+def _cond_ts(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}([T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d+)?)?Z?)?') "
+            f"THEN TRY_CAST(replace(regexp_replace({c}, 'Z$', ''), 'T', ' ') AS TIMESTAMP) END")
+
+
+def _encounter_flags() -> str:
+    return f"""CASE
+      WHEN enc_start_dt IS NULL THEN 'start_missing'
+      WHEN enc_end_dt IS NULL THEN 'stop_missing'
+      WHEN enc_start_dt > enc_end_dt THEN 'start_after_stop'
+      WHEN enc_start_dt > {AS_OF} THEN 'future_start'
+      WHEN enc_end_dt > {AS_OF} THEN 'future_stop'
+      WHEN epoch_us(enc_end_dt) - epoch_us(enc_start_dt) > 5 * 86400000000 THEN 'stay_too_long'
+      WHEN encntr_id IS NULL THEN 'id_missing' END"""
+
+
+STAGE_ENCOUNTERS = f"""
+SELECT DISTINCT *, CAST(CASE WHEN dq_reason IS NULL THEN 0 ELSE 1 END AS INTEGER) AS dq_ind FROM (
+  SELECT *, {_encounter_flags()} AS dq_reason FROM (
+    SELECT {_uuid('id')} AS encntr_id, {_uuid('patient')} AS patient_id,
+           {_utc('start')} AS enc_start_dt, {_utc('stop')} AS enc_end_dt,
+           {_code('reasoncode')} AS reason_snomed_cd, reasondescription AS reason_desc
+    FROM encounters WHERE encounterclass = 'emergency'))
+"""
+
+STAGE_LEGACY_ENCOUNTERS = f"""
+SELECT DISTINCT *, CAST(CASE WHEN dq_reason IS NULL THEN 0 ELSE 1 END AS INTEGER) AS dq_ind FROM (
+  SELECT *, {_encounter_flags()} AS dq_reason FROM (
+    SELECT {_uuid('id')} AS encntr_id, {_uuid('patient')} AS patient_id,
+           {_epoch_ms('start')} AS enc_start_dt, {_epoch_ms('stop')} AS enc_end_dt,
+           {_code('reasoncode')} AS reason_snomed_cd, reasondescription AS reason_desc, source_system
+    FROM encounters_schema_change_batch WHERE encounter_type = 'emergency'))
+"""
+
+STAGE_CONDITIONS = f"""
+SELECT DISTINCT *, CAST(CASE WHEN dq_reason IS NULL THEN 0 ELSE 1 END AS INTEGER) AS dq_ind FROM (
+  SELECT *, CASE
+      WHEN con_start_dt IS NULL THEN 'start_missing'
+      WHEN con_end_dt IS NOT NULL AND con_start_dt >= con_end_dt THEN 'start_not_before_stop'
+      WHEN con_start_dt > {AS_OF} THEN 'future_start'
+      WHEN con_snomed_cd IS NULL OR con_desc IS NULL THEN 'code_missing'
+      WHEN encntr_id IS NULL THEN 'encounter_missing' END AS dq_reason
+  FROM (
+    SELECT {_uuid('encounter')} AS encntr_id, {_uuid('patient')} AS patient_id,
+           {_cond_ts('start')} AS con_start_dt, {_cond_ts('stop')} AS con_end_dt,
+           {_code('code')} AS con_snomed_cd, description AS con_desc
+    FROM conditions))
+"""
+
+STAGE_PATIENTS = f"""
+SELECT patient_id, birthdate, deathdate, ssn, first_name, last_name, address, city, state, county,
+       CAST(CASE WHEN dq_reason IS NULL THEN 0 ELSE 1 END AS INTEGER) AS dq_ind, dq_reason
+FROM (
+  SELECT *, CASE
+      WHEN ssn IS NOT NULL AND NOT regexp_full_match(ssn, '[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}') THEN 'invalid_ssn'
+      WHEN birthdate > deathdate THEN 'birth_after_death'
+      WHEN length(raw_birth) > 10 AND address = '999 Duplicate Street' THEN 'migration_duplicate' END AS dq_reason
+  FROM (
+    SELECT {_uuid('id')} AS patient_id, {_date('birthdate')} AS birthdate, {_date('deathdate')} AS deathdate,
+           substr(ssn, 1, 50) AS ssn, substr(first, 1, 100) AS first_name, substr(last, 1, 100) AS last_name,
+           address, city, state, county, birthdate AS raw_birth
+    FROM patients))
+"""
+
+CLEAN_ENCOUNTERS = f"""
+SELECT DISTINCT encntr_id, patient_id, enc_start_dt, enc_end_dt, reason_snomed_cd
+FROM ({STAGE_ENCOUNTERS}) WHERE dq_ind = 0
+"""
+
+LEGACY_ONLY_ENCOUNTERS = f"""
+SELECT DISTINCT l.encntr_id, l.patient_id, l.enc_start_dt, l.enc_end_dt, l.reason_snomed_cd
+FROM ({STAGE_LEGACY_ENCOUNTERS}) l
+WHERE l.dq_ind = 0 AND NOT EXISTS (SELECT 1 FROM ({CLEAN_ENCOUNTERS}) c WHERE c.encntr_id = l.encntr_id)
+"""
+
+ENCOUNTER_FACT = f"""
+SELECT encntr_id, patient_id, enc_start_dt, enc_end_dt,
+       (epoch_us(enc_end_dt) - epoch_us(enc_start_dt)) / 60000000.0 AS los_minute, {AS_OF} AS last_db_run
+FROM (SELECT encntr_id, patient_id, enc_start_dt, enc_end_dt FROM ({CLEAN_ENCOUNTERS})
+      UNION SELECT encntr_id, patient_id, enc_start_dt, enc_end_dt FROM ({LEGACY_ONLY_ENCOUNTERS}))
+"""
+
+PRESENTING_CONDITIONS = f"""
+SELECT DISTINCT c.encntr_id, c.con_snomed_cd
+FROM ({STAGE_CONDITIONS}) c
+JOIN (SELECT encntr_id, enc_start_dt FROM ({CLEAN_ENCOUNTERS})
+      UNION ALL SELECT encntr_id, enc_start_dt FROM ({LEGACY_ONLY_ENCOUNTERS})) e
+  ON c.encntr_id = e.encntr_id AND e.enc_start_dt >= c.con_start_dt
+"""
+
+ENCOUNTER_CONDITION_BRIDGE = f"""
+SELECT DISTINCT encntr_id, con_snomed_cd, {AS_OF} AS last_db_run FROM (
+  SELECT encntr_id, con_snomed_cd FROM ({PRESENTING_CONDITIONS})
+  UNION ALL SELECT encntr_id, reason_snomed_cd FROM ({CLEAN_ENCOUNTERS})
+  UNION ALL SELECT encntr_id, reason_snomed_cd FROM ({LEGACY_ONLY_ENCOUNTERS}))
+WHERE con_snomed_cd IS NOT NULL
+"""
+
+CODE_VOCABULARY = f"""
+SELECT con_snomed_cd AS code, con_desc AS description FROM ({STAGE_CONDITIONS})
+UNION SELECT reason_snomed_cd, reason_desc FROM ({STAGE_ENCOUNTERS})
+UNION SELECT reason_snomed_cd, reason_desc FROM ({STAGE_LEGACY_ENCOUNTERS})
+"""
+
+CONDITION_DIMENSION = f"""
+SELECT code AS sctid, description, {AS_OF} AS last_db_run FROM (
+  SELECT code, description, row_number() OVER (PARTITION BY code
+      ORDER BY description IS NULL, length(description), description) AS rn
+  FROM ({CODE_VOCABULARY}) WHERE code IS NOT NULL) WHERE rn = 1
+"""
+
+PATIENT_DIMENSION = f"""
+SELECT patient_id, first_name, last_name, birthdate, ssn, address, city, state, county, {AS_OF} AS last_db_run
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY
+      coalesce(address = '999 Duplicate Street', false), dq_ind,
+      first_name NULLS LAST, last_name NULLS LAST, birthdate NULLS LAST, ssn NULLS LAST,
+      address NULLS LAST, city NULLS LAST, state NULLS LAST, county NULLS LAST) AS rn
+  FROM (SELECT patient_id, regexp_replace(first_name, '[0-9]+', '', 'g') AS first_name,
+               regexp_replace(last_name, '[0-9]+', '', 'g') AS last_name,
+               birthdate, ssn, address, city, state, county, dq_ind FROM ({STAGE_PATIENTS})))
+WHERE rn = 1
+"""
+
+LABELLED_ENCOUNTERS = f"""
+SELECT f.encntr_id, f.patient_id, f.enc_start_dt, f.enc_end_dt, f.los_minute, b.con_snomed_cd AS code, d.description
+FROM ({ENCOUNTER_FACT}) f
+LEFT JOIN ({ENCOUNTER_CONDITION_BRIDGE}) b ON f.encntr_id = b.encntr_id
+LEFT JOIN ({CONDITION_DIMENSION}) d ON b.con_snomed_cd = d.sctid
+"""
+
+AVG_LOS_BY_CONDITION = f"""
+SELECT coalesce(description, 'Not Specified') AS presenting_condition,
+       CAST(count(encntr_id) AS BIGINT) AS encounter_count,
+       CAST(CASE WHEN sum(us) % (count(*) * 60000000) = 0 THEN sum(us) // (count(*) * 60000000)
+                 ELSE sum(us) // (count(*) * 60000000) + 1 END AS BIGINT) AS average_los
+FROM (SELECT *, CAST(epoch_us(enc_end_dt) - epoch_us(enc_start_dt) AS HUGEINT) AS us FROM ({LABELLED_ENCOUNTERS}))
+GROUP BY 1
+"""
+
+FREQUENT_ATTENDERS = f"""
+SELECT c.patient_id, p.first_name, p.last_name, p.birthdate, p.ssn, p.address, p.city, p.state, p.county,
+       CAST(c.n AS BIGINT) AS encounter_count
+FROM (SELECT patient_id, count(*) AS n FROM ({ENCOUNTER_FACT})
+      WHERE encntr_id IS NOT NULL AND enc_start_dt >= {AS_OF} - INTERVAL 12 MONTH
+      GROUP BY patient_id HAVING count(*) >= 3) c
+LEFT JOIN ({PATIENT_DIMENSION}) p ON c.patient_id = p.patient_id
+"""
+
+ROLLING_ATTENDERS = f"""
+WITH v AS (SELECT encntr_id, patient_id, CAST(enc_start_dt AS DATE) AS visit_date,
+                  row_number() OVER () AS rid FROM ({ENCOUNTER_FACT})
+           WHERE patient_id IS NOT NULL AND enc_start_dt IS NOT NULL)
+SELECT a.encntr_id, a.patient_id, a.visit_date, CAST(count(*) AS BIGINT) AS visits_12m, count(*) >= 3 AS frequent
+FROM v a JOIN v b ON a.patient_id = b.patient_id
+  AND b.visit_date <= a.visit_date AND b.visit_date >= CAST(a.visit_date - INTERVAL 12 MONTH AS DATE)
+GROUP BY a.encntr_id, a.patient_id, a.visit_date, a.rid
+"""
+
+INVERTED_INTERVAL_RATE = f"""
+WITH t AS (SELECT {_utc('start')} AS s, {_utc('stop')} AS e, encounterclass = 'emergency' AS ed FROM encounters)
+SELECT 'all' AS cohort, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE s > e) AS BIGINT) AS inverted,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE s > e) / count(*) END AS inverted_pct FROM t
+UNION ALL
+SELECT 'emergency', CAST(count(*) FILTER (WHERE ed) AS BIGINT), CAST(count(*) FILTER (WHERE ed AND s > e) AS BIGINT),
+       CASE WHEN count(*) FILTER (WHERE ed) > 0
+            THEN 100.0 * count(*) FILTER (WHERE ed AND s > e) / count(*) FILTER (WHERE ed) END FROM t
+"""
+
+LONG_STAY_RATE = f"""
+WITH t AS (SELECT epoch_us({_utc('stop')}) - epoch_us({_utc('start')}) > 5 * 86400000000 AS long FROM encounters)
+SELECT CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE long) AS BIGINT) AS long_stays,
+       100.0 * count(*) FILTER (WHERE long) / count(*) AS long_stay_pct FROM t
+"""
+
+MISSING_RATE = """
+WITH t AS (SELECT reasoncode IS NULL OR reasondescription IS NULL AS m, encounterclass = 'emergency' AS ed
+           FROM encounters)
+SELECT 'all' AS cohort, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE m) AS BIGINT) AS missing,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE m) / count(*) END AS missing_rate FROM t
+UNION ALL
+SELECT 'emergency', CAST(count(*) FILTER (WHERE ed) AS BIGINT), CAST(count(*) FILTER (WHERE ed AND m) AS BIGINT),
+       CASE WHEN count(*) FILTER (WHERE ed) > 0
+            THEN count(*) FILTER (WHERE ed AND m) / count(*) FILTER (WHERE ed) END FROM t
+"""
+
+KEY_PROFILE = """
+SELECT table_name, 'id' AS key_column, total_rows, distinct_keys, null_keys, distinct_rows,
+       distinct_keys + null_keys = total_rows AND null_keys = 0 AS key_unique FROM (
+  SELECT 'patients' AS table_name, (SELECT count(*) FROM patients) AS total_rows,
+         (SELECT count(DISTINCT id) FROM patients) AS distinct_keys,
+         (SELECT count(*) FROM patients WHERE id IS NULL) AS null_keys,
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM patients)) AS distinct_rows
+  UNION ALL
+  SELECT 'encounters', (SELECT count(*) FROM encounters), (SELECT count(DISTINCT id) FROM encounters),
+         (SELECT count(*) FROM encounters WHERE id IS NULL), (SELECT count(*) FROM (SELECT DISTINCT * FROM encounters))
+  UNION ALL
+  SELECT 'encounters_schema_change_batch', (SELECT count(*) FROM encounters_schema_change_batch),
+         (SELECT count(DISTINCT id) FROM encounters_schema_change_batch),
+         (SELECT count(*) FROM encounters_schema_change_batch WHERE id IS NULL),
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM encounters_schema_change_batch)))
+"""
+
+FEED_OVERLAP = """
+WITH b AS (SELECT DISTINCT id FROM encounters_schema_change_batch WHERE id IS NOT NULL)
+SELECT CAST(count(*) AS BIGINT) AS batch_ids,
+       CAST(count(*) FILTER (WHERE id IN (SELECT id FROM encounters WHERE id IS NOT NULL)) AS BIGINT) AS shared_ids,
+       CAST(count(*) - count(*) FILTER (WHERE id IN (SELECT id FROM encounters WHERE id IS NOT NULL)) AS BIGINT)
+         AS new_ids
+FROM b
+"""
+
+LIFE_DATE_PROFILE = f"""
+WITH d AS (SELECT DISTINCT * FROM patients),
+t AS (SELECT CASE WHEN regexp_full_match(substr(birthdate, 1, 10), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+                  THEN TRY_CAST(substr(birthdate, 1, 10) AS DATE) END AS b,
+             CASE WHEN regexp_full_match(substr(deathdate, 1, 10), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+                  THEN TRY_CAST(substr(deathdate, 1, 10) AS DATE) END AS de FROM d)
+SELECT CAST(count(*) FILTER (WHERE b > de) AS BIGINT) AS birth_after_death,
+       CAST(count(*) FILTER (WHERE b > {AS_OF}) AS BIGINT) AS future_births,
+       CAST(count(*) FILTER (WHERE de > {AS_OF}) AS BIGINT) AS future_deaths FROM t
+"""
+
+SSN_FORMAT_PROFILE = """
+SELECT ssn, CAST(count(*) AS BIGINT) AS rows FROM (SELECT DISTINCT * FROM patients)
+WHERE ssn IS NOT NULL AND NOT regexp_full_match(ssn, '[0-9]{3}-[0-9]{2}-[0-9]{4}')
+GROUP BY ssn
+"""
+
+CHECK_COSTS_NOT_NEGATIVE = """
+SELECT column_name, id, value FROM (
+  SELECT 'base_encounter_cost' AS column_name, id, TRY_CAST(trim(base_encounter_cost) AS DECIMAL(38,6)) AS value
+  FROM encounters
+  UNION ALL SELECT 'total_claim_cost', id, TRY_CAST(trim(total_claim_cost) AS DECIMAL(38,6)) FROM encounters
+  UNION ALL SELECT 'payer_coverage', id, TRY_CAST(trim(payer_coverage) AS DECIMAL(38,6)) FROM encounters)
+WHERE value < 0
+"""
+
+LATEST_LOAD_VERSION = """
+SELECT table_name, max(load_time) AS load_time, max(etag) FILTER (WHERE is_latest) AS etag,
+       CAST(count(*) AS BIGINT) AS loads
+FROM (SELECT *, load_time = max(load_time) OVER (PARTITION BY table_name) AS is_latest FROM raw_load_meta)
+GROUP BY table_name
+"""
+
+SOURCE_FRESHNESS_CHECK = f"""
+WITH s(table_name) AS (VALUES ('patients'), ('encounters'), ('encounters_schema_change_batch'), ('conditions'),
+                              ('medications'), ('observations'), ('clinical_notes')),
+l AS (SELECT table_name, max(load_time) AS last_load_time FROM raw_load_meta GROUP BY table_name)
+SELECT s.table_name, l.last_load_time,
+       (epoch_us({AS_OF}) - epoch_us(l.last_load_time)) / 3600000000.0 AS age_hours
+FROM s LEFT JOIN l ON s.table_name = l.table_name
+WHERE l.last_load_time IS NULL OR (epoch_us({AS_OF}) - epoch_us(l.last_load_time)) / 3600000000.0 > 24
+"""
+
+CHECK_FACT_UNIQUE = f"""
+SELECT encntr_id, CAST(count(*) AS BIGINT) AS occurrences FROM ({ENCOUNTER_FACT})
+WHERE encntr_id IS NOT NULL GROUP BY encntr_id HAVING count(*) > 1
+"""
+
+CHECK_NOT_FUTURE = f"""
+SELECT 'con_start_dt' AS column_name, encntr_id, con_start_dt AS value_dt FROM ({STAGE_CONDITIONS})
+WHERE con_start_dt > {AS_OF}
+UNION ALL
+SELECT 'con_end_dt', encntr_id, con_end_dt FROM ({STAGE_CONDITIONS}) WHERE con_end_dt > {AS_OF}
+"""
+
+TIMESTAMP_OFFSETS = f"""
+SELECT m.id, m.s AS main_start, b.s AS batch_start, m.e AS main_stop, b.e AS batch_stop,
+       (epoch_us(b.s) - epoch_us(m.s)) / 1000000.0 AS start_offset_s,
+       (epoch_us(b.e) - epoch_us(m.e)) / 1000000.0 AS stop_offset_s
+FROM (SELECT id, {_utc('start')} AS s, {_utc('stop')} AS e FROM encounters
+      WHERE encounterclass = 'emergency' AND id IS NOT NULL) m
+JOIN (SELECT id, {_epoch_ms('start')} AS s, {_epoch_ms('stop')} AS e FROM encounters_schema_change_batch
+      WHERE encounter_type = 'emergency' AND id IS NOT NULL) b ON m.id = b.id
+"""
+
+SHARED_RECORDS = """
+SELECT * FROM encounters_schema_change_batch b
+WHERE encounter_type = 'emergency'
+  AND id IN (SELECT id FROM encounters WHERE encounterclass = 'emergency' AND id IS NOT NULL)
+"""
+
+NEW_RECORDS = """
+SELECT * FROM encounters_schema_change_batch b
+WHERE encounter_type = 'emergency'
+  AND NOT EXISTS (SELECT 1 FROM encounters m WHERE m.encounterclass = 'emergency' AND m.id = b.id)
+"""
+
+CONFLICTING_DUPLICATES = """
+WITH d AS (SELECT DISTINCT * FROM patients WHERE id IS NOT NULL)
+SELECT d.*, CAST(c.n AS BIGINT) AS copies FROM d
+JOIN (SELECT id, count(*) AS n FROM d GROUP BY id HAVING count(*) > 1) c ON d.id = c.id
+"""
+
+MISSINGNESS_BY_GROUP = """
+SELECT encounterclass AS group_value, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE reasoncode IS NULL OR reasondescription IS NULL) AS BIGINT) AS missing,
+       count(*) FILTER (WHERE reasoncode IS NULL OR reasondescription IS NULL) / count(*) AS missing_rate
+FROM encounters GROUP BY encounterclass
+"""
+
+QUARANTINE_ENCOUNTERS = f"""
+SELECT 'main' AS feed, encntr_id, patient_id, enc_start_dt, enc_end_dt, reason_snomed_cd, reason_desc, dq_reason,
+       CAST(NULL AS VARCHAR) AS source_system FROM ({STAGE_ENCOUNTERS}) WHERE dq_ind = 1
+UNION ALL
+SELECT 'legacy', encntr_id, patient_id, enc_start_dt, enc_end_dt, reason_snomed_cd, reason_desc, dq_reason,
+       source_system FROM ({STAGE_LEGACY_ENCOUNTERS}) WHERE dq_ind = 1
+"""
+
+ORACLES: dict[str, str] = {
+    "stage_encounters": STAGE_ENCOUNTERS,
+    "stage_legacy_encounters": STAGE_LEGACY_ENCOUNTERS,
+    "stage_conditions": STAGE_CONDITIONS,
+    "stage_patients": STAGE_PATIENTS,
+    "clean_encounters": CLEAN_ENCOUNTERS,
+    "legacy_only_encounters": LEGACY_ONLY_ENCOUNTERS,
+    "quarantine_encounters": QUARANTINE_ENCOUNTERS,
+    "encounter_fact": ENCOUNTER_FACT,
+    "presenting_conditions": PRESENTING_CONDITIONS,
+    "encounter_condition_bridge": ENCOUNTER_CONDITION_BRIDGE,
+    "code_vocabulary": CODE_VOCABULARY,
+    "condition_dimension": CONDITION_DIMENSION,
+    "patient_dimension": PATIENT_DIMENSION,
+    "labelled_encounters": LABELLED_ENCOUNTERS,
+    "avg_los_by_condition": AVG_LOS_BY_CONDITION,
+    "frequent_attenders": FREQUENT_ATTENDERS,
+    "rolling_attenders": ROLLING_ATTENDERS,
+    "inverted_interval_rate": INVERTED_INTERVAL_RATE,
+    "long_stay_rate": LONG_STAY_RATE,
+    "missing_rate": MISSING_RATE,
+    "key_profile": KEY_PROFILE,
+    "feed_overlap": FEED_OVERLAP,
+    "life_date_profile": LIFE_DATE_PROFILE,
+    "ssn_format_profile": SSN_FORMAT_PROFILE,
+    "check_costs_not_negative": CHECK_COSTS_NOT_NEGATIVE,
+    "latest_load_version": LATEST_LOAD_VERSION,
+    "source_freshness_check": SOURCE_FRESHNESS_CHECK,
+    "check_fact_unique": CHECK_FACT_UNIQUE,
+    "check_not_future": CHECK_NOT_FUTURE,
+    "timestamp_offsets": TIMESTAMP_OFFSETS,
+    "shared_records": SHARED_RECORDS,
+    "new_records": NEW_RECORDS,
+    "conflicting_duplicates": CONFLICTING_DUPLICATES,
+    "missingness_by_group": MISSINGNESS_BY_GROUP,
+}
