@@ -31,6 +31,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edstar.sources.tables import reliable_checkpoint
+
 # Tokens: a letter run, a digit run, or one character that is neither letter,
 # digit nor white space. Group 0 of a match includes the white space before it.
 TOKEN_PATTERN = r"(?U)\s*(?:\p{L}+|\p{Nd}+|[^\p{L}\p{Nd}\s])"
@@ -200,13 +202,19 @@ class Extraction:
 
     KEYS = ["note_id", "doc"]
 
-    def __init__(self, notes: DataFrame, lexicon: DataFrame):
-        self.docs = dedupe_notes(notes)
+    def __init__(self, notes: DataFrame, lexicon: DataFrame, share: bool = True):
+        """With ``share`` the tables several later steps read are checkpointed once."""
+        self.share = share
+        self.docs = self._keep(dedupe_notes(notes))
         self.terms = lexicon_terms(lexicon)
         self.max_len = _max_len(self.terms)
-        self.tokens = tokenize(self.docs, self.KEYS, "note_text")
+        self.tokens = self._keep(tokenize(self.docs, self.KEYS, "note_text"))
         self.mentions = find_mentions(self.tokens, self.KEYS, self.terms, self.max_len)
         self._spans = None
+        self._cleaned = None
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return reliable_checkpoint(df) if self.share else df
 
     def token_classes(self) -> DataFrame:
         """Tokens with class bits and, per start, the furthest end any rule could reach."""
@@ -285,7 +293,7 @@ class Extraction:
             "  filter(all_spans, x -> false),"
             "  (acc, x) -> if(exists(acc, y -> x.s < y.e and y.s < x.e), acc, concat(acc, array(x)))),"
             "  (a, b) -> case when a.s < b.s then -1 when a.s > b.s then 1 else 0 end)")
-        self._spans = matched.select(*k, "tok", "all_spans", chosen.alias("chosen"))
+        self._spans = self._keep(matched.select(*k, "tok", "all_spans", chosen.alias("chosen")))
         return self._spans
 
     def _span_rows(self, column: str) -> DataFrame:
@@ -305,6 +313,8 @@ class Extraction:
 
     def cleaned_spans(self) -> DataFrame:
         """Chosen spans without history, normalised; ``span_idx`` keeps text order."""
+        if self._cleaned is not None:
+            return self._cleaned
         rows = self.chosen_spans()
         low = F.lower("span_text")
         keep = ~F.exists(F.array(*[F.lit(m) for m in HISTORY_MARKERS]), lambda m: F.instr(low, m) > 0)
@@ -312,8 +322,9 @@ class Extraction:
         for piece in CLEAN_REMOVALS:
             text = F.replace(text, F.lit(piece), F.lit(""))
         text = F.regexp_replace(text, EDGE_SPACE, "")
-        return rows.where(keep).select(*self.KEYS, "span_idx", "start_token", "end_token",
-                                       "span_text", text.alias("cleaned"))
+        self._cleaned = self._keep(rows.where(keep).select(*self.KEYS, "span_idx", "start_token", "end_token",
+                                                           "span_text", text.alias("cleaned")))
+        return self._cleaned
 
     def span_diseases(self) -> DataFrame:
         """Lexicon mentions inside each cleaned span."""

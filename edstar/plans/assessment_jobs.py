@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from edstar.operators import feeds, profiles
 from edstar.plans.models import EdModels
 from edstar.settings import DEFAULT_AS_OF, SOURCE_TABLES, Settings
-from edstar.sources.tables import Sources, Warehouse, checkpoint_folder
+from edstar.sources.tables import Sources, Warehouse, checkpoint_folder, reliable_checkpoint
 
 
 def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,16 +136,6 @@ def upsert(wh: Warehouse, rows: DataFrame, name: str, key: str) -> DataFrame:
     return wh.publish(reliable_checkpoint(merged), name)
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, cutting its lineage."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        from edstar.session import shared_root
-
-        sc.setCheckpointDir(shared_root(df.sparkSession))
-    return df.checkpoint(eager=True)
-
-
 def namespace_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
     return feeds.namespace_ids(src.encounters, src.encounters_schema_change_batch)

@@ -1,9 +1,10 @@
 """The warehouse's model graph over one input folder.
 
-Each property is a lazy DataFrame built from the ones before it, so asking
-for a mart composes one logical plan from the raw scans and Catalyst prunes,
-pushes down and reuses shared exchanges across it. ``ed_warehouse_build``
-stores the staged tables instead, so that later models scan them.
+Each property is a DataFrame built from the ones before it. Models that
+several branches read are checkpointed once, so a mart's plan scans the
+stored rows rather than re-reading and re-staging the raw extracts per
+branch; the rest stays lazy, so Catalyst prunes and pushes down across it.
+``ed_warehouse_build`` publishes every model as a table instead.
 """
 
 from __future__ import annotations
@@ -14,17 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edstar.operators import marts, staging, warehouse
 from edstar.settings import Settings
-from edstar.sources.tables import Sources
+from edstar.sources.tables import Sources, reliable_checkpoint
 
 
 class EdModels:
+    """Models over one input folder.
+
+    With ``share=True`` the models several branches read (the three staged
+    tables, clean encounters and legacy-only encounters) are checkpointed when
+    first used, so a mart scans each raw extract once instead of once per branch.
+    """
+
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings | None = None,
-                 legacy_end_from: str = "stop"):
+                 legacy_end_from: str = "stop", share: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings or Settings()
         self.src = Sources(spark, data_dir)
         self.legacy_end_from = legacy_end_from
+        self.share = share
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        return reliable_checkpoint(df) if self.share else df
 
     # staging
     @cached_property
@@ -34,26 +46,26 @@ class EdModels:
     @cached_property
     def stg_encounters_ed(self) -> DataFrame:
         s = self.settings
-        return staging.stage_encounters(self.src.encounters, s.as_of, s.ed_classes, s.max_stay_days)
+        return self._shared(staging.stage_encounters(self.src.encounters, s.as_of, s.ed_classes, s.max_stay_days))
 
     @cached_property
     def stg_encounters_ed_schema_change(self) -> DataFrame:
         s = self.settings
-        return staging.stage_legacy_encounters(self.src.encounters_schema_change_batch, s.as_of,
-                                               s.ed_classes, s.max_stay_days, self.legacy_end_from)
+        return self._shared(staging.stage_legacy_encounters(
+            self.src.encounters_schema_change_batch, s.as_of, s.ed_classes, s.max_stay_days, self.legacy_end_from))
 
     @cached_property
     def stg_conditions(self) -> DataFrame:
-        return staging.stage_conditions(self.src.conditions, self.settings.as_of)
+        return self._shared(staging.stage_conditions(self.src.conditions, self.settings.as_of))
 
     # intermediate
     @cached_property
     def int_encounters_ed(self) -> DataFrame:
-        return warehouse.clean_encounters(self.stg_encounters_ed)
+        return self._shared(warehouse.clean_encounters(self.stg_encounters_ed))
 
     @cached_property
     def int_encounters_ed_distinct_schema_change(self) -> DataFrame:
-        return warehouse.legacy_only_encounters(self.stg_encounters_ed_schema_change, self.int_encounters_ed)
+        return self._shared(warehouse.legacy_only_encounters(self.stg_encounters_ed_schema_change, self.int_encounters_ed))
 
     @cached_property
     def int_conditions_from_encounters_ed(self) -> DataFrame:

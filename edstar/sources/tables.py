@@ -80,6 +80,20 @@ def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Later plans read the stored rows, so a model used by several branches is
+    computed once, and a lost executor never forces recomputation from the raw
+    extracts.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_root(spark))
+    return df.checkpoint(eager=True)
+
+
 def checkpoint_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     """A folder under the shared checkpoint root for one job over one dataset."""
     return f"{shared_root(spark)}/{dataset_namespace(data_dir)}/{name}"
