@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,12 @@ def _run_id(as_of: dt.datetime) -> str:
     return as_of.strftime("%Y%m%dT%H%M%S")
 
 
+def _progress_folder(spark: SparkSession, data_dir: str, job: str, wh: Warehouse) -> str:
+    """Stream progress belongs to its target tables, so it is keyed by their location too."""
+    target = hashlib.sha1(wh.root.encode("utf-8")).hexdigest()[:12]
+    return checkpoint_folder(spark, data_dir, f"{job}/{target}")
+
+
 def incremental_encounter_ingest(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                                  file_glob: str = "encounters.parquet",
                                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -22,7 +29,7 @@ def incremental_encounter_ingest(spark: SparkSession, data_dir: str, as_of: dt.d
     stream = streams.read_extract_stream(spark, data_dir, file_glob, max_files_per_trigger)
     base = Warehouse.for_dataset(spark, data_dir)
     wh = Warehouse(spark, f"{base.root}/stream_ingest/{_run_id(as_of)}")
-    checkpoint = checkpoint_folder(spark, data_dir, f"stream_ingest/{_run_id(as_of)}")
+    checkpoint = _progress_folder(spark, data_dir, f"stream_ingest/{_run_id(as_of)}", wh)
     return streams.incremental_encounter_ingest(stream, wh, checkpoint, as_of)
 
 
@@ -35,5 +42,5 @@ def streaming_attendance_alerts(spark: SparkSession, data_dir: str, as_of: dt.da
     run = f"{_run_id(as_of)}_{months}_{min_visits}"
     base = Warehouse.for_dataset(spark, data_dir)
     wh = Warehouse(spark, f"{base.root}/stream_alerts/{run}")
-    checkpoint = checkpoint_folder(spark, data_dir, f"stream_alerts/{run}")
+    checkpoint = _progress_folder(spark, data_dir, f"stream_alerts/{run}", wh)
     return streams.streaming_attendance_alerts(stream, wh, checkpoint, as_of, months, min_visits)

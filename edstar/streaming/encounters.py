@@ -25,6 +25,8 @@ ENCOUNTER_SCHEMA = ("id string, start string, stop string, patient string, organ
                     "reasoncode string, reasondescription string")
 STAGED_COLUMNS = ["encntr_id", "patient_id", "enc_start_dt", "enc_end_dt", "reason_snomed_cd", "reason_desc",
                   "dq_ind", "dq_reason"]
+STAGED_SCHEMA = ("encntr_id string, patient_id string, enc_start_dt timestamp_ntz, enc_end_dt timestamp_ntz, "
+                 "reason_snomed_cd bigint, reason_desc string, dq_ind int, dq_reason string")
 VISIT_COLUMNS = ["encntr_id", "patient_id", "enc_start_dt", "enc_end_dt", "reason_snomed_cd"]
 
 
@@ -73,7 +75,10 @@ def incremental_encounter_ingest(stream: DataFrame, wh: Warehouse, checkpoint: s
         staged.unpersist()
 
     run_stream(stream, handle, checkpoint)
-    return wh.read("stg_encounters_ed")
+    staged = wh.try_read("stg_encounters_ed")
+    if staged is None:
+        return wh.spark.createDataFrame([], STAGED_SCHEMA)
+    return staged
 
 
 def streaming_attendance_alerts(stream: DataFrame, wh: Warehouse, checkpoint: str,
