@@ -118,8 +118,9 @@ def attender_conditions(labelled: DataFrame, attenders: DataFrame, as_of: dt.dat
                         months: int = 12) -> DataFrame:
     """Presenting conditions of frequent attenders' visits in the trailing window."""
     visits = trailing_period(labelled, "enc_start_dt", as_of, months)
-    who = attenders.select("patient_id").where(F.col("patient_id").isNotNull())
-    return (visits.join(who, "patient_id", "left_semi")
+    # A NULL patient id is its own attender group, so the match is NULL-safe.
+    who = attenders.select(F.col("patient_id").alias("attender_id"))
+    return (visits.join(who, visits.patient_id.eqNullSafe(who.attender_id), "left_semi")
             .groupBy(S.default_label("description", NOT_SPECIFIED).alias("presenting_condition"))
             .agg(F.count_distinct("patient_id").cast("bigint").alias("attenders"),
                  F.count_distinct("encntr_id").cast("bigint").alias("visits")))

@@ -343,6 +343,118 @@ SELECT 'legacy', encntr_id, patient_id, enc_start_dt, enc_end_dt, reason_snomed_
        source_system FROM ({STAGE_LEGACY_ENCOUNTERS}) WHERE dq_ind = 1
 """
 
+TRAILING_YEAR_ENCOUNTERS = f"""
+SELECT * FROM ({ENCOUNTER_FACT}) WHERE enc_start_dt >= {AS_OF} - INTERVAL 12 MONTH
+"""
+
+LOS_BY_CONDITION_AND_YEAR = f"""
+SELECT coalesce(description, 'Not Specified') AS presenting_condition, CAST(year(enc_start_dt) AS INTEGER) AS year,
+       CAST(count(encntr_id) AS BIGINT) AS encounter_count,
+       CAST(CASE WHEN sum(us) % (count(*) * 60000000) = 0 THEN sum(us) // (count(*) * 60000000)
+                 ELSE sum(us) // (count(*) * 60000000) + 1 END AS BIGINT) AS average_los
+FROM (SELECT *, CAST(epoch_us(enc_end_dt) - epoch_us(enc_start_dt) AS HUGEINT) AS us FROM ({LABELLED_ENCOUNTERS}))
+GROUP BY 1, 2
+"""
+
+STANDARDIZE_DESCRIPTIONS = f"""
+SELECT l.code, coalesce(k.preferred_term, d.description, 'Not Specified') AS label,
+       CASE WHEN k.preferred_term IS NOT NULL THEN 'dictionary' WHEN d.description IS NOT NULL THEN 'observed'
+            ELSE 'none' END AS source,
+       l.encounter_count, l.average_los
+FROM (SELECT code, CAST(count(encntr_id) AS BIGINT) AS encounter_count,
+             CAST(CASE WHEN sum(us) % (count(*) * 60000000) = 0 THEN sum(us) // (count(*) * 60000000)
+                       ELSE sum(us) // (count(*) * 60000000) + 1 END AS BIGINT) AS average_los
+      FROM (SELECT *, CAST(epoch_us(enc_end_dt) - epoch_us(enc_start_dt) AS HUGEINT) AS us
+            FROM ({LABELLED_ENCOUNTERS})) GROUP BY code) l
+LEFT JOIN code_dictionary k ON l.code = k.code
+LEFT JOIN ({CONDITION_DIMENSION}) d ON l.code = d.sctid
+"""
+
+ATTENDER_CONDITIONS = f"""
+SELECT coalesce(description, 'Not Specified') AS presenting_condition,
+       CAST(count(DISTINCT patient_id) AS BIGINT) AS attenders, CAST(count(DISTINCT encntr_id) AS BIGINT) AS visits
+FROM ({LABELLED_ENCOUNTERS}) l
+WHERE enc_start_dt >= {AS_OF} - INTERVAL 12 MONTH
+  AND EXISTS (SELECT 1 FROM ({FREQUENT_ATTENDERS}) a WHERE a.patient_id IS NOT DISTINCT FROM l.patient_id)
+GROUP BY 1
+"""
+
+AUDIT_SNAPSHOT = f"""
+SELECT 'stg_conditions' AS model, max(con_start_dt) AS max_dt_tm, CAST(count(*) AS BIGINT) AS row_count
+FROM ({STAGE_CONDITIONS}) WHERE dq_ind = 0
+UNION ALL
+SELECT 'stg_encounters_ed', max(enc_start_dt), CAST(count(*) AS BIGINT) FROM ({STAGE_ENCOUNTERS}) WHERE dq_ind = 0
+UNION ALL
+SELECT 'stg_encounters_ed_schema_change', max(enc_start_dt), CAST(count(*) AS BIGINT) FROM ({STAGE_LEGACY_ENCOUNTERS})
+"""
+
+CHECK_SSN_REGEX = f"""
+SELECT patient_id, ssn FROM ({STAGE_PATIENTS})
+WHERE ssn IS NOT NULL AND NOT regexp_full_match(ssn, '[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}')
+"""
+
+CODE_CARDINALITY = """
+WITH pairs AS (
+  SELECT 'all' AS cohort, 'type' AS pair_kind, code AS c, description AS d FROM encounters
+  UNION ALL SELECT 'all', 'reason', reasoncode, reasondescription FROM encounters
+  UNION ALL SELECT 'emergency', 'type', code, description FROM encounters WHERE encounterclass = 'emergency'
+  UNION ALL SELECT 'emergency', 'reason', reasoncode, reasondescription FROM encounters
+            WHERE encounterclass = 'emergency')
+SELECT cohort, pair_kind, CAST(count(DISTINCT c) AS BIGINT) AS distinct_codes,
+       CAST(count(DISTINCT d) AS BIGINT) AS distinct_descriptions,
+       CAST(count(DISTINCT (c, d)) AS BIGINT) AS distinct_pairs,
+       count(DISTINCT c) = count(DISTINCT d) AND count(DISTINCT c) = count(DISTINCT (c, d)) AS one_to_one
+FROM pairs WHERE c IS NOT NULL AND d IS NOT NULL GROUP BY cohort, pair_kind
+"""
+
+DESCRIPTIONS_PER_CODE = """
+SELECT code, CAST(count(DISTINCT description) AS BIGINT) AS description_count,
+       list_sort(list(DISTINCT description)) AS descriptions
+FROM encounters WHERE code IS NOT NULL AND description IS NOT NULL GROUP BY code
+"""
+
+QUARANTINE_SUMMARY = f"""
+WITH s AS (
+  SELECT 'stg_patients' AS table_name, dq_reason FROM ({STAGE_PATIENTS})
+  UNION ALL SELECT 'stg_encounters_ed', dq_reason FROM ({STAGE_ENCOUNTERS})
+  UNION ALL SELECT 'stg_encounters_ed_schema_change', dq_reason FROM ({STAGE_LEGACY_ENCOUNTERS})
+  UNION ALL SELECT 'stg_conditions', dq_reason FROM ({STAGE_CONDITIONS}))
+SELECT table_name, dq_reason, CAST(count(*) AS BIGINT) AS flagged_rows,
+       count(*) / (SELECT count(*) FROM s t WHERE t.table_name = s.table_name) AS share
+FROM s WHERE dq_reason IS NOT NULL GROUP BY table_name, dq_reason
+"""
+
+NAMESPACE_IDS = """
+SELECT 'main' AS system, 'main:' || lower(id) AS encntr_id, 'main:' || lower(patient) AS patient_id,
+       start, stop, encounterclass AS class
+FROM encounters WHERE encounterclass = 'emergency'
+UNION ALL
+SELECT coalesce(source_system, 'legacy'), coalesce(source_system, 'legacy') || ':' || lower(id),
+       coalesce(source_system, 'legacy') || ':' || lower(patient), start, stop, encounter_type
+FROM encounters_schema_change_batch WHERE encounter_type = 'emergency'
+"""
+
+SPLIT_ADDRESS = """
+SELECT id, birthplace,
+       nullif(trim(string_split_regex(birthplace, '  +')[1]), '') AS birth_town,
+       nullif(trim(string_split_regex(birthplace, '  +')[2]), '') AS birth_state,
+       nullif(trim(string_split_regex(birthplace, '  +')[3]), '') AS birth_country
+FROM patients
+"""
+
+LINK_RECORDS = f"""
+WITH k AS (SELECT DISTINCT patient_id, regexp_replace(first_name, '[0-9]+', '', 'g') AS f,
+                  regexp_replace(last_name, '[0-9]+', '', 'g') AS l, birthdate AS b, ssn AS s
+           FROM ({STAGE_PATIENTS})
+           WHERE patient_id IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL
+             AND birthdate IS NOT NULL AND ssn IS NOT NULL),
+ids AS (SELECT DISTINCT patient_id FROM ({STAGE_PATIENTS}) WHERE patient_id IS NOT NULL)
+SELECT ids.patient_id, least(ids.patient_id, coalesce(min(o.patient_id), ids.patient_id)) AS master_id
+FROM ids LEFT JOIN k ON ids.patient_id = k.patient_id
+LEFT JOIN k o ON k.f = o.f AND k.l = o.l AND k.b = o.b AND k.s = o.s
+GROUP BY ids.patient_id
+"""
+
 ORACLES: dict[str, str] = {
     "stage_encounters": STAGE_ENCOUNTERS,
     "stage_legacy_encounters": STAGE_LEGACY_ENCOUNTERS,
@@ -378,4 +490,16 @@ ORACLES: dict[str, str] = {
     "new_records": NEW_RECORDS,
     "conflicting_duplicates": CONFLICTING_DUPLICATES,
     "missingness_by_group": MISSINGNESS_BY_GROUP,
+    "trailing_year_encounters": TRAILING_YEAR_ENCOUNTERS,
+    "los_by_condition_and_year": LOS_BY_CONDITION_AND_YEAR,
+    "standardize_descriptions": STANDARDIZE_DESCRIPTIONS,
+    "attender_conditions": ATTENDER_CONDITIONS,
+    "audit_snapshot": AUDIT_SNAPSHOT,
+    "check_ssn_regex": CHECK_SSN_REGEX,
+    "code_cardinality": CODE_CARDINALITY,
+    "descriptions_per_code": DESCRIPTIONS_PER_CODE,
+    "quarantine_summary": QUARANTINE_SUMMARY,
+    "namespace_ids": NAMESPACE_IDS,
+    "split_address": SPLIT_ADDRESS,
+    "link_records": LINK_RECORDS,
 }

@@ -86,20 +86,30 @@ def streaming_attendance_alerts(stream: DataFrame, wh: Warehouse, checkpoint: st
                                 min_visits: int = 3) -> DataFrame:
     """Alert on each visit that brings its patient to ``min_visits`` visits within ``months``.
 
-    Each batch adds its new clean visits, then recounts the patients it
-    touched: a late visit can raise the counts of that patient's later visits.
-    Alert events are appended with their count; a visit's count only grows as
-    visits arrive, so the final alert for a visit is its largest count.
+    Each batch adds its new clean visits, then recounts only what they can
+    change: for each touched patient, the visits dated from the batch's earliest
+    visit day to ``months`` after its latest (plus three days, for month-end
+    clamping), counted over the history from ``months`` before the earliest.
+    A late visit can raise the counts of that patient's later visits, so those
+    are recounted too. Alert events are appended with their count; a visit's
+    count only grows as visits arrive, so the final alert is its largest count.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = staging.stage_encounters(batch, as_of)
         visits = warehouse.clean_encounters(staged).where(F.col("patient_id").isNotNull()).persist()
         append_new(wh, visits, "stream_visits", VISIT_COLUMNS)
-        touched = visits.select("patient_id").distinct()
-        history = wh.read("stream_visits").join(touched, "patient_id", "left_semi")
-        counted = marts.rolling_visit_counts(
-            history.withColumn("visit_date", F.to_date("enc_start_dt")), months)
-        alerts = counted.where(F.col("visits_12m") >= min_visits).select(*VISIT_COLUMNS, "visit_date", "visits_12m")
+        bounds = (visits.groupBy("patient_id")
+                  .agg(F.min(F.to_date("enc_start_dt")).alias("lo"), F.max(F.to_date("enc_start_dt")).alias("hi"))
+                  .where(F.col("lo").isNotNull())
+                  .select("patient_id", F.add_months("lo", -months).alias("from_day"), F.col("lo").alias("emit_from"),
+                          F.date_add(F.add_months("hi", months), 3).alias("emit_to")))
+        history = (wh.read("stream_visits").withColumn("visit_date", F.to_date("enc_start_dt"))
+                   .join(bounds, "patient_id", "inner")
+                   .where(F.col("visit_date").between(F.col("from_day"), F.col("emit_to"))))
+        counted = marts.rolling_visit_counts(history, months)
+        alerts = (counted.where(F.col("visit_date").between(F.col("emit_from"), F.col("emit_to"))
+                                & (F.col("visits_12m") >= min_visits))
+                  .select(*VISIT_COLUMNS, "visit_date", "visits_12m"))
         append_new(wh, alerts, "stream_alert_events", VISIT_COLUMNS + ["visit_date", "visits_12m"])
         visits.unpersist()
 
