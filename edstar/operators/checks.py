@@ -35,10 +35,14 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 
 
 def check_not_empty(tables: dict[str, DataFrame]) -> DataFrame:
-    """Tables with no rows; rows made only of NULLs still count."""
+    """Tables with no rows; rows made only of NULLs still count.
+
+    Each table is read only until its first row: emptiness needs no full count.
+    """
     out = None
     for name, df in tables.items():
-        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        part = df.limit(1).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count")
         out = part if out is None else out.unionByName(part)
     return out.where(F.col("row_count") == 0)
 

@@ -59,6 +59,21 @@ class Warehouse:
         writer.parquet(self.path(name))
         return self.read(name)
 
+    def materialize(self, df: DataFrame, name: str, kind: str = "table") -> DataFrame:
+        """Publish ``df`` under ``name`` for later steps to read by name.
+
+        ``table`` stores the rows (and returns the stored table); ``view``
+        registers the plan as a temporary view, computed again by each reader.
+        """
+        if kind == "view":
+            df.createOrReplaceTempView(name)
+            return self.spark.table(name)
+        if kind != "table":
+            raise ValueError(f"unknown kind {kind!r}")
+        stored = self.publish(df, name)
+        stored.createOrReplaceTempView(name)
+        return stored
+
     def append(self, df: DataFrame, name: str) -> DataFrame:
         df.write.mode("append").parquet(self.path(name))
         return self.read(name)
