@@ -34,10 +34,10 @@ def avg_los_by_condition(labelled: DataFrame) -> DataFrame:
                .agg(F.count("encntr_id").alias("encounter_count"),
                     F.sum(F.when(F.col("encntr_id").isNotNull(), _los_micros())).alias("los_us"),
                     F.count(F.when(F.col("encntr_id").isNotNull(), _los_micros())).alias("los_n")))
-    return (grouped.select("presenting_condition",
-                           F.col("encounter_count").cast("bigint").alias("encounter_count"),
-                           S.exact_ceil_mean(F.col("los_us"), F.col("los_n")).alias("average_los"))
-            .orderBy(F.desc("average_los"), F.asc("presenting_condition")))
+    return rank_report(grouped.select("presenting_condition",
+                                      F.col("encounter_count").cast("bigint").alias("encounter_count"),
+                                      S.exact_ceil_mean(F.col("los_us"), F.col("los_n")).alias("average_los")),
+                       "average_los", ["presenting_condition"])
 
 
 def los_by_condition_and_year(labelled: DataFrame) -> DataFrame:
@@ -93,6 +93,11 @@ def standardize_descriptions(labelled: DataFrame, dictionary: DataFrame, dimensi
                          S.exact_ceil_mean(F.col("los_us"), F.col("los_n")).alias("average_los"))
 
 
+def rank_report(df: DataFrame, measure: str, tiebreak: list[str]) -> DataFrame:
+    """A mart sorted by its measure, largest first, with a tie-break for a total order."""
+    return df.orderBy(F.desc(measure), *[F.asc_nulls_last(c) for c in tiebreak])
+
+
 def trailing_period(df: DataFrame, column: str, as_of: dt.datetime = DEFAULT_AS_OF, months: int = 12) -> DataFrame:
     """Rows at or after ``as_of`` minus ``months`` calendar months, time of day kept."""
     return df.where(F.col(column) >= S.shift_months(S.ts_lit(as_of), -months))
@@ -109,9 +114,9 @@ def frequent_attenders(fact: DataFrame, patients: DataFrame, as_of: dt.datetime
     counts = (recent.groupBy("patient_id").agg(F.count(F.lit(1)).alias("encounter_count"))
               .where(F.col("encounter_count") >= min_visits))
     details = patients.select("patient_id", *PATIENT_DETAILS)
-    return (counts.join(details, "patient_id", "left")
-            .select("patient_id", *PATIENT_DETAILS, F.col("encounter_count").cast("bigint"))
-            .orderBy(F.desc("encounter_count"), F.asc_nulls_last("patient_id")))
+    return rank_report(counts.join(details, "patient_id", "left")
+                       .select("patient_id", *PATIENT_DETAILS, F.col("encounter_count").cast("bigint")),
+                       "encounter_count", ["patient_id"])
 
 
 def attender_conditions(labelled: DataFrame, attenders: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,

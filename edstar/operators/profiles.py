@@ -28,6 +28,21 @@ def combine_rows(frames: list[DataFrame]) -> DataFrame:
     return united.agg(*[F.max(c).alias(c) for c in cols])
 
 
+def drop_incomplete(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows with a value in every listed column."""
+    return df.dropna(subset=cols)
+
+
+def dedupe_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Exact duplicates of the chosen columns removed; NULLs compare equal."""
+    return (df.select(*cols) if cols else df).distinct()
+
+
+def example_rows(df: DataFrame, predicate: Column, cols: list[str], n: int, order: list[Column]) -> DataFrame:
+    """The first ``n`` rows showing a problem, in an explicit total order (a top-n, not a sort of all rows)."""
+    return df.where(F.coalesce(predicate, F.lit(False))).select(*cols).orderBy(*order).limit(n)
+
+
 def key_profile(tables: dict[str, DataFrame], key: str = "id") -> DataFrame:
     """Rows, distinct keys, NULL keys, distinct rows and key uniqueness per table."""
     out = None
@@ -268,8 +283,8 @@ def dq_example_rows(encounters: DataFrame, n: int = 5, days: int = 5) -> DataFra
     order = [F.asc_nulls_last("id"), F.asc_nulls_last("start"), F.asc_nulls_last("stop")]
     out = None
     for name, cond in problems:
-        part = (d.where(F.coalesce(cond, F.lit(False))).orderBy(*order).limit(n)
-                .select(F.lit(name).alias("problem"), "id", "start", "stop"))
+        part = example_rows(d, cond, ["id", "start", "stop"], n, order).select(
+            F.lit(name).alias("problem"), "id", "start", "stop")
         out = part if out is None else out.unionByName(part)
     # At most n rows per problem remain, so ranking them is cheap.
     w = Window.partitionBy("problem").orderBy(*order)
