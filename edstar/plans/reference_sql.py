@@ -455,6 +455,136 @@ LEFT JOIN k o ON k.f = o.f AND k.l = o.l AND k.b = o.b AND k.s = o.s
 GROUP BY ids.patient_id
 """
 
+FLAGGED_PATIENTS = f"SELECT * FROM ({STAGE_PATIENTS}) WHERE dq_ind = 1"
+
+FLAGGED_CONDITIONS = f"SELECT * FROM ({STAGE_CONDITIONS}) WHERE dq_ind = 1"
+
+CHECK_FACT_NOT_NULL = f"""
+SELECT 'encntr_id' AS column_name, encntr_id, patient_id, enc_start_dt, enc_end_dt FROM ({ENCOUNTER_FACT})
+WHERE encntr_id IS NULL
+UNION ALL SELECT 'patient_id', encntr_id, patient_id, enc_start_dt, enc_end_dt FROM ({ENCOUNTER_FACT})
+WHERE patient_id IS NULL
+UNION ALL SELECT 'enc_start_dt', encntr_id, patient_id, enc_start_dt, enc_end_dt FROM ({ENCOUNTER_FACT})
+WHERE enc_start_dt IS NULL
+"""
+
+CHECK_START_BEFORE_END = f"""
+SELECT 'clean_encounters' AS model, encntr_id, enc_start_dt, enc_end_dt FROM ({CLEAN_ENCOUNTERS})
+WHERE enc_end_dt IS NOT NULL AND enc_start_dt > enc_end_dt
+UNION ALL SELECT 'legacy_only_encounters', encntr_id, enc_start_dt, enc_end_dt FROM ({LEGACY_ONLY_ENCOUNTERS})
+WHERE enc_end_dt IS NOT NULL AND enc_start_dt > enc_end_dt
+UNION ALL SELECT 'encounter_fact', encntr_id, enc_start_dt, enc_end_dt FROM ({ENCOUNTER_FACT})
+WHERE enc_end_dt IS NOT NULL AND enc_start_dt > enc_end_dt
+"""
+
+CHECK_DISTINCT_COUNTS_EQUAL = f"""
+SELECT * FROM (SELECT CAST(count(DISTINCT sctid) AS BIGINT) AS distinct_codes,
+                      CAST(count(DISTINCT description) AS BIGINT) AS distinct_descriptions
+               FROM ({CONDITION_DIMENSION}))
+WHERE distinct_codes <> distinct_descriptions
+"""
+
+CHECK_ACTIVITY_ADVANCED = f"""
+SELECT c.model, c.max_dt_tm AS current_max_dt_tm, p.previous_max_dt_tm
+FROM ({AUDIT_SNAPSHOT}) c
+JOIN (SELECT model, max(max_dt_tm) AS previous_max_dt_tm FROM meta_audit GROUP BY model) p ON c.model = p.model
+WHERE c.model IN ('stg_conditions', 'stg_encounters_ed') AND c.max_dt_tm IS NOT NULL
+  AND p.previous_max_dt_tm IS NOT NULL AND c.max_dt_tm <= p.previous_max_dt_tm
+"""
+
+CHECK_SOURCES_NOT_EMPTY = """
+SELECT * FROM (
+  SELECT 'patients' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM patients
+  UNION ALL SELECT 'encounters', count(*) FROM encounters
+  UNION ALL SELECT 'encounters_schema_change_batch', count(*) FROM encounters_schema_change_batch
+  UNION ALL SELECT 'conditions', count(*) FROM conditions
+  UNION ALL SELECT 'medications', count(*) FROM medications
+  UNION ALL SELECT 'observations', count(*) FROM observations
+  UNION ALL SELECT 'clinical_notes', count(*) FROM clinical_notes)
+WHERE row_count = 0
+"""
+
+ENCOUNTER_QUALITY_ASSESSMENT = f"""
+WITH t AS (SELECT {_utc('start')} AS s, {_utc('stop')} AS e, encounterclass = 'emergency' AS ed,
+                  reasoncode IS NULL OR reasondescription IS NULL AS miss FROM encounters)
+SELECT CAST(count(*) AS BIGINT) AS total_rows, CAST(count(*) FILTER (WHERE ed) AS BIGINT) AS ed_rows,
+       100.0 * count(*) FILTER (WHERE s > e) / count(*) AS inverted_pct,
+       CASE WHEN count(*) FILTER (WHERE ed) > 0
+            THEN 100.0 * count(*) FILTER (WHERE ed AND s > e) / count(*) FILTER (WHERE ed) END AS ed_inverted_pct,
+       CAST(count(*) FILTER (WHERE epoch_us(e) - epoch_us(s) > 5 * 86400000000) AS BIGINT) AS long_stay_rows,
+       100.0 * count(*) FILTER (WHERE epoch_us(e) - epoch_us(s) > 5 * 86400000000) / count(*) AS long_stay_pct,
+       CAST(count(*) FILTER (WHERE miss) AS BIGINT) AS missing_reason_rows,
+       count(*) FILTER (WHERE miss) / count(*) AS missing_reason_rate,
+       CAST(count(*) FILTER (WHERE ed AND miss) AS BIGINT) AS ed_missing_reason_rows,
+       CASE WHEN count(*) FILTER (WHERE ed) > 0
+            THEN count(*) FILTER (WHERE ed AND miss) / count(*) FILTER (WHERE ed) END AS ed_missing_reason_rate
+FROM t
+"""
+
+PATIENT_QUALITY_ASSESSMENT = f"""
+WITH d AS (SELECT DISTINCT * FROM patients),
+t AS (SELECT id, ssn,
+             CASE WHEN regexp_full_match(substr(birthdate, 1, 10), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+                  THEN TRY_CAST(substr(birthdate, 1, 10) AS DATE) END AS b,
+             CASE WHEN regexp_full_match(substr(deathdate, 1, 10), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+                  THEN TRY_CAST(substr(deathdate, 1, 10) AS DATE) END AS de FROM d)
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM patients) AS total_rows,
+       (SELECT CAST(count(DISTINCT id) AS BIGINT) FROM patients) AS distinct_ids,
+       CAST(count(*) AS BIGINT) AS distinct_rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM (SELECT id FROM d WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1))
+         AS conflicting_ids,
+       CAST(count(*) FILTER (WHERE b > de) AS BIGINT) AS birth_after_death,
+       CAST(count(*) FILTER (WHERE b > {AS_OF}) AS BIGINT) AS future_births,
+       CAST(count(*) FILTER (WHERE de > {AS_OF}) AS BIGINT) AS future_deaths,
+       CAST(count(*) FILTER (WHERE ssn IS NOT NULL AND NOT regexp_full_match(ssn, '[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}'))
+            AS BIGINT) AS invalid_ssn
+FROM t
+"""
+
+TOP_AMBIGUOUS_CODES = f"""
+SELECT code, description_count, CAST(row_number() OVER (ORDER BY description_count DESC, code) AS INTEGER) AS rank
+FROM ({DESCRIPTIONS_PER_CODE}) ORDER BY description_count DESC, code LIMIT 5
+"""
+
+DQ_EXAMPLE_ROWS = f"""
+WITH d AS (SELECT DISTINCT id, {_utc('start')} AS s, {_utc('stop')} AS e FROM (SELECT DISTINCT * FROM encounters)),
+p AS (SELECT 'start_after_stop' AS problem, id, s, e FROM d WHERE s > e
+      UNION ALL SELECT 'long_stay', id, s, e FROM d WHERE epoch_us(e) - epoch_us(s) > 5 * 86400000000)
+SELECT problem, CAST(rank AS INTEGER) AS rank, id, s AS start, e AS stop FROM (
+  SELECT *, row_number() OVER (PARTITION BY problem ORDER BY id NULLS LAST, s NULLS LAST, e NULLS LAST) AS rank
+  FROM p) WHERE rank <= 5
+"""
+
+COMPARE_FEEDS = f"""
+SELECT m.id, {_utc('m.start')} AS main_start, {_epoch_ms('b.start')} AS batch_start,
+       {_utc('m.stop')} AS main_stop, {_epoch_ms('b.stop')} AS batch_stop,
+       m.encounterclass AS main_class, b.encounter_type AS batch_class,
+       m.organization AS main_organization, b.organization AS batch_organization,
+       m.provider AS main_provider, b.provider AS batch_provider,
+       m.base_encounter_cost AS main_base_encounter_cost, b.base_encounter_cost AS batch_base_encounter_cost,
+       m.total_claim_cost AS main_total_claim_cost, b.total_claim_cost AS batch_total_claim_cost,
+       m.payer_coverage AS main_payer_coverage, b.payer_coverage AS batch_payer_coverage,
+       m.code AS main_code, b.code AS batch_code, m.description AS main_description,
+       b.description AS batch_description, m.reasoncode AS main_reasoncode, b.reasoncode AS batch_reasoncode,
+       m.reasondescription AS main_reasondescription, b.reasondescription AS batch_reasondescription,
+       b.source_system AS batch_source_system
+FROM encounters m JOIN encounters_schema_change_batch b ON m.id = b.id
+"""
+
+MASTER_PATIENT_CLUSTERS = f"""
+WITH RECURSIVE k AS (
+  SELECT DISTINCT patient_id, regexp_replace(first_name, '[0-9]+', '', 'g') || '|' ||
+         regexp_replace(last_name, '[0-9]+', '', 'g') || '|' || CAST(birthdate AS VARCHAR) || '|' || ssn AS key
+  FROM ({STAGE_PATIENTS})
+  WHERE patient_id IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL
+    AND birthdate IS NOT NULL AND ssn IS NOT NULL),
+e AS (SELECT DISTINCT a.patient_id AS x, b.patient_id AS y FROM k a JOIN k b ON a.key = b.key),
+ids AS (SELECT DISTINCT patient_id FROM ({STAGE_PATIENTS}) WHERE patient_id IS NOT NULL),
+r(x, y) AS (SELECT patient_id, patient_id FROM ids UNION SELECT r.x, e.y FROM r JOIN e ON r.y = e.x),
+c AS (SELECT x AS patient_id, min(y) AS cluster_id FROM r GROUP BY x)
+SELECT patient_id, cluster_id, CAST(count(*) OVER (PARTITION BY cluster_id) AS BIGINT) AS cluster_size FROM c
+"""
+
 ORACLES: dict[str, str] = {
     "stage_encounters": STAGE_ENCOUNTERS,
     "stage_legacy_encounters": STAGE_LEGACY_ENCOUNTERS,
@@ -502,4 +632,17 @@ ORACLES: dict[str, str] = {
     "namespace_ids": NAMESPACE_IDS,
     "split_address": SPLIT_ADDRESS,
     "link_records": LINK_RECORDS,
+    "flagged_patients": FLAGGED_PATIENTS,
+    "flagged_conditions": FLAGGED_CONDITIONS,
+    "check_fact_not_null": CHECK_FACT_NOT_NULL,
+    "check_start_before_end": CHECK_START_BEFORE_END,
+    "check_distinct_counts_equal": CHECK_DISTINCT_COUNTS_EQUAL,
+    "check_activity_advanced": CHECK_ACTIVITY_ADVANCED,
+    "check_sources_not_empty": CHECK_SOURCES_NOT_EMPTY,
+    "encounter_quality_assessment": ENCOUNTER_QUALITY_ASSESSMENT,
+    "patient_quality_assessment": PATIENT_QUALITY_ASSESSMENT,
+    "top_ambiguous_codes": TOP_AMBIGUOUS_CODES,
+    "dq_example_rows": DQ_EXAMPLE_ROWS,
+    "compare_feeds": COMPARE_FEEDS,
+    "master_patient_clusters": MASTER_PATIENT_CLUSTERS,
 }
