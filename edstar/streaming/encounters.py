@@ -39,17 +39,29 @@ def read_extract_stream(spark: SparkSession, folder: str, file_glob: str = "enco
     return reader.parquet(folder)
 
 
-def append_new(wh: Warehouse, rows: DataFrame, name: str, columns: list[str]) -> None:
-    """Append the rows of ``rows`` that table ``name`` does not hold yet (NULLs compare equal)."""
-    rows = rows.select(*columns).distinct()
+def append_new(wh: Warehouse, rows: DataFrame, name: str, columns: list[str],
+               partition_col: str | None = None) -> None:
+    """Append the rows of ``rows`` that table ``name`` does not hold yet (NULLs compare equal).
+
+    With ``partition_col`` the table is partitioned by it, and only the
+    partitions the new rows fall in are read for the comparison.
+    """
+    keep = columns + ([partition_col] if partition_col else [])
+    rows = rows.select(*keep).distinct()
     existing = wh.try_read(name)
     if existing is not None:
+        if partition_col:
+            lo, hi = rows.agg(F.min(partition_col), F.max(partition_col)).first()
+            existing = existing.where(F.col(partition_col).between(lo, hi))
         cond = None
-        for c in columns:
+        for c in keep:
             part = rows[c].eqNullSafe(existing[c])
             cond = part if cond is None else cond & part
-        rows = rows.join(existing.select(*columns), cond, "left_anti")
-    rows.write.mode("append").parquet(wh.path(name))
+        rows = rows.join(existing.select(*keep), cond, "left_anti")
+    writer = rows.write.mode("append")
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    writer.parquet(wh.path(name))
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -96,14 +108,21 @@ def streaming_attendance_alerts(stream: DataFrame, wh: Warehouse, checkpoint: st
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = staging.stage_encounters(batch, as_of)
-        visits = warehouse.clean_encounters(staged).where(F.col("patient_id").isNotNull()).persist()
-        append_new(wh, visits, "stream_visits", VISIT_COLUMNS)
+        visits = (warehouse.clean_encounters(staged).where(F.col("patient_id").isNotNull())
+                  .withColumn("visit_month", F.trunc(F.to_date("enc_start_dt"), "month")).persist())
+        if visits.limit(1).count() == 0:
+            visits.unpersist()
+            return
+        append_new(wh, visits, "stream_visits", VISIT_COLUMNS, partition_col="visit_month")
         bounds = (visits.groupBy("patient_id")
                   .agg(F.min(F.to_date("enc_start_dt")).alias("lo"), F.max(F.to_date("enc_start_dt")).alias("hi"))
-                  .where(F.col("lo").isNotNull())
                   .select("patient_id", F.add_months("lo", -months).alias("from_day"), F.col("lo").alias("emit_from"),
-                          F.date_add(F.add_months("hi", months), 3).alias("emit_to")))
-        history = (wh.read("stream_visits").withColumn("visit_date", F.to_date("enc_start_dt"))
+                          F.date_add(F.add_months("hi", months), 3).alias("emit_to"))).persist()
+        # Two dates reach the driver: the months any recount can touch, for partition pruning.
+        first_day, last_day = bounds.agg(F.min("from_day"), F.max("emit_to")).first()
+        history = (wh.read("stream_visits")
+                   .where(F.col("visit_month").between(F.trunc(F.lit(first_day), "month"), F.lit(last_day)))
+                   .withColumn("visit_date", F.to_date("enc_start_dt"))
                    .join(bounds, "patient_id", "inner")
                    .where(F.col("visit_date").between(F.col("from_day"), F.col("emit_to"))))
         counted = marts.rolling_visit_counts(history, months)
@@ -111,6 +130,7 @@ def streaming_attendance_alerts(stream: DataFrame, wh: Warehouse, checkpoint: st
                                 & (F.col("visits_12m") >= min_visits))
                   .select(*VISIT_COLUMNS, "visit_date", "visits_12m"))
         append_new(wh, alerts, "stream_alert_events", VISIT_COLUMNS + ["visit_date", "visits_12m"])
+        bounds.unpersist()
         visits.unpersist()
 
     run_stream(stream, handle, checkpoint)
