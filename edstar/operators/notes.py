@@ -258,34 +258,36 @@ class Extraction:
     def spans(self) -> DataFrame:
         """Per note: tokens, all rule matches, and the chosen non-overlapping spans.
 
-        One row per note with array columns ``tok`` (position, offsets, end
-        bound), ``all_spans`` and ``chosen`` (structs of s, e, len).
+        One row per note with array columns ``tok`` (position, class bits and
+        character offsets per token), ``all_spans`` and ``chosen`` (structs of
+        s, e, len).
         """
         if self._spans is not None:
             return self._spans
         k = self.KEYS
-        per_note = self.token_classes().groupBy(*k).agg(F.sort_array(F.collect_list(F.struct(
+        classes_by_token = self.token_classes()
+        per_note = classes_by_token.groupBy(*k).agg(F.sort_array(F.collect_list(F.struct(
             F.col("position").alias("p"), F.col("bits").alias("b"), F.col("start_char").alias("sc"),
-            F.col("end_char").alias("ec"), F.col("env_end").alias("env")))).alias("tok"))
+            F.col("end_char").alias("ec")))).alias("tok"))
         ment = self.mentions.groupBy(*k).agg(F.collect_list(F.struct(
             F.col("start_token").alias("s"), F.col("end_token").alias("e"))).alias("ment"))
-        joined = per_note.join(ment, k, "left")
         in_mention = "(ment is not null and exists(ment, m -> t.p >= m.s and t.p < m.e))"
         classes = F.expr(
             f"array_join(transform(tok, t -> substring('{CLASS_ALPHABET}', "
             f"(t.b + if({in_mention}, {DISEASE}, 0)) + 1, 1)), '')")
-        pattern = rule_pattern()
-        cands = F.expr(
-            "flatten(transform(tok, t -> transform(sequence(t.p + 1, greatest(t.env, t.p + 1)), "
-            "e -> named_struct('s', t.p, 'e', e, 'len', e - t.p))))")
-        with_cls = joined.select(*k, "tok", classes.alias("cls"), cands.alias("cands"))
-        # Candidates are tested as rows, so the rule pattern is compiled once per task
-        # and the test runs in generated code; matches are gathered back per note.
-        tested = (with_cls.select(*k, "cls", F.explode("cands").alias("c"))
-                  .where(F.substring("cls", F.col("c.s") + 1, F.col("c.len")).rlike(pattern))
-                  .groupBy(*k).agg(F.collect_list("c").alias("all_spans")))
+        notes_cls = per_note.join(ment, k, "left").select(*k, "tok", classes.alias("cls"))
+        # Candidate (start, end) pairs come from the token table, one generated row each,
+        # and are tested against the note's class string with the rule pattern.
+        cands = classes_by_token.select(
+            *k, F.col("position").alias("s"),
+            F.explode(F.sequence(F.col("position") + 1,
+                                 F.greatest(F.col("env_end"), F.col("position") + 1))).alias("e"))
+        tested = (cands.join(notes_cls.select(*k, "cls"), k, "inner")
+                  .where(F.substring("cls", F.col("s") + 1, F.col("e") - F.col("s")).rlike(rule_pattern()))
+                  .groupBy(*k).agg(F.collect_list(F.struct(
+                      "s", "e", (F.col("e") - F.col("s")).alias("len"))).alias("all_spans")))
         # Notes without any match drop out here; the final result joins back to every note.
-        matched = with_cls.select(*k, "tok").join(tested, k, "inner")
+        matched = notes_cls.select(*k, "tok").join(tested, k, "inner")
         chosen = F.expr(
             "array_sort(aggregate("
             "  array_sort(all_spans, (a, b) -> case when a.len > b.len then -1 when a.len < b.len then 1 "

@@ -38,6 +38,12 @@ class EdModels:
     def _shared(self, df: DataFrame) -> DataFrame:
         return reliable_checkpoint(df) if self.share else df
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Make model ``name`` read ``df`` (for example its published table) from now on."""
+        if not isinstance(getattr(type(self), name, None), cached_property):
+            raise AttributeError(f"no model named {name!r}")
+        self.__dict__[name] = df
+
     # staging
     @cached_property
     def stg_patients(self) -> DataFrame:

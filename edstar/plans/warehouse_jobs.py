@@ -17,7 +17,7 @@ from edstar.functions import scalars as S
 from edstar.operators import checks, marts, warehouse
 from edstar.plans.models import EdModels
 from edstar.settings import DEFAULT_AS_OF, DEFAULT_SENTINEL_ADDRESS, SOURCE_TABLES, Settings
-from edstar.sources.tables import Sources, Warehouse
+from edstar.sources.tables import Sources, Warehouse, reliable_checkpoint
 
 
 def _models(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, **kw) -> EdModels:
@@ -305,18 +305,23 @@ def build_warehouse(spark: SparkSession, data_dir: str, settings: Settings, wh:
     Staging is stored first because several models read it; then quarantine,
     dimensions, facts and marts are computed from the stored staging.
     """
-    m = EdModels(spark, data_dir, settings)
+    # Published tables cut the lineage themselves, so models are not checkpointed separately.
+    m = EdModels(spark, data_dir, settings, share=False)
     stored: dict[str, DataFrame] = {}
     for name in ["stg_patients", "stg_encounters_ed", "stg_encounters_ed_schema_change", "stg_conditions"]:
         stored[name] = wh.publish(getattr(m, name), name)
     # Later models read the stored staging tables instead of the raw extracts.
     for name in list(stored):
-        m.__dict__[name] = stored[name]
+        m.use(name, stored[name])
+    # Clean and legacy-only encounters feed the fact, bridge and presenting conditions
+    # but are not published, so they are stored once in the checkpoint folder.
+    for name in ["int_encounters_ed", "int_encounters_ed_distinct_schema_change"]:
+        m.use(name, reliable_checkpoint(getattr(m, name)))
     for name in ["int_encounters_ed_dqflagged", "int_patients_dqflagged", "int_conditions_dqflagged",
                  "dim_patients", "dim_conditions_all", "fct_encounters_ed_all",
                  "fct_encounter_condition_relation"]:
         stored[name] = wh.publish(getattr(m, name), name)
-        m.__dict__[name] = stored[name]
+        m.use(name, stored[name])
     for name in ["mart_avg_los_ed_per_pc", "mart_12m_frequent_ed_attenders"]:
         stored[name] = wh.publish(getattr(m, name), name)
     activity = checks.check_activity_advanced(m.meta_audit_snapshot, m.src.meta_audit)
