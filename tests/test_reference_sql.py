@@ -65,3 +65,28 @@ def test_matches_reference_sql(spark, name, folder):
     assert not missing and not extra, (
         f"{name}: {sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}")
+
+
+BUILD_TABLE_QUERIES = {
+    "stg_patients": "stage_patients", "stg_encounters_ed": "stage_encounters",
+    "stg_encounters_ed_schema_change": "stage_legacy_encounters", "stg_conditions": "stage_conditions",
+    "int_encounters_ed_dqflagged": "quarantine_encounters", "int_patients_dqflagged": "flagged_patients",
+    "int_conditions_dqflagged": "flagged_conditions", "dim_patients": "patient_dimension",
+    "dim_conditions_all": "condition_dimension", "fct_encounters_ed_all": "encounter_fact",
+    "fct_encounter_condition_relation": "encounter_condition_bridge",
+    "mart_avg_los_ed_per_pc": "avg_los_by_condition", "mart_12m_frequent_ed_attenders": "frequent_attenders",
+    "_meta_audit": "audit_snapshot",
+}
+
+
+def test_warehouse_build_counts_match_reference(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    got = {r.table_name: r.row_count for r in warehouse_jobs.ed_warehouse_build(spark, data_dir).collect()}
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    want = {t: con.sql(f"SELECT count(*) FROM ({ORACLES[q]})").fetchall()[0][0] for t, q in BUILD_TABLE_QUERIES.items()}
+    assert got == want
+    again = {r.table_name: r.row_count for r in warehouse_jobs.ed_warehouse_build(spark, data_dir).collect()}
+    assert again == want
