@@ -146,6 +146,29 @@ def rolling_visit_counts(visits: DataFrame, months: int = 12) -> DataFrame:
     return visits.join(windowed, ["patient_id", "visit_date"], "inner")
 
 
+def monthly_frequent_attenders(fact: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, months: int = 12,
+                               min_visits: int = 3) -> DataFrame:
+    """Frequent attenders at every month end: visits in the ``months`` calendar months ending there.
+
+    Visits are first counted per patient and month; each monthly count is then
+    spread to the ``months`` month ends whose window contains it and summed.
+    The work is linear in patient-months, with no window over a patient's
+    history, so a hot patient id costs no more than any other. Month ends
+    after ``as_of`` are left out; a NULL patient id is its own group.
+    """
+    monthly = (fact.where(F.col("encntr_id").isNotNull() & F.col("enc_start_dt").isNotNull())
+               .groupBy("patient_id", F.trunc(F.to_date("enc_start_dt"), "month").alias("visit_month"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    spread = (monthly.select("patient_id", "n", "visit_month",
+                             F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("k"))
+              .select("patient_id", "n", F.add_months("visit_month", F.col("k")).alias("month")))
+    last_month = F.trunc(S.ts_lit(as_of).cast("date"), "month")
+    return (spread.where(F.col("month") <= last_month)
+            .groupBy("month", "patient_id").agg(F.sum("n").cast("bigint").alias("visits_12m"))
+            .where(F.col("visits_12m") >= min_visits)
+            .select(F.last_day("month").alias("month_end"), "patient_id", "visits_12m"))
+
+
 def rolling_attenders(fact: DataFrame, months: int = 12, min_visits: int = 3) -> DataFrame:
     """Visits in the moving twelve months ending on each ED visit's day, per patient."""
     visits = (fact.where(F.col("patient_id").isNotNull() & F.col("enc_start_dt").isNotNull())

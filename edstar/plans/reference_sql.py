@@ -585,6 +585,17 @@ c AS (SELECT x AS patient_id, min(y) AS cluster_id FROM r GROUP BY x)
 SELECT patient_id, cluster_id, CAST(count(*) OVER (PARTITION BY cluster_id) AS BIGINT) AS cluster_size FROM c
 """
 
+MONTHLY_FREQUENT_ATTENDERS = f"""
+WITH f AS (SELECT patient_id, date_trunc('month', CAST(enc_start_dt AS DATE)) AS vm FROM ({ENCOUNTER_FACT})
+           WHERE encntr_id IS NOT NULL AND enc_start_dt IS NOT NULL),
+months AS (SELECT DISTINCT CAST(vm + INTERVAL (k) MONTH AS DATE) AS m FROM f, range(0, 12) t(k)),
+c AS (SELECT months.m, f.patient_id, count(*) AS n FROM months JOIN f
+        ON f.vm <= months.m AND f.vm > CAST(months.m - INTERVAL 12 MONTH AS DATE)
+      GROUP BY months.m, f.patient_id)
+SELECT last_day(m) AS month_end, patient_id, CAST(n AS BIGINT) AS visits_12m FROM c
+WHERE n >= 3 AND m <= DATE '2024-07-01'
+"""
+
 ORACLES: dict[str, str] = {
     "stage_encounters": STAGE_ENCOUNTERS,
     "stage_legacy_encounters": STAGE_LEGACY_ENCOUNTERS,
@@ -645,4 +656,5 @@ ORACLES: dict[str, str] = {
     "dq_example_rows": DQ_EXAMPLE_ROWS,
     "compare_feeds": COMPARE_FEEDS,
     "master_patient_clusters": MASTER_PATIENT_CLUSTERS,
+    "monthly_frequent_attenders": MONTHLY_FREQUENT_ATTENDERS,
 }

@@ -141,6 +141,12 @@ def rolling_attenders(spark: SparkSession, data_dir: str, as_of: dt.datetime = D
     return marts.rolling_attenders(_models(spark, data_dir, as_of).fct_encounters_ed_all, months, min_visits)
 
 
+def monthly_frequent_attenders(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                               months: int = 12, min_visits: int = 3) -> DataFrame:
+    return marts.monthly_frequent_attenders(_models(spark, data_dir, as_of).fct_encounters_ed_all, as_of,
+                                            months, min_visits)
+
+
 def los_by_condition_and_year(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return marts.los_by_condition_and_year(_models(spark, data_dir, as_of).labelled_encounters)
 
