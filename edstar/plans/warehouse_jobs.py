@@ -243,6 +243,8 @@ def declared_checks(m: EdModels) -> list[tuple[str, str, str, DataFrame]]:
     out: list[tuple[str, str, str, DataFrame]] = []
     for t in m.settings.source_tables:
         out.append(("source", t, "row_count_not_zero", checks.check_not_empty({t: m.src.table(t)})))
+        out.append(("source", t, f"freshness_{m.settings.freshness_hours}h",
+                    checks.check_source_age(m.src.raw_load_meta, (t,), as_of, m.settings.freshness_hours)))
     out.append(("staging", "stg_conditions", "source_freshness",
                 checks.check_activity_advanced(m.meta_audit_snapshot, m.src.meta_audit, ("stg_conditions",))))
     out.append(("staging", "stg_encounters_ed", "source_freshness",
@@ -273,7 +275,8 @@ def declared_checks(m: EdModels) -> list[tuple[str, str, str, DataFrame]]:
 
 
 def data_test_suite(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Violation counts of every declared test, one row per test."""
+    """Violation counts of every declared test, one row per test: 32 row-level and table tests over
+    sources, staging, intermediate, dimension and fact tables, plus a freshness rule per source."""
     return checks.violation_counts(declared_checks(_models(spark, data_dir, as_of)))
 
 
