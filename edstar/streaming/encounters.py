@@ -51,8 +51,11 @@ def append_new(wh: Warehouse, rows: DataFrame, name: str, columns: list[str],
     existing = wh.try_read(name)
     if existing is not None:
         if partition_col:
-            lo, hi = rows.agg(F.min(partition_col), F.max(partition_col)).first()
-            existing = existing.where(F.col(partition_col).between(lo, hi))
+            # Three values reach the driver: the batch's partition range and whether it has NULLs.
+            lo, hi, nulls = rows.agg(F.min(partition_col), F.max(partition_col),
+                                     F.count_if(F.col(partition_col).isNull())).first()
+            in_range = F.col(partition_col).between(lo, hi) if lo is not None else F.lit(False)
+            existing = existing.where(in_range | (F.col(partition_col).isNull() & F.lit(nulls > 0)))
         cond = None
         for c in keep:
             part = rows[c].eqNullSafe(existing[c])
@@ -80,17 +83,23 @@ def incremental_encounter_ingest(stream: DataFrame, wh: Warehouse, checkpoint: s
     whole extract, whatever the batch boundaries or arrival order.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = staging.stage_encounters(batch, as_of).select(*STAGED_COLUMNS)
-        staged = staged.persist()
-        append_new(wh, staged, "stg_encounters_ed", STAGED_COLUMNS)
-        append_new(wh, staged.where(F.col("dq_ind") == 1), "int_encounters_ed_dqflagged", STAGED_COLUMNS)
+        staged = (staging.stage_encounters(batch, as_of).select(*STAGED_COLUMNS)
+                  .withColumn("start_month", F.trunc(F.to_date("enc_start_dt"), "month")).persist())
+        append_new(wh, staged, "stg_encounters_ed", STAGED_COLUMNS, partition_col="start_month")
+        append_new(wh, staged.where(F.col("dq_ind") == 1), "int_encounters_ed_dqflagged", STAGED_COLUMNS,
+                   partition_col="start_month")
         staged.unpersist()
 
     run_stream(stream, handle, checkpoint)
-    staged = wh.try_read("stg_encounters_ed")
+    return read_staged(wh, "stg_encounters_ed")
+
+
+def read_staged(wh: Warehouse, name: str) -> DataFrame:
+    """A month-partitioned staged table in its staged shape (empty if never written)."""
+    staged = wh.try_read(name)
     if staged is None:
         return wh.spark.createDataFrame([], STAGED_SCHEMA)
-    return staged
+    return staged.select(*STAGED_COLUMNS)
 
 
 def streaming_attendance_alerts(stream: DataFrame, wh: Warehouse, checkpoint: str,

@@ -66,7 +66,7 @@ def test_ingest_and_alerts_survive_restarts(spark, data_dir, scratch_dir):
     batch_staged = staging.stage_encounters(raw).select(*streams.STAGED_COLUMNS)
     assert _counter(staged) == _counter(batch_staged)
     assert _counter(again) == _counter(batch_staged)
-    flagged = wh.read("int_encounters_ed_dqflagged")
+    flagged = streams.read_staged(wh, "int_encounters_ed_dqflagged")
     assert _counter(flagged) == _counter(batch_staged.where("dq_ind = 1"))
 
     visits = warehouse.clean_encounters(staging.stage_encounters(raw)).where("patient_id is not null")
