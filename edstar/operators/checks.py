@@ -109,6 +109,20 @@ def check_source_age(ledger: DataFrame, tables: tuple[str, ...], as_of: dt.datet
             .where(F.col("last_load_time").isNull() | (F.col("age_hours") > hours)))
 
 
+def row_test_counts(df: DataFrame, layer: str, model: str, tests: list[tuple[str, Column]]) -> DataFrame:
+    """Violation counts of several row-level tests over one table, in one scan.
+
+    Each test is a condition that holds for a violating row (NULL never
+    violates); the result has one row per test: layer, model, test_name, violations.
+    """
+    counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"t{i}") for i, (_, cond) in enumerate(tests)])
+    rows = F.explode(F.array(*[F.struct(F.lit(name).alias("test_name"), F.col(f"t{i}").alias("violations"))
+                               for i, (name, _) in enumerate(tests)]))
+    return counts.select(rows.alias("r")).select(
+        F.lit(layer).alias("layer"), F.lit(model).alias("model"), F.col("r.test_name"),
+        F.col("r.violations").cast("bigint").alias("violations"))
+
+
 def violation_counts(checks: list[tuple[str, str, str, DataFrame]]) -> DataFrame:
     """One row per declared test: layer, model, test name and its violation count."""
     out = None

@@ -237,47 +237,52 @@ def source_freshness_check(spark: SparkSession, data_dir: str, as_of: dt.datetim
     return checks.check_source_age(Sources(spark, data_dir).raw_load_meta, tables, as_of, hours)
 
 
-def declared_checks(m: EdModels) -> list[tuple[str, str, str, DataFrame]]:
-    """Every declared data test of the pipeline, as (layer, model, test, violations)."""
+def declared_checks(m: EdModels) -> DataFrame:
+    """Every declared data test of the pipeline: one row per test with its violation count.
+
+    Row-level tests over one table share a single scan; table-level tests
+    (non-empty, freshness, activity advanced, uniqueness) run on their own.
+    """
     as_of = m.settings.as_of
-    out: list[tuple[str, str, str, DataFrame]] = []
+    asof = S.ts_lit(as_of)
+    table_level: list[tuple[str, str, str, DataFrame]] = []
     for t in m.settings.source_tables:
-        out.append(("source", t, "row_count_not_zero", checks.check_not_empty({t: m.src.table(t)})))
-        out.append(("source", t, f"freshness_{m.settings.freshness_hours}h",
-                    checks.check_source_age(m.src.raw_load_meta, (t,), as_of, m.settings.freshness_hours)))
-    out.append(("staging", "stg_conditions", "source_freshness",
-                checks.check_activity_advanced(m.meta_audit_snapshot, m.src.meta_audit, ("stg_conditions",))))
-    out.append(("staging", "stg_encounters_ed", "source_freshness",
-                checks.check_activity_advanced(m.meta_audit_snapshot, m.src.meta_audit, ("stg_encounters_ed",))))
-    clean, legacy = m.int_encounters_ed, m.int_encounters_ed_distinct_schema_change
-    for name, df in [("int_encounters_ed", clean), ("int_encounters_ed_distinct_schema_change", legacy)]:
-        for col in ["encntr_id", "patient_id", "enc_start_dt"]:
-            out.append(("intermediate", name, f"not_null:{col}", df.where(F.col(col).isNull())))
-        for col in ["enc_start_dt", "enc_end_dt"]:
-            out.append(("intermediate", name, f"date_not_in_future:{col}",
-                        df.where(F.col(col) > S.ts_lit(as_of))))
-        out.append(("intermediate", name, "start_before_end",
-                    checks.check_start_before_end(df, "enc_start_dt", "enc_end_dt", strict=False)))
-    for name, df, key in [("dim_patients", m.dim_patients, "patient_id"),
-                          ("dim_conditions_all", m.dim_conditions_all, "sctid")]:
-        out.append(("dimension", name, f"not_null:{key}", df.where(F.col(key).isNull())))
-        out.append(("dimension", name, f"unique:{key}", checks.check_unique(df, key)))
-    dim_c = m.dim_conditions_all
-    out.append(("dimension", "dim_conditions_all", "not_null:description", dim_c.where(F.col("description").isNull())))
-    out.append(("dimension", "dim_conditions_all", "unique:description", checks.check_unique(dim_c, "description")))
+        table_level.append(("source", t, "row_count_not_zero", checks.check_not_empty({t: m.src.table(t)})))
+        table_level.append(("source", t, f"freshness_{m.settings.freshness_hours}h",
+                            checks.check_source_age(m.src.raw_load_meta, (t,), as_of, m.settings.freshness_hours)))
+    for model in ("stg_conditions", "stg_encounters_ed"):
+        table_level.append(("staging", model, "source_freshness",
+                            checks.check_activity_advanced(m.meta_audit_snapshot, m.src.meta_audit, (model,))))
+    fused: list[DataFrame] = []
+    for name, df in [("int_encounters_ed", m.int_encounters_ed),
+                     ("int_encounters_ed_distinct_schema_change", m.int_encounters_ed_distinct_schema_change)]:
+        tests = [(f"not_null:{c}", F.col(c).isNull()) for c in ["encntr_id", "patient_id", "enc_start_dt"]]
+        tests += [(f"date_not_in_future:{c}", F.col(c) > asof) for c in ["enc_start_dt", "enc_end_dt"]]
+        tests.append(("start_before_end", F.col("enc_end_dt").isNotNull() & (F.col("enc_start_dt") > F.col("enc_end_dt"))))
+        fused.append(checks.row_test_counts(df, "intermediate", name, tests))
+    fused.append(checks.row_test_counts(m.dim_patients, "dimension", "dim_patients",
+                                        [("not_null:patient_id", F.col("patient_id").isNull())]))
+    fused.append(checks.row_test_counts(m.dim_conditions_all, "dimension", "dim_conditions_all",
+                                        [("not_null:sctid", F.col("sctid").isNull()),
+                                         ("not_null:description", F.col("description").isNull())]))
+    table_level.append(("dimension", "dim_patients", "unique:patient_id", checks.check_unique(m.dim_patients, "patient_id")))
+    for c in ["sctid", "description"]:
+        table_level.append(("dimension", "dim_conditions_all", f"unique:{c}", checks.check_unique(m.dim_conditions_all, c)))
     fact = m.fct_encounters_ed_all
-    for col in ["encntr_id", "patient_id", "enc_start_dt"]:
-        out.append(("fact", "fct_encounters_ed_all", f"not_null:{col}", fact.where(F.col(col).isNull())))
-    out.append(("fact", "fct_encounters_ed_all", "unique:encntr_id", checks.check_unique(fact, "encntr_id")))
-    out.append(("fact", "fct_encounters_ed_all", "start_before_end",
-                checks.check_start_before_end(fact, "enc_start_dt", "enc_end_dt", strict=False)))
-    return out
+    fact_tests = [(f"not_null:{c}", F.col(c).isNull()) for c in ["encntr_id", "patient_id", "enc_start_dt"]]
+    fact_tests.append(("start_before_end", F.col("enc_end_dt").isNotNull() & (F.col("enc_start_dt") > F.col("enc_end_dt"))))
+    fused.append(checks.row_test_counts(fact, "fact", "fct_encounters_ed_all", fact_tests))
+    table_level.append(("fact", "fct_encounters_ed_all", "unique:encntr_id", checks.check_unique(fact, "encntr_id")))
+    out = checks.violation_counts(table_level).drop("passed")
+    for f in fused:
+        out = out.unionByName(f)
+    return out.withColumn("passed", F.col("violations") == 0)
 
 
 def data_test_suite(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Violation counts of every declared test, one row per test: 32 row-level and table tests over
     sources, staging, intermediate, dimension and fact tables, plus a freshness rule per source."""
-    return checks.violation_counts(declared_checks(_models(spark, data_dir, as_of)))
+    return declared_checks(_models(spark, data_dir, as_of))
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
