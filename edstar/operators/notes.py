@@ -96,8 +96,10 @@ def rule_pattern() -> str:
 
 def dedupe_notes(notes: DataFrame, id_col: str = "note_id", text_col: str = "note_text") -> DataFrame:
     """Exact-duplicate notes removed; ``doc`` (a SHA-256 of the text) keys each distinct text."""
-    return (notes.groupBy(F.col(id_col).alias("note_id"), F.sha2(F.col(text_col), 256).alias("doc"))
-            .agg(F.max(text_col).alias("note_text")))
+    # A grouping on the columns alone is a hash aggregation with a map-side
+    # partial step; an aggregate over the text would force a sort-based one.
+    return (notes.select(F.col(id_col).alias("note_id"), F.col(text_col).alias("note_text")).distinct()
+            .select("note_id", F.sha2("note_text", 256).alias("doc"), "note_text"))
 
 
 def tokenize(docs: DataFrame, keys: list[str], text_col: str) -> DataFrame:
@@ -220,7 +222,10 @@ class Extraction:
         """Tokens with class bits and, per start, the furthest end any rule could reach."""
         k = self.KEYS
         w = Window.partitionBy(*k).orderBy("position")
-        after = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        # Suffix minima as running frames over descending positions: linear in the
+        # note's length, where a frame ending at the last row would be quadratic.
+        after = Window.partitionBy(*k).orderBy(F.desc("position")).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
         whole = Window.partitionBy(*k)
         punct = F.col("token").rlike(r"\A\p{P}\z")
         t = self.tokens.select(
@@ -266,16 +271,21 @@ class Extraction:
             return self._spans
         k = self.KEYS
         classes_by_token = self.token_classes()
-        per_note = classes_by_token.groupBy(*k).agg(F.sort_array(F.collect_list(F.struct(
+        # Disease tokens: each mention expands to the positions it covers (at most
+        # the longest lexicon term), joined to the tokens, so marking is linear in
+        # the note's length however many mentions it has. Mentions never overlap,
+        # so each position appears once.
+        in_mention = (self.mentions
+                      .select(*k, F.explode(F.sequence("start_token", F.col("end_token") - 1)).alias("position"))
+                      .withColumn("in_mention", F.lit(True)))
+        marked = classes_by_token.join(in_mention, k + ["position"], "left").select(
+            *k, "position", "start_char", "end_char",
+            (F.col("bits") + F.when(F.col("in_mention"), F.lit(DISEASE)).otherwise(F.lit(0))).alias("bits"))
+        per_note = marked.groupBy(*k).agg(F.sort_array(F.collect_list(F.struct(
             F.col("position").alias("p"), F.col("bits").alias("b"), F.col("start_char").alias("sc"),
             F.col("end_char").alias("ec")))).alias("tok"))
-        ment = self.mentions.groupBy(*k).agg(F.collect_list(F.struct(
-            F.col("start_token").alias("s"), F.col("end_token").alias("e"))).alias("ment"))
-        in_mention = "(ment is not null and exists(ment, m -> t.p >= m.s and t.p < m.e))"
-        classes = F.expr(
-            f"array_join(transform(tok, t -> substring('{CLASS_ALPHABET}', "
-            f"(t.b + if({in_mention}, {DISEASE}, 0)) + 1, 1)), '')")
-        notes_cls = per_note.join(ment, k, "left").select(*k, "tok", classes.alias("cls"))
+        classes = F.expr(f"array_join(transform(tok, t -> substring('{CLASS_ALPHABET}', t.b + 1, 1)), '')")
+        notes_cls = per_note.select(*k, "tok", classes.alias("cls"))
         # Candidate (start, end) pairs come from the token table, one generated row each,
         # and are tested against the note's class string with the rule pattern.
         cands = classes_by_token.select(
