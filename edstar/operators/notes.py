@@ -298,15 +298,30 @@ class Extraction:
                       "s", "e", (F.col("e") - F.col("s")).alias("len"))).alias("all_spans")))
         # Notes without any match drop out here; the final result joins back to every note.
         matched = notes_cls.select(*k, "tok").join(tested, k, "inner")
-        chosen = F.expr(
-            "array_sort(aggregate("
+        self._spans = self._keep(self.resolve(matched.select(*k, "tok", "all_spans")))
+        return self._spans
+
+    @staticmethod
+    def resolve(matched: DataFrame) -> DataFrame:
+        """Add ``chosen``: non-overlapping spans, longest first then earliest, in text order.
+
+        The greedy scan runs over an occupancy string with one character per
+        token: '0' free, 'S' the first token of a chosen span, '1' its other
+        tokens. A span is tested by reading its own slice and only accepted
+        spans rewrite the string, so no span is compared with every chosen one.
+        """
+        occupancy = F.expr(
+            "aggregate("
             "  array_sort(all_spans, (a, b) -> case when a.len > b.len then -1 when a.len < b.len then 1 "
             "    when a.s < b.s then -1 when a.s > b.s then 1 else 0 end),"
-            "  filter(all_spans, x -> false),"
-            "  (acc, x) -> if(exists(acc, y -> x.s < y.e and y.s < x.e), acc, concat(acc, array(x)))),"
-            "  (a, b) -> case when a.s < b.s then -1 when a.s > b.s then 1 else 0 end)")
-        self._spans = self._keep(matched.select(*k, "tok", "all_spans", chosen.alias("chosen")))
-        return self._spans
+            "  repeat('0', size(tok)),"
+            "  (occ, x) -> if(substring(occ, x.s + 1, x.len) = repeat('0', x.len),"
+            "                 overlay(occ placing concat('S', repeat('1', x.len - 1)) from x.s + 1), occ))")
+        # A span was chosen when its slice starts a chosen span and that span ends with it.
+        chosen = F.expr(
+            "array_sort(filter(all_spans, x -> substring(occ, x.s + 1, x.len) = concat('S', repeat('1', x.len - 1))"
+            "  and substring(occ, x.e + 1, 1) != '1'))")
+        return matched.withColumn("occ", occupancy).withColumn("chosen", chosen).drop("occ")
 
     def _span_rows(self, column: str) -> DataFrame:
         k = self.KEYS

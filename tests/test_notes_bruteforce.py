@@ -59,3 +59,36 @@ def test_tokens_and_mentions_match_plain_python(spark, folder):
     assert got_tokens == want_tokens
     assert got_mentions == want_mentions
     assert sum(want_mentions.values()) > 0
+
+
+def _greedy(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Longest first, then earliest; skip a span overlapping one already taken; text order."""
+    taken: list[tuple[int, int]] = []
+    for s, e in sorted(spans, key=lambda x: (-(x[1] - x[0]), x[0])):
+        if all(e <= ts or te <= s for ts, te in taken):
+            taken.append((s, e))
+    return sorted(taken)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_overlap_resolution_matches_plain_greedy(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    notes = spark.read.parquet(os.path.join(data_dir, "clinical_notes.parquet"))
+    lexicon = spark.read.parquet(os.path.join(data_dir, "disease_terms.parquet"))
+    rows = N.Extraction(notes, lexicon).spans().select("note_id", "all_spans", "chosen").collect()
+    assert rows
+    for r in rows:
+        spans = [(x.s, x.e) for x in r.all_spans]
+        assert [(x.s, x.e) for x in r.chosen] == _greedy(spans), r.note_id
+
+
+def test_overlap_resolution_nested_and_tied_spans(spark):
+    # Made-up spans: a long span swallowing shorter ones, equal-length rivals
+    # where the earlier wins, and spans that only touch at a boundary.
+    spans = [(0, 2), (1, 5), (2, 6), (5, 7), (6, 8), (7, 8), (9, 10), (8, 10)]
+    df = spark.createDataFrame(
+        [("n", "d", [(s, e, e - s) for s, e in spans], [(p,) for p in range(12)])],
+        "note_id string, doc string, all_spans array<struct<s:int,e:int,len:int>>, tok array<struct<p:int>>")
+    ex = N.Extraction.__new__(N.Extraction)
+    got = ex.resolve(df).select("chosen").first().chosen
+    assert [(x.s, x.e) for x in got] == _greedy(spans)
