@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edstar.functions import scalars as S
+from edstar.sources.tables import reliable_checkpoint
 from edstar.settings import DEFAULT_AS_OF
 
 NOT_SPECIFIED = "Not Specified"
@@ -69,6 +70,39 @@ def approx_los_quantiles_by_condition(labelled: DataFrame, accuracy: int = 10000
                     F.col("q")[1].cast("double").alias("p90_los")))
 
 
+
+def stay_outliers_by_condition(labelled: DataFrame, factor: float = 2.0, min_encounters: int = 10,
+                               accuracy: int = 10000, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Encounters whose stay is more than ``factor`` times their condition's 90th percentile.
+
+    An encounter is judged once per presenting condition it carries, and only
+    conditions with at least ``min_encounters`` stays are judged. The
+    percentile is a bounded ``percentile_approx`` sketch per condition, merged
+    across tasks, so a condition holding most encounters never gathers its rows
+    in one task; the returned ``p90_los`` is the threshold actually applied, so
+    the outlier list is exact for it. The stays and the thresholds (one row per
+    condition) are stored once; the thresholds are broadcast when their counted
+    size allows, and above that the join shuffles and adaptive execution splits
+    a hot condition.
+    """
+    # Stored once: both the percentiles and the outlier test read it, and
+    # recomputing the labelled joins for each would cost more than the write.
+    stays = reliable_checkpoint(
+        labelled.where(F.col("encntr_id").isNotNull() & F.col("los_minute").isNotNull())
+        .select(S.default_label("description", NOT_SPECIFIED).alias("presenting_condition"),
+                "encntr_id", "patient_id", "enc_start_dt", "los_minute"))
+    thresholds = reliable_checkpoint(
+        stays.groupBy("presenting_condition")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("encounter_count"),
+             F.percentile_approx("los_minute", 0.9, accuracy).cast("double").alias("p90_los"))
+        .where(F.col("encounter_count") >= min_encounters))
+    side = F.broadcast(thresholds) if thresholds.count() <= max_broadcast_rows else thresholds
+    return (stays.join(side, "presenting_condition", "inner")
+            .where(F.col("los_minute") > F.lit(float(factor)) * F.col("p90_los"))
+            .select("presenting_condition", "encntr_id", "patient_id", "enc_start_dt", "los_minute",
+                    "p90_los", "encounter_count",
+                    F.try_divide(F.col("los_minute"), F.col("p90_los")).alias("stay_ratio")))
+
 def approx_distinct_patients_by_condition(labelled: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct patients per description."""
     return (labelled

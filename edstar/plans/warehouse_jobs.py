@@ -156,6 +156,13 @@ def approx_los_quantiles_by_condition(spark: SparkSession, data_dir: str,
     return marts.approx_los_quantiles_by_condition(_models(spark, data_dir, as_of).labelled_encounters)
 
 
+
+def stay_outliers_by_condition(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                               factor: float = 2.0, min_encounters: int = 10) -> DataFrame:
+    """ED encounters whose stay is far above their presenting condition's 90th percentile."""
+    return marts.stay_outliers_by_condition(_models(spark, data_dir, as_of).labelled_encounters,
+                                            factor, min_encounters)
+
 def approx_distinct_patients_by_condition(spark: SparkSession, data_dir: str,
                                           as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return marts.approx_distinct_patients_by_condition(_models(spark, data_dir, as_of).labelled_encounters)
