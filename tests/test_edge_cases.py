@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -127,3 +128,32 @@ def test_exact_ceiling_mean(spark):
     df = spark.createDataFrame([(60_000_000 * 3, 3), (60_000_000 * 3 + 1, 3), (0, 1)], "s long, n long")
     out = df.select(S.exact_ceil_mean(F.col("s").cast("decimal(38,0)"), F.col("n")).alias("c")).collect()
     assert [r.c for r in out] == [1, 2, 0]
+
+
+def test_clusters_long_chain_few_rounds(spark, scratch_dir):
+    # Made-up chain of 48 patients: each shares one complete link key with the next,
+    # and the smallest id sits at the far end, so plain propagation needs 47 rounds.
+    n = 48
+    cols = "patient_id string, first_name string, last_name string, birthdate date, ssn string"
+    rows = []
+    for i in range(n):
+        pid = f"p{n - 1 - i:03d}"
+        for j in (i, i + 1):
+            if j < n:
+                rows.append((pid, f"Name{j}", "Chain", dt.date(1990, 1, 1), f"{j:03d}-00-0000"))
+    rows.append(("q", "Solo", "Alone", dt.date(1990, 1, 1), "999-00-0000"))
+    staged = spark.createDataFrame(rows, cols)
+    rounds = []
+
+    def cut(df):
+        path = os.path.join(scratch_dir, f"round_{len(rounds)}")
+        rounds.append(path)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    got = {r.patient_id: (r.cluster_id, r.cluster_size)
+           for r in feeds.master_patient_clusters(staged, checkpoint=cut).collect()}
+    want = {f"p{i:03d}": ("p000", n) for i in range(n)}
+    want["q"] = ("q", 1)
+    assert got == want
+    assert len(rounds) <= 12
