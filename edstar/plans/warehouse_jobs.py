@@ -253,10 +253,13 @@ def declared_checks(m: EdModels) -> DataFrame:
     as_of = m.settings.as_of
     asof = S.ts_lit(as_of)
     table_level: list[tuple[str, str, str, DataFrame]] = []
+    # One pass over the ledger judges every source's freshness.
+    stale = checks.check_source_age(m.src.raw_load_meta, m.settings.source_tables, as_of,
+                                    m.settings.freshness_hours).select("table_name")
     for t in m.settings.source_tables:
         table_level.append(("source", t, "row_count_not_zero", checks.check_not_empty({t: m.src.table(t)})))
         table_level.append(("source", t, f"freshness_{m.settings.freshness_hours}h",
-                            checks.check_source_age(m.src.raw_load_meta, (t,), as_of, m.settings.freshness_hours)))
+                            stale.where(F.col("table_name") == t)))
     for model in ("stg_conditions", "stg_encounters_ed"):
         table_level.append(("staging", model, "source_freshness",
                             checks.check_activity_advanced(m.meta_audit_snapshot, m.src.meta_audit, (model,))))

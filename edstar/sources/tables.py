@@ -17,19 +17,26 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Sources:
-    """Lazy access to every table of one input folder by name."""
+    """Lazy access to every table of one input folder by name.
+
+    Each table's DataFrame is made once and reused, so its files are listed
+    once per job and every branch of a plan scans the same relation.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._tables: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_source(self.spark, self.data_dir, name)
+        return self.table(name)
 
     def table(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.data_dir, name)
+        if name not in self._tables:
+            self._tables[name] = read_source(self.spark, self.data_dir, name)
+        return self._tables[name]
 
 
 class Warehouse:
