@@ -331,9 +331,11 @@ def build_warehouse(spark: SparkSession, data_dir: str, settings: Settings, wh:
     """
     # Published tables cut the lineage themselves, so models are not checkpointed separately.
     m = EdModels(spark, data_dir, settings, share=False)
-    stored: dict[str, DataFrame] = {}
-    for name in ["stg_patients", "stg_encounters_ed", "stg_encounters_ed_schema_change", "stg_conditions"]:
-        stored[name] = wh.publish(getattr(m, name), name)
+    # Each level's tables depend only on earlier levels, so a level is written as
+    # concurrent jobs. Plans are built here, in one thread, before any write starts.
+    stored = wh.publish_all({name: getattr(m, name) for name in
+                             ["stg_patients", "stg_encounters_ed", "stg_encounters_ed_schema_change",
+                              "stg_conditions"]})
     # Later models read the stored staging tables instead of the raw extracts.
     for name in list(stored):
         m.use(name, stored[name])
@@ -341,13 +343,15 @@ def build_warehouse(spark: SparkSession, data_dir: str, settings: Settings, wh:
     # but are not published, so they are stored once in the checkpoint folder.
     for name in ["int_encounters_ed", "int_encounters_ed_distinct_schema_change"]:
         m.use(name, reliable_checkpoint(getattr(m, name)))
-    for name in ["int_encounters_ed_dqflagged", "int_patients_dqflagged", "int_conditions_dqflagged",
-                 "dim_patients", "dim_conditions_all", "fct_encounters_ed_all",
-                 "fct_encounter_condition_relation"]:
-        stored[name] = wh.publish(getattr(m, name), name)
-        m.use(name, stored[name])
-    for name in ["mart_avg_los_ed_per_pc", "mart_12m_frequent_ed_attenders"]:
-        stored[name] = wh.publish(getattr(m, name), name)
+    level = wh.publish_all({name: getattr(m, name) for name in
+                            ["int_encounters_ed_dqflagged", "int_patients_dqflagged", "int_conditions_dqflagged",
+                             "dim_patients", "dim_conditions_all", "fct_encounters_ed_all",
+                             "fct_encounter_condition_relation"]})
+    for name, df in level.items():
+        stored[name] = df
+        m.use(name, df)
+    stored.update(wh.publish_all({name: getattr(m, name) for name in
+                                  ["mart_avg_los_ed_per_pc", "mart_12m_frequent_ed_attenders"]}))
     activity = checks.check_activity_advanced(m.meta_audit_snapshot, m.src.meta_audit)
     wh.publish(activity, "_meta_audit_activity_check")
     stored["_meta_audit"] = record_audit(wh, m.meta_audit_snapshot, settings.as_of)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from edstar.session import dataset_namespace, shared_root, warehouse_root
@@ -81,6 +83,19 @@ class Warehouse:
         stored.createOrReplaceTempView(name)
         return stored
 
+    def publish_all(self, tables: dict[str, DataFrame], max_parallel: int = 8) -> dict[str, DataFrame]:
+        """Publish independent tables as concurrent Spark jobs and return the stored ones.
+
+        Small tables leave most of a cluster idle when written one by one, so
+        each write is submitted from its own driver thread and the scheduler
+        runs their tasks side by side. The first failure is raised.
+        """
+        if len(tables) <= 1:
+            return {name: self.publish(df, name) for name, df in tables.items()}
+        with ThreadPoolExecutor(max_workers=min(max_parallel, len(tables))) as pool:
+            futures = {name: pool.submit(self.publish, df, name) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def append(self, df: DataFrame, name: str) -> DataFrame:
         df.write.mode("append").parquet(self.path(name))
         return self.read(name)
