@@ -137,8 +137,11 @@ def streaming_attendance_alerts(stream: DataFrame, wh: Warehouse, checkpoint: st
         counted = marts.rolling_visit_counts(history, months)
         alerts = (counted.where(F.col("visit_date").between(F.col("emit_from"), F.col("emit_to"))
                                 & (F.col("visits_12m") >= min_visits))
-                  .select(*VISIT_COLUMNS, "visit_date", "visits_12m"))
-        append_new(wh, alerts, "stream_alert_events", VISIT_COLUMNS + ["visit_date", "visits_12m"])
+                  .select(*VISIT_COLUMNS, "visit_date", "visits_12m",
+                          F.trunc("visit_date", "month").alias("visit_month")))
+        # Events are month-partitioned too, so the duplicate check reads only the recounted months.
+        append_new(wh, alerts, "stream_alert_events", VISIT_COLUMNS + ["visit_date", "visits_12m"],
+                   partition_col="visit_month")
         bounds.unpersist()
         visits.unpersist()
 
