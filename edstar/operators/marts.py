@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edstar.functions import scalars as S
@@ -210,3 +210,60 @@ def rolling_attenders(fact: DataFrame, months: int = 12, min_visits: int = 3) ->
     counted = rolling_visit_counts(visits, months)
     return counted.select("encntr_id", "patient_id", "visit_date", "visits_12m",
                           (F.col("visits_12m") >= min_visits).alias("frequent"))
+
+
+def return_visits(fact: DataFrame, hours: int = 72) -> DataFrame:
+    """Each ED visit with the patient's first arrival within ``hours`` after its end, if any.
+
+    A return is an arrival strictly after the visit's end and at most ``hours``
+    after it. No visit is paired with another: each discharge is copied to the
+    calendar days its window touches (at most ``hours // 24 + 1``), arrivals are
+    keyed by their own day, and within each (patient, day) the next arrival
+    after a discharge is a running minimum in reverse time order. The work is
+    linear in visits, and a patient id with many visits spreads over its days.
+    Visits without a patient id or either time are left out.
+    Output: encntr_id, patient_id, enc_start_dt, enc_end_dt, next_return, returned.
+    """
+    visits = (fact.where(F.col("patient_id").isNotNull() & F.col("enc_start_dt").isNotNull()
+                         & F.col("enc_end_dt").isNotNull())
+              .select("encntr_id", "patient_id", "enc_start_dt", "enc_end_dt"))
+    window_end = F.timestamp_add("HOUR", F.lit(int(hours)), F.col("enc_end_dt"))
+    discharges = visits.select(
+        "patient_id", F.lit(0).alias("kind"), F.col("enc_end_dt").alias("t"),
+        "encntr_id", "enc_start_dt", "enc_end_dt",
+        F.explode(F.sequence(F.to_date("enc_end_dt"), F.to_date(window_end))).alias("day"))
+    arrivals = visits.select(
+        "patient_id", F.lit(1).alias("kind"), F.col("enc_start_dt").alias("t"),
+        F.lit(None).cast("string").alias("encntr_id"), F.lit(None).cast("timestamp_ntz").alias("enc_start_dt"),
+        F.lit(None).cast("timestamp_ntz").alias("enc_end_dt"), F.to_date("enc_start_dt").alias("day"))
+    # Latest first, and a discharge before an arrival at the same time, so the rows
+    # before a discharge are exactly the arrivals strictly after it on that day.
+    later = (Window.partitionBy("patient_id", "day").orderBy(F.desc("t"), F.asc("kind"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    next_arrival = F.min(F.when(F.col("kind") == 1, F.col("t"))).over(later)
+    copies = (discharges.unionByName(arrivals)
+              .select("kind", "encntr_id", "patient_id", "enc_start_dt", "enc_end_dt", next_arrival.alias("nxt"))
+              .where(F.col("kind") == 0))
+    per_visit = (copies.groupBy("encntr_id", "patient_id", "enc_start_dt", "enc_end_dt")
+                 .agg(F.min("nxt").alias("nxt")))
+    within = F.col("nxt") <= F.timestamp_add("HOUR", F.lit(int(hours)), F.col("enc_end_dt"))
+    return per_visit.select("encntr_id", "patient_id", "enc_start_dt", "enc_end_dt",
+                            F.when(within, F.col("nxt")).alias("next_return"),
+                            F.coalesce(within, F.lit(False)).alias("returned"))
+
+
+def return_rate_by_condition(labelled: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per presenting condition: encounters, those followed by a return visit, and the rate.
+
+    Counted like the stay mart: an encounter once per condition code, uncoded
+    encounters under 'Not Specified'. The per-visit flags join on the visit's
+    identity, and the grouping pre-aggregates in every task.
+    """
+    keys = ["encntr_id", "patient_id", "enc_start_dt", "enc_end_dt"]
+    flagged = labelled.join(returns.select(*keys, "returned"), keys, "left")
+    grouped = (flagged.groupBy(S.default_label("description", NOT_SPECIFIED).alias("presenting_condition"))
+               .agg(F.count("encntr_id").cast("bigint").alias("encounter_count"),
+                    F.count_if(F.coalesce(F.col("returned"), F.lit(False))).cast("bigint").alias("returns")))
+    return grouped.select("presenting_condition", "encounter_count", "returns",
+                          F.try_divide(F.col("returns").cast("double"), F.col("encounter_count").cast("double"))
+                          .alias("return_rate"))

@@ -356,6 +356,33 @@ FROM (SELECT *, CAST(epoch_us(enc_end_dt) - epoch_us(enc_start_dt) AS HUGEINT) A
 GROUP BY 1, 2
 """
 
+# Each ED visit with the patient's first arrival in the 72 hours after its end.
+RETURN_VISITS = f"""
+WITH v AS (SELECT DISTINCT encntr_id, patient_id, enc_start_dt, enc_end_dt FROM ({ENCOUNTER_FACT})
+           WHERE patient_id IS NOT NULL AND enc_start_dt IS NOT NULL AND enc_end_dt IS NOT NULL)
+SELECT v.encntr_id, v.patient_id, v.enc_start_dt, v.enc_end_dt, r.next_return, r.next_return IS NOT NULL AS returned
+FROM v LEFT JOIN (
+  SELECT a.encntr_id, a.patient_id, a.enc_start_dt, a.enc_end_dt, min(b.enc_start_dt) AS next_return
+  FROM v a JOIN v b ON a.patient_id = b.patient_id AND b.enc_start_dt > a.enc_end_dt
+                   AND b.enc_start_dt <= a.enc_end_dt + INTERVAL 72 HOUR
+  GROUP BY 1, 2, 3, 4) r
+  ON v.encntr_id = r.encntr_id AND v.patient_id = r.patient_id AND v.enc_start_dt = r.enc_start_dt
+ AND v.enc_end_dt = r.enc_end_dt
+"""
+
+# Encounters per presenting condition, those followed by a 72-hour return, and the rate.
+RETURN_RATE_BY_CONDITION = f"""
+SELECT coalesce(l.description, 'Not Specified') AS presenting_condition,
+       CAST(count(l.encntr_id) AS BIGINT) AS encounter_count,
+       CAST(count(*) FILTER (WHERE r.returned) AS BIGINT) AS returns,
+       CAST(count(*) FILTER (WHERE r.returned) AS DOUBLE) / CAST(count(l.encntr_id) AS DOUBLE) AS return_rate
+FROM ({LABELLED_ENCOUNTERS}) l
+LEFT JOIN ({RETURN_VISITS}) r
+  ON l.encntr_id = r.encntr_id AND l.patient_id = r.patient_id AND l.enc_start_dt = r.enc_start_dt
+ AND l.enc_end_dt = r.enc_end_dt
+GROUP BY 1
+"""
+
 STANDARDIZE_DESCRIPTIONS = f"""
 SELECT l.code, coalesce(k.preferred_term, d.description, 'Not Specified') AS label,
        CASE WHEN k.preferred_term IS NOT NULL THEN 'dictionary' WHEN d.description IS NOT NULL THEN 'observed'
@@ -633,6 +660,8 @@ ORACLES: dict[str, str] = {
     "missingness_by_group": MISSINGNESS_BY_GROUP,
     "trailing_year_encounters": TRAILING_YEAR_ENCOUNTERS,
     "los_by_condition_and_year": LOS_BY_CONDITION_AND_YEAR,
+    "return_visits": RETURN_VISITS,
+    "return_rate_by_condition": RETURN_RATE_BY_CONDITION,
     "standardize_descriptions": STANDARDIZE_DESCRIPTIONS,
     "attender_conditions": ATTENDER_CONDITIONS,
     "audit_snapshot": AUDIT_SNAPSHOT,

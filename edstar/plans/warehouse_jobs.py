@@ -163,6 +163,19 @@ def stay_outliers_by_condition(spark: SparkSession, data_dir: str, as_of: dt.dat
     return marts.stay_outliers_by_condition(_models(spark, data_dir, as_of).labelled_encounters,
                                             factor, min_encounters)
 
+
+def return_visits(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                  hours: int = 72) -> DataFrame:
+    """ED visits with the patient's first return arrival within ``hours`` of discharge."""
+    return marts.return_visits(_models(spark, data_dir, as_of).fct_encounters_ed_all, hours)
+
+
+def return_rate_by_condition(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                             hours: int = 72) -> DataFrame:
+    """Share of ED encounters per presenting condition followed by a return within ``hours``."""
+    m = _models(spark, data_dir, as_of)
+    return marts.return_rate_by_condition(m.labelled_encounters, marts.return_visits(m.fct_encounters_ed_all, hours))
+
 def approx_distinct_patients_by_condition(spark: SparkSession, data_dir: str,
                                           as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return marts.approx_distinct_patients_by_condition(_models(spark, data_dir, as_of).labelled_encounters)

@@ -157,3 +157,35 @@ def test_clusters_long_chain_few_rounds(spark, scratch_dir):
     want["q"] = ("q", 1)
     assert got == want
     assert len(rounds) <= 12
+
+
+def _brute_returns(rows, hours=72):
+    out = {}
+    for e, p, s, t in rows:
+        if p is None or s is None or t is None:
+            continue
+        later = [s2 for _, p2, s2, t2 in rows if p2 == p and s2 is not None and t2 is not None
+                 and t < s2 <= t + dt.timedelta(hours=hours)]
+        out[(e, p, s, t)] = min(later) if later else None
+    return out
+
+
+def test_return_visits_boundaries_against_brute_force(spark):
+    # Made-up visits: a return exactly 72 hours after discharge (counts), one at the
+    # discharge instant (does not), a return crossing three midnights, an earlier
+    # arrival the same day, a busy patient with many visits a day, and a NULL patient.
+    h = dt.timedelta(hours=1)
+    rows = [("a1", "a", T0, T0 + 2 * h), ("a2", "a", T0 + 74 * h, T0 + 75 * h),
+            ("b1", "b", T0, T0 + h), ("b2", "b", T0 + h, T0 + 3 * h),
+            ("c1", "c", T0 + 23 * h, T0 + 23.5 * h), ("c2", "c", T0 + 95 * h, T0 + 96 * h),
+            ("d1", "d", T0 + 10 * h, T0 + 12 * h), ("d2", "d", T0 + 2 * h, T0 + 3 * h),
+            ("n1", None, T0, T0 + h), ("n2", None, T0 + 2 * h, T0 + 3 * h)]
+    rows += [(f"z{i}", "z", T0 + i * 0.25 * h, T0 + i * 0.25 * h + 0.1 * h) for i in range(200)]
+    fact = spark.createDataFrame(rows, "encntr_id string, patient_id string, enc_start_dt timestamp_ntz, "
+                                       "enc_end_dt timestamp_ntz")
+    got = {(r.encntr_id, r.patient_id, r.enc_start_dt, r.enc_end_dt): r.next_return
+           for r in marts.return_visits(fact).collect()}
+    assert got == _brute_returns(rows)
+    assert got[("a1", "a", T0, T0 + 2 * h)] == T0 + 74 * h
+    assert got[("c1", "c", T0 + 23 * h, T0 + 23.5 * h)] == T0 + 95 * h
+    assert got[("b1", "b", T0, T0 + h)] is None
