@@ -153,10 +153,18 @@ def find_mentions(tokens: DataFrame, keys: list[str], terms: DataFrame, max_len:
     per_doc = hits.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(
         F.col("position").alias("p"), (-F.col("n")).alias("neg_n"), F.col("term"),
         F.col("start_char").alias("sc"), F.col("end_char").alias("ec")))).alias("c"))
+    # Left to right, longest first at each position: a hit is taken when its first
+    # token is still free. Taken tokens are marked in an occupancy string ('S' the
+    # first, '1' the rest), so the scan never rebuilds the list of taken hits; a
+    # hit was taken when its slice reads 'S1..1' and the token after it is not '1'.
+    # The selection is the scan's finishing step: as a separate column the optimizer
+    # could inline the scan into the per-hit test and repeat it for every hit.
     chosen = per_doc.select(*keys, F.expr(
-        "aggregate(c, named_struct('next', 0, 'out', filter(c, x -> false)), "
-        "(acc, x) -> if(x.p >= acc.next, named_struct('next', x.p - x.neg_n, 'out', concat(acc.out, array(x))), acc), "
-        "acc -> acc.out)").alias("m"))
+        "aggregate(c, repeat('0', array_max(transform(c, x -> x.p - x.neg_n))),"
+        "  (occ, x) -> if(substring(occ, x.p + 1, 1) = '0',"
+        "                 overlay(occ placing concat('S', repeat('1', -x.neg_n - 1)) from x.p + 1), occ),"
+        "  occ -> filter(c, x -> substring(occ, x.p + 1, -x.neg_n) = concat('S', repeat('1', -x.neg_n - 1))"
+        "                        and substring(occ, x.p - x.neg_n + 1, 1) != '1'))").alias("m"))
     return chosen.select(*keys, F.explode("m").alias("x")).select(
         *keys, F.col("x.p").alias("start_token"), (F.col("x.p") - F.col("x.neg_n")).cast("int").alias("end_token"),
         F.col("x.term").alias("term"), F.col("x.sc").alias("start_char"), F.col("x.ec").alias("end_char"))
@@ -310,18 +318,20 @@ class Extraction:
         tokens. A span is tested by reading its own slice and only accepted
         spans rewrite the string, so no span is compared with every chosen one.
         """
-        occupancy = F.expr(
+        # A span was chosen when its slice starts a chosen span and that span ends with
+        # it. The selection is the scan's finishing step, so the optimizer cannot inline
+        # the scan into the per-span test and repeat it for every span.
+        chosen = F.expr(
             "aggregate("
             "  array_sort(all_spans, (a, b) -> case when a.len > b.len then -1 when a.len < b.len then 1 "
             "    when a.s < b.s then -1 when a.s > b.s then 1 else 0 end),"
             "  repeat('0', size(tok)),"
             "  (occ, x) -> if(substring(occ, x.s + 1, x.len) = repeat('0', x.len),"
-            "                 overlay(occ placing concat('S', repeat('1', x.len - 1)) from x.s + 1), occ))")
-        # A span was chosen when its slice starts a chosen span and that span ends with it.
-        chosen = F.expr(
-            "array_sort(filter(all_spans, x -> substring(occ, x.s + 1, x.len) = concat('S', repeat('1', x.len - 1))"
-            "  and substring(occ, x.e + 1, 1) != '1'))")
-        return matched.withColumn("occ", occupancy).withColumn("chosen", chosen).drop("occ")
+            "                 overlay(occ placing concat('S', repeat('1', x.len - 1)) from x.s + 1), occ),"
+            "  occ -> array_sort(filter(all_spans, x -> substring(occ, x.s + 1, x.len)"
+            "                                          = concat('S', repeat('1', x.len - 1))"
+            "                                          and substring(occ, x.e + 1, 1) != '1')))")
+        return matched.withColumn("chosen", chosen)
 
     def _span_rows(self, column: str) -> DataFrame:
         k = self.KEYS

@@ -92,3 +92,24 @@ def test_overlap_resolution_nested_and_tied_spans(spark):
     ex = N.Extraction.__new__(N.Extraction)
     got = ex.resolve(df).select("chosen").first().chosen
     assert [(x.s, x.e) for x in got] == _greedy(spans)
+
+
+def test_mentions_long_note_dense_overlaps(spark):
+    # Made-up lexicon whose terms overlap and nest, and one long note that repeats
+    # them hundreds of times, so the left-to-right scan makes many choices.
+    lexicon_terms = ["a b", "b c", "a", "c d e", "e", "b c d", "d"]
+    text = " ".join(["a b c d e", "b c d e a", "x a b c", "e e d"] * 150)
+    notes = spark.createDataFrame([("long", text)], "note_id string, note_text string")
+    lexicon = spark.createDataFrame([(t,) for t in lexicon_terms], "term string")
+    terms = {tuple(t.split()): t for t in lexicon_terms}
+    toks = [t for _, _, t in _tokens(text)]
+    want, i = [], 0
+    while i < len(toks):
+        hit = next((n for n in range(min(3, len(toks) - i), 0, -1) if tuple(toks[i:i + n]) in terms), None)
+        if hit:
+            want.append((i, i + hit, terms[tuple(toks[i:i + hit])]))
+            i += hit
+        else:
+            i += 1
+    got = sorted((r.start_token, r.end_token, r.term) for r in N.disease_mentions(notes, lexicon).collect())
+    assert got == want and len(want) > 1000
