@@ -165,7 +165,9 @@ def find_mentions(tokens: DataFrame, keys: list[str], terms: DataFrame, max_len:
         "                 overlay(occ placing concat('S', repeat('1', -x.neg_n - 1)) from x.p + 1), occ),"
         "  occ -> filter(c, x -> substring(occ, x.p + 1, -x.neg_n) = concat('S', repeat('1', -x.neg_n - 1))"
         "                        and substring(occ, x.p - x.neg_n + 1, 1) != '1'))").alias("m"))
-    return chosen.select(*keys, F.explode("m").alias("x")).select(
+    # explode_outer, then dropping the NULL row, keeps Spark from inferring a
+    # non-empty filter on the array, which would evaluate the scan a second time.
+    return chosen.select(*keys, F.explode_outer("m").alias("x")).where(F.col("x").isNotNull()).select(
         *keys, F.col("x.p").alias("start_token"), (F.col("x.p") - F.col("x.neg_n")).cast("int").alias("end_token"),
         F.col("x.term").alias("term"), F.col("x.sc").alias("start_char"), F.col("x.ec").alias("end_char"))
 
