@@ -267,3 +267,26 @@ def return_rate_by_condition(labelled: DataFrame, returns: DataFrame) -> DataFra
     return grouped.select("presenting_condition", "encounter_count", "returns",
                           F.try_divide(F.col("returns").cast("double"), F.col("encounter_count").cast("double"))
                           .alias("return_rate"))
+
+
+def hourly_census(fact: DataFrame) -> DataFrame:
+    """ED occupancy per clock hour: visits present at some time in the hour, arrivals and departures.
+
+    A visit counts in every hour from its arrival hour to its departure hour,
+    both included. Each visit expands to the hours it touches, which staging
+    bounds (stays over the maximum are quarantined, so at most 121 hours at the
+    default five days), and the grouping pre-aggregates in every task, so the
+    shuffle holds one row per hour and task whatever the number of visits.
+    Hours with no visit present are not listed; visits missing a time are left out.
+    """
+    arrive = F.date_trunc("hour", "enc_start_dt").cast("timestamp_ntz")
+    depart = F.date_trunc("hour", "enc_end_dt").cast("timestamp_ntz")
+    hours = (fact.where(F.col("enc_start_dt").isNotNull() & F.col("enc_end_dt").isNotNull()
+                        & (F.col("enc_start_dt") <= F.col("enc_end_dt")))
+             .select(arrive.alias("arrive"), depart.alias("depart"))
+             .select("arrive", "depart",
+                     F.explode(F.sequence("arrive", "depart", F.expr("INTERVAL 1 HOUR"))).alias("hour")))
+    return (hours.groupBy("hour")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("visits_present"),
+                 F.count_if(F.col("hour") == F.col("arrive")).cast("bigint").alias("arrivals"),
+                 F.count_if(F.col("hour") == F.col("depart")).cast("bigint").alias("departures")))

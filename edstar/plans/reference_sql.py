@@ -383,6 +383,18 @@ LEFT JOIN ({RETURN_VISITS}) r
 GROUP BY 1
 """
 
+# ED visits present in each clock hour they touch, with arrivals and departures in that hour.
+HOURLY_CENSUS = f"""
+SELECT hour, CAST(count(*) AS BIGINT) AS visits_present,
+       CAST(count(*) FILTER (WHERE hour = arrive) AS BIGINT) AS arrivals,
+       CAST(count(*) FILTER (WHERE hour = depart) AS BIGINT) AS departures
+FROM (SELECT arrive, depart, unnest(generate_series(arrive, depart, INTERVAL 1 HOUR)) AS hour
+      FROM (SELECT date_trunc('hour', enc_start_dt) AS arrive, date_trunc('hour', enc_end_dt) AS depart
+            FROM ({ENCOUNTER_FACT})
+            WHERE enc_start_dt IS NOT NULL AND enc_end_dt IS NOT NULL AND enc_start_dt <= enc_end_dt))
+GROUP BY 1
+"""
+
 STANDARDIZE_DESCRIPTIONS = f"""
 SELECT l.code, coalesce(k.preferred_term, d.description, 'Not Specified') AS label,
        CASE WHEN k.preferred_term IS NOT NULL THEN 'dictionary' WHEN d.description IS NOT NULL THEN 'observed'
@@ -662,6 +674,7 @@ ORACLES: dict[str, str] = {
     "los_by_condition_and_year": LOS_BY_CONDITION_AND_YEAR,
     "return_visits": RETURN_VISITS,
     "return_rate_by_condition": RETURN_RATE_BY_CONDITION,
+    "hourly_census": HOURLY_CENSUS,
     "standardize_descriptions": STANDARDIZE_DESCRIPTIONS,
     "attender_conditions": ATTENDER_CONDITIONS,
     "audit_snapshot": AUDIT_SNAPSHOT,

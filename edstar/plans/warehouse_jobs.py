@@ -176,6 +176,11 @@ def return_rate_by_condition(spark: SparkSession, data_dir: str, as_of: dt.datet
     m = _models(spark, data_dir, as_of)
     return marts.return_rate_by_condition(m.labelled_encounters, marts.return_visits(m.fct_encounters_ed_all, hours))
 
+
+def hourly_census(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """ED visits present, arriving and departing in each clock hour."""
+    return marts.hourly_census(_models(spark, data_dir, as_of).fct_encounters_ed_all)
+
 def approx_distinct_patients_by_condition(spark: SparkSession, data_dir: str,
                                           as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return marts.approx_distinct_patients_by_condition(_models(spark, data_dir, as_of).labelled_encounters)

@@ -189,3 +189,27 @@ def test_return_visits_boundaries_against_brute_force(spark):
     assert got[("a1", "a", T0, T0 + 2 * h)] == T0 + 74 * h
     assert got[("c1", "c", T0 + 23 * h, T0 + 23.5 * h)] == T0 + 95 * h
     assert got[("b1", "b", T0, T0 + h)] is None
+
+
+def test_hourly_census_against_brute_force(spark):
+    # Made-up stays: zero length, inside one hour, across midnight, ending exactly
+    # on the hour, a missing departure and an inverted pair (both left out).
+    m = dt.timedelta(minutes=1)
+    rows = [("a", T0 + 5 * m, T0 + 5 * m), ("b", T0 + 10 * m, T0 + 50 * m),
+            ("c", T0 - 30 * m, T0 + 130 * m), ("d", T0 + 60 * m, T0 + 120 * m),
+            ("e", T0, None), ("f", T0 + 90 * m, T0)]
+    fact = spark.createDataFrame(rows, "encntr_id string, enc_start_dt timestamp_ntz, enc_end_dt timestamp_ntz")
+    want = defaultdict(lambda: [0, 0, 0])
+    for _, s, e in rows:
+        if s is None or e is None or s > e:
+            continue
+        a, d = s.replace(minute=0), e.replace(minute=0)
+        h = a
+        while h <= d:
+            want[h][0] += 1
+            want[h][1] += h == a
+            want[h][2] += h == d
+            h += dt.timedelta(hours=1)
+    got = {r.hour: [r.visits_present, r.arrivals, r.departures] for r in marts.hourly_census(fact).collect()}
+    assert got == dict(want)
+    assert got[T0] == [3, 2, 2] and got[T0 + 120 * m] == [2, 0, 2]
