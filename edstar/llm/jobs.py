@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edstar.llm import (decontamination, nearest, near_duplicates, personal_data, quality, token_files, tokens,
-                        warc)
+from edstar.llm import (decontamination, nearest, near_duplicates, personal_data, quality, repeated_strings, token_files,
+                        tokens, warc)
 from edstar.sources.tables import read_source
 
 
@@ -77,3 +77,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of every document: counts and places per kind."""
     docs = read_source(spark, data_dir, "documents").select("doc_id", "text")
     return personal_data.summarize(personal_data.find_personal_data(docs))
+
+
+def repeated_strings_removed(spark: SparkSession, data_dir: str, length: int = 50) -> DataFrame:
+    """What is left of every document once strings of ``length`` bytes from earlier documents are gone."""
+    docs = read_source(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_strings.digest(repeated_strings.remove_repeats(docs, length=length))
