@@ -20,7 +20,7 @@ UTC_TEXT_PATTERN = r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}Z?\z"
 # A date, optionally followed by a time of day.
 DATE_TEXT_PATTERN = r"\A\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?Z?)?\z"
 # An integer code, optionally written with a zero fraction ('123.0').
-CODE_TEXT_PATTERN = r"\A([0-9]{1,18})(\.0*)?\z"
+CODE_TEXT_PATTERN = r"\A([0-9]{1,18})(\.0)?\z"
 # Whole-value social security number format ddd-dd-dddd.
 SSN_PATTERN = r"\A[0-9]{3}-[0-9]{2}-[0-9]{4}\z"
 EPOCH_MS_PATTERN = r"\A-?[0-9]{1,18}\z"

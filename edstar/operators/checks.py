@@ -64,8 +64,10 @@ def check_not_future(df: DataFrame, columns: list[str], as_of: dt.datetime, keep
 
 def check_not_negative(df: DataFrame, columns: list[str], key: str) -> DataFrame:
     """One row per row and column whose numeric value is below zero; NULL and non-numbers pass."""
-    typed = df.select(key, *[S.to_decimal(c).alias(c) for c in columns])
-    failing = _failing_columns([(c, F.col(c) < 0) for c in columns])
+    # Compared before rounding to the reported scale, so a tiny negative value still counts.
+    below = {c: F.coalesce(F.col(c).cast("string").try_cast("double") < 0, F.lit(False)) for c in columns}
+    typed = df.select(key, *[S.to_decimal(c).alias(c) for c in columns], *[b.alias(f"{c}__below") for c, b in below.items()])
+    failing = _failing_columns([(c, F.col(f"{c}__below") & F.col(c).isNotNull()) for c in columns])
     exploded = typed.select(F.explode(failing).alias("column_name"), key, *columns)
     value = F.coalesce(*[F.when(F.col("column_name") == c, F.col(c)) for c in columns])
     return exploded.select("column_name", F.col(key), value.cast("decimal(38,6)").alias("value"))

@@ -7,7 +7,6 @@ per task rather than once per row.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -16,37 +15,6 @@ from pyspark.sql import DataFrame
 Extractor = Callable[[str], "str | None"]
 ExtractorFactory = Callable[[], Extractor]
 
-_WORDS = re.compile(r"[^\W\d_]+|\d+|[^\w\s]|_", re.UNICODE)
-
-
-def lexicon_extractor_factory(terms: list[str]) -> ExtractorFactory:
-    """A stand-in extractor: the earliest, longest lexicon term in the note, lower-cased.
-
-    It is what ``apply_extractor`` uses when no pretrained model is supplied.
-    """
-    def factory() -> Extractor:
-        table: dict[tuple[str, ...], str] = {}
-        for t in terms:
-            key = tuple(_WORDS.findall(t.lower()))
-            if key:
-                table[key] = t
-        longest = max((len(k) for k in table), default=0)
-
-        def extract(text: str | None) -> str | None:
-            if not text:
-                return None
-            toks = [w.lower() for w in _WORDS.findall(text)]
-            for i in range(len(toks)):
-                for n in range(min(longest, len(toks) - i), 0, -1):
-                    hit = table.get(tuple(toks[i:i + n]))
-                    if hit is not None:
-                        return hit
-            return None
-
-        return extract
-
-    return factory
-
 
 def apply_extractor(notes: DataFrame, factory: ExtractorFactory, text_col: str = "note_text",
                     out_col: str = "primary_disorder") -> DataFrame:

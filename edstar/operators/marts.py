@@ -71,7 +71,7 @@ def approx_los_quantiles_by_condition(labelled: DataFrame, accuracy: int = 10000
 
 
 def stay_outliers_by_condition(labelled: DataFrame, factor: float = 2.0, min_encounters: int = 10,
-                               accuracy: int = 10000, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                               accuracy: int = 10000) -> DataFrame:
     """Encounters whose stay is more than ``factor`` times their condition's 90th percentile.
 
     An encounter is judged once per presenting condition it carries, and only
@@ -95,8 +95,7 @@ def stay_outliers_by_condition(labelled: DataFrame, factor: float = 2.0, min_enc
         .agg(F.count(F.lit(1)).cast("bigint").alias("encounter_count"),
              F.percentile_approx("los_minute", 0.9, accuracy).cast("double").alias("p90_los"))
         .where(F.col("encounter_count") >= min_encounters))
-    side = F.broadcast(thresholds) if thresholds.count() <= max_broadcast_rows else thresholds
-    return (stays.join(side, "presenting_condition", "inner")
+    return (stays.join(thresholds, "presenting_condition", "inner")
             .where(F.col("los_minute") > F.lit(float(factor)) * F.col("p90_los"))
             .select("presenting_condition", "encntr_id", "patient_id", "enc_start_dt", "los_minute",
                     "p90_los", "encounter_count",
@@ -196,8 +195,7 @@ def monthly_frequent_attenders(fact: DataFrame, as_of: dt.datetime = DEFAULT_AS_
     spread = (monthly.select("patient_id", "n", "visit_month",
                              F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("k"))
               .select("patient_id", "n", F.add_months("visit_month", F.col("k")).alias("month")))
-    last_month = F.trunc(S.ts_lit(as_of).cast("date"), "month")
-    return (spread.where(F.col("month") <= last_month)
+    return (spread.where(F.last_day("month") <= S.ts_lit(as_of).cast("date"))
             .groupBy("month", "patient_id").agg(F.sum("n").cast("bigint").alias("visits_12m"))
             .where(F.col("visits_12m") >= min_visits)
             .select(F.last_day("month").alias("month_end"), "patient_id", "visits_12m"))
@@ -212,6 +210,17 @@ def rolling_attenders(fact: DataFrame, months: int = 12, min_visits: int = 3) ->
                           (F.col("visits_12m") >= min_visits).alias("frequent"))
 
 
+def unidentified_patients(staged_patients: DataFrame, first: str = "Unknown", last: str = "Patient") -> DataFrame:
+    """Ids under which arrivals nobody could identify are recorded; each stands for many people."""
+    names = (F.col("first_name") == first) & (F.col("last_name") == last) & F.col("patient_id").isNotNull()
+    return staged_patients.where(names).select("patient_id").distinct()
+
+
+def identified(rows: DataFrame, unidentified: DataFrame) -> DataFrame:
+    """Rows of a known patient: the id is neither NULL nor a placeholder."""
+    return rows.where(F.col("patient_id").isNotNull()).join(unidentified, "patient_id", "left_anti").select(*rows.columns)
+
+
 def return_visits(fact: DataFrame, hours: int = 72) -> DataFrame:
     """Each ED visit with the patient's first arrival within ``hours`` after its end, if any.
 
@@ -221,7 +230,8 @@ def return_visits(fact: DataFrame, hours: int = 72) -> DataFrame:
     keyed by their own day, and within each (patient, day) the next arrival
     after a discharge is a running minimum in reverse time order. The work is
     linear in visits, and a patient id with many visits spreads over its days.
-    Visits without a patient id or either time are left out.
+    Visits without a patient id or either time are left out. Give only
+    ``identified`` visits: two strangers under one id are no return.
     Output: encntr_id, patient_id, enc_start_dt, enc_end_dt, next_return, returned.
     """
     visits = (fact.where(F.col("patient_id").isNotNull() & F.col("enc_start_dt").isNotNull()

@@ -172,10 +172,9 @@ def find_mentions(tokens: DataFrame, keys: list[str], terms: DataFrame, max_len:
         F.col("x.term").alias("term"), F.col("x.sc").alias("start_char"), F.col("x.ec").alias("end_char"))
 
 
-def _lookup(terms: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """The lexicon, broadcast only after its row count is checked; otherwise shuffled."""
-    small = terms.select("key", "n", "term").dropDuplicates(["key", "n"])
-    return F.broadcast(small) if small.count() <= max_rows else small
+def _lookup(terms: DataFrame) -> DataFrame:
+    """The lexicon's keys, each once; Spark broadcasts them if their size allows."""
+    return terms.select("key", "n", "term").dropDuplicates(["key", "n"])
 
 
 def disease_mentions(notes: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -144,17 +144,15 @@ def patient_dimension(staged: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
 def labelled_encounters(fact: DataFrame, bridge: DataFrame, dimension: DataFrame) -> DataFrame:
     """Fact rows with each of their codes and the codes' descriptions; uncoded rows kept.
 
-    The dimension lookup joins only coded rows: uncoded encounters (most of
-    them) never enter that join, so a NULL key cannot pile into one task.
+    The bridge meets the dimension first: its codes are never NULL, so uncoded
+    encounters (most of them) cannot pile into one task, and the fact is built
+    and joined once.
     """
     f = fact.select("encntr_id", "patient_id", "enc_start_dt", "enc_end_dt", "los_minute")
-    b = bridge.select("encntr_id", F.col("con_snomed_cd").alias("code"))
-    coded = f.join(b, "encntr_id", "left")
     dim = dimension.select(F.col("sctid").alias("code"), "description")
-    with_code = coded.where(F.col("code").isNotNull()).join(dim, "code", "left")
-    without_code = coded.where(F.col("code").isNull()).withColumn("description", F.lit(None).cast("string"))
-    cols = ["encntr_id", "patient_id", "enc_start_dt", "enc_end_dt", "los_minute", "code", "description"]
-    return with_code.select(*cols).unionByName(without_code.select(*cols))
+    named = bridge.select("encntr_id", F.col("con_snomed_cd").alias("code")).join(dim, "code", "left")
+    return f.join(named, "encntr_id", "left").select(
+        "encntr_id", "patient_id", "enc_start_dt", "enc_end_dt", "los_minute", "code", "description")
 
 
 def audit_snapshot(conditions_staged: DataFrame, main_staged: DataFrame, legacy_staged: DataFrame) -> DataFrame:

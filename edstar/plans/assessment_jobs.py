@@ -114,26 +114,22 @@ def split_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_feeds(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Merge the feeds and upsert the result into the reconciled encounter table by id."""
+    """Merge the feeds, upsert the result into the reconciled encounter table by id, and return this run's rows."""
     m = EdModels(spark, data_dir, Settings(as_of=as_of))
-    merged = feeds.reconcile_feeds(m.stg_encounters_ed, m.stg_encounters_ed_schema_change)
-    wh = Warehouse.for_dataset(spark, data_dir)
-    return upsert(wh, merged, "reconciled_encounters", "encntr_id")
+    merged = reliable_checkpoint(feeds.reconcile_feeds(m.stg_encounters_ed, m.stg_encounters_ed_schema_change))
+    upsert(Warehouse.for_dataset(spark, data_dir), merged, "reconciled_encounters", "encntr_id")
+    return merged
 
 
 def upsert(wh: Warehouse, rows: DataFrame, name: str, key: str) -> DataFrame:
-    """Replace the rows of table ``name`` whose key is in ``rows``, and add the others.
-
-    The merged result is checkpointed to reliable storage before the table is
-    overwritten, so the write never reads the files it replaces.
-    """
+    """Replace the rows of table ``name`` whose key is in ``rows``, and add the others."""
     existing = wh.try_read(name)
     if existing is None:
         merged = rows
     else:
         kept = existing.join(rows.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
         merged = kept.unionByName(rows.select(*existing.columns))
-    return wh.publish(reliable_checkpoint(merged), name)
+    return wh.publish(merged, name)
 
 
 def namespace_ids(spark: SparkSession, data_dir: str) -> DataFrame:

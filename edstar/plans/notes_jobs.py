@@ -60,17 +60,7 @@ def primary_disorder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy(F.desc("notes"), F.asc_nulls_last("primary_disorder")))
 
 
-def apply_extractor(spark: SparkSession, data_dir: str, factory: extractor.ExtractorFactory | None = None) -> DataFrame:
-    """Every note with the extractor's primary disorder.
-
-    Without a pretrained model ``factory``, the lexicon stand-in is used. The
-    lexicon is a fixed, small table; its size is checked before it is shipped
-    with the task.
-    """
-    src = Sources(spark, data_dir)
-    if factory is None:
-        lex = src.disease_terms.select("term")
-        if lex.count() > 100_000:
-            raise ValueError("lexicon too large to ship with each task; pass a model factory instead")
-        factory = extractor.lexicon_extractor_factory([r.term for r in lex.collect()])
-    return extractor.apply_extractor(src.clinical_notes.select("note_id", "note_text"), factory)
+def apply_extractor(spark: SparkSession, data_dir: str, factory: extractor.ExtractorFactory) -> DataFrame:
+    """Every note with the primary disorder that a pretrained model, built by ``factory``, finds in it."""
+    notes = Sources(spark, data_dir).clinical_notes
+    return extractor.apply_extractor(notes.select("note_id", "note_text"), factory)

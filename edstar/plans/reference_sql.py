@@ -356,10 +356,12 @@ FROM (SELECT *, CAST(epoch_us(enc_end_dt) - epoch_us(enc_start_dt) AS HUGEINT) A
 GROUP BY 1, 2
 """
 
-# Each ED visit with the patient's first arrival in the 72 hours after its end.
+# Each ED visit of an identified patient with the first arrival in the 72 hours after its end.
 RETURN_VISITS = f"""
 WITH v AS (SELECT DISTINCT encntr_id, patient_id, enc_start_dt, enc_end_dt FROM ({ENCOUNTER_FACT})
-           WHERE patient_id IS NOT NULL AND enc_start_dt IS NOT NULL AND enc_end_dt IS NOT NULL)
+           WHERE patient_id IS NOT NULL AND enc_start_dt IS NOT NULL AND enc_end_dt IS NOT NULL
+             AND patient_id NOT IN (SELECT patient_id FROM ({STAGE_PATIENTS}) WHERE first_name = 'Unknown' AND last_name = 'Patient'
+                                  AND patient_id IS NOT NULL))
 SELECT v.encntr_id, v.patient_id, v.enc_start_dt, v.enc_end_dt, r.next_return, r.next_return IS NOT NULL AS returned
 FROM v LEFT JOIN (
   SELECT a.encntr_id, a.patient_id, a.enc_start_dt, a.enc_end_dt, min(b.enc_start_dt) AS next_return
@@ -380,6 +382,8 @@ FROM ({LABELLED_ENCOUNTERS}) l
 LEFT JOIN ({RETURN_VISITS}) r
   ON l.encntr_id = r.encntr_id AND l.patient_id = r.patient_id AND l.enc_start_dt = r.enc_start_dt
  AND l.enc_end_dt = r.enc_end_dt
+WHERE l.patient_id IS NOT NULL AND l.patient_id NOT IN (SELECT patient_id FROM ({STAGE_PATIENTS}) WHERE first_name = 'Unknown' AND last_name = 'Patient'
+                                  AND patient_id IS NOT NULL)
 GROUP BY 1
 """
 
@@ -632,7 +636,7 @@ c AS (SELECT months.m, f.patient_id, count(*) AS n FROM months JOIN f
         ON f.vm <= months.m AND f.vm > CAST(months.m - INTERVAL 12 MONTH AS DATE)
       GROUP BY months.m, f.patient_id)
 SELECT last_day(m) AS month_end, patient_id, CAST(n AS BIGINT) AS visits_12m FROM c
-WHERE n >= 3 AND m <= DATE '2024-07-01'
+WHERE n >= 3 AND last_day(m) <= DATE '2024-07-01'
 """
 
 ORACLES: dict[str, str] = {

@@ -119,6 +119,18 @@ def record_audit(wh: Warehouse, snapshot: DataFrame, as_of: dt.datetime) -> Data
             .select("model", "max_dt_tm", "row_count"))
 
 
+def previous_audit(wh: Warehouse, landed: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The snapshot of the last recorded run before ``as_of``, or the landed one when no run is recorded."""
+    history = wh.try_read("_meta_audit")
+    if history is None:
+        return landed
+    earlier = history.where(F.col("run_id").cast("string") < as_of.strftime("%Y%m%dT%H%M%S"))
+    last = earlier.agg(F.max("run_id")).first()[0]
+    if last is None:
+        return landed
+    return earlier.where(F.col("run_id") == last).select("model", "max_dt_tm", "row_count")
+
+
 # marts
 
 def avg_los_by_condition(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -167,14 +179,18 @@ def stay_outliers_by_condition(spark: SparkSession, data_dir: str, as_of: dt.dat
 def return_visits(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                   hours: int = 72) -> DataFrame:
     """ED visits with the patient's first return arrival within ``hours`` of discharge."""
-    return marts.return_visits(_models(spark, data_dir, as_of).fct_encounters_ed_all, hours)
+    m = _models(spark, data_dir, as_of)
+    strangers = marts.unidentified_patients(m.stg_patients)
+    return marts.return_visits(marts.identified(m.fct_encounters_ed_all, strangers), hours)
 
 
 def return_rate_by_condition(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                              hours: int = 72) -> DataFrame:
     """Share of ED encounters per presenting condition followed by a return within ``hours``."""
     m = _models(spark, data_dir, as_of)
-    return marts.return_rate_by_condition(m.labelled_encounters, marts.return_visits(m.fct_encounters_ed_all, hours))
+    strangers = marts.unidentified_patients(m.stg_patients)
+    returns = marts.return_visits(marts.identified(m.fct_encounters_ed_all, strangers), hours)
+    return marts.return_rate_by_condition(marts.identified(m.labelled_encounters, strangers), returns)
 
 
 def hourly_census(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -284,10 +300,14 @@ def declared_checks(m: EdModels) -> DataFrame:
     fused: list[DataFrame] = []
     for name, df in [("int_encounters_ed", m.int_encounters_ed),
                      ("int_encounters_ed_distinct_schema_change", m.int_encounters_ed_distinct_schema_change)]:
-        tests = [(f"not_null:{c}", F.col(c).isNull()) for c in ["encntr_id", "patient_id", "enc_start_dt"]]
+        tests = [(f"not_null:{c}", F.col(c).isNull()) for c in ["encntr_id", "enc_start_dt"]]
         tests += [(f"date_not_in_future:{c}", F.col(c) > asof) for c in ["enc_start_dt", "enc_end_dt"]]
         tests.append(("start_before_end", F.col("enc_end_dt").isNotNull() & (F.col("enc_start_dt") > F.col("enc_end_dt"))))
         fused.append(checks.row_test_counts(df, "intermediate", name, tests))
+    for layer, name, df in [("intermediate", "int_conditions_from_encounters_ed", m.int_conditions_from_encounters_ed),
+                            ("fact", "fct_encounter_condition_relation", m.fct_encounter_condition_relation)]:
+        fused.append(checks.row_test_counts(df, layer, name, [(f"not_null:{c}", F.col(c).isNull())
+                                                              for c in ["encntr_id", "con_snomed_cd"]]))
     fused.append(checks.row_test_counts(m.dim_patients, "dimension", "dim_patients",
                                         [("not_null:patient_id", F.col("patient_id").isNull())]))
     fused.append(checks.row_test_counts(m.dim_conditions_all, "dimension", "dim_conditions_all",
@@ -297,7 +317,7 @@ def declared_checks(m: EdModels) -> DataFrame:
     for c in ["sctid", "description"]:
         table_level.append(("dimension", "dim_conditions_all", f"unique:{c}", checks.check_unique(m.dim_conditions_all, c)))
     fact = m.fct_encounters_ed_all
-    fact_tests = [(f"not_null:{c}", F.col(c).isNull()) for c in ["encntr_id", "patient_id", "enc_start_dt"]]
+    fact_tests = [("not_null:encntr_id", F.col("encntr_id").isNull())]
     fact_tests.append(("start_before_end", F.col("enc_end_dt").isNotNull() & (F.col("enc_start_dt") > F.col("enc_end_dt"))))
     fused.append(checks.row_test_counts(fact, "fact", "fct_encounters_ed_all", fact_tests))
     table_level.append(("fact", "fct_encounters_ed_all", "unique:encntr_id", checks.check_unique(fact, "encntr_id")))
@@ -370,7 +390,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, settings: Settings, wh:
         m.use(name, df)
     stored.update(wh.publish_all({name: getattr(m, name) for name in
                                   ["mart_avg_los_ed_per_pc", "mart_12m_frequent_ed_attenders"]}))
-    activity = checks.check_activity_advanced(m.meta_audit_snapshot, m.src.meta_audit)
+    activity = checks.check_activity_advanced(m.meta_audit_snapshot, previous_audit(wh, m.src.meta_audit, settings.as_of))
     wh.publish(activity, "_meta_audit_activity_check")
     stored["_meta_audit"] = record_audit(wh, m.meta_audit_snapshot, settings.as_of)
     return stored

@@ -50,15 +50,26 @@ def schema_guard(incoming_columns: list[str], target_columns: list[str] | None,
     return spark.createDataFrame(rows, "table_name string, column_name string")
 
 
-def landed_files(spark: SparkSession, folder: str, glob: str = "*.parquet") -> DataFrame:
-    """Path, size and modification time of landed files; file contents are not read."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
-             .select("path", "length", "modificationTime"))
-    name = F.regexp_extract("path", r"([^/]+?)(\.[A-Za-z0-9]+)?$", 1)
-    return files.select(name.alias("table_name"), "path", F.col("length").cast("bigint").alias("length"),
-                        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
-                        F.concat_ws("-", F.col("length").cast("string"),
-                                    F.unix_micros(F.col("modificationTime")).cast("string")).alias("version"))
+def landed_files(spark: SparkSession, folder: str, suffix: str = "parquet") -> DataFrame:
+    """One row per landed table: path, total size, latest modification and version; contents are not read.
+
+    A table lands as one file or as a folder of part files, both named
+    ``<table>.<suffix>``. Its version covers every file, so replacing, adding or
+    removing a part changes it.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", f"*.{suffix}")
+             .option("recursiveFileLookup", True).load(folder).select("path", "length", "modificationTime"))
+    table = F.regexp_extract("path", rf"^(.*?/[^/]+?\.{suffix})(?:/|$)", 1)
+    micros = F.unix_micros("modificationTime")
+    per_table = files.groupBy(table.alias("path")).agg(
+        F.sum("length").cast("bigint").alias("length"),
+        F.max("modificationTime").cast("timestamp_ntz").alias("modification_time"), F.max(micros).alias("micros"),
+        F.count(F.lit(1)).alias("files"), F.bit_xor(F.xxhash64("path", "length", micros)).alias("parts"))
+    parts = F.when(F.col("files") > 1, F.concat_ws("-", F.col("files").cast("string"), F.hex("parts")))
+    return per_table.select(F.regexp_extract("path", rf"([^/]+?)\.{suffix}$", 1).alias("table_name"), "path", "length",
+                            "modification_time",
+                            F.concat_ws("-", F.col("length").cast("string"), F.col("micros").cast("string"), parts)
+                            .alias("version"))
 
 
 def file_arrivals(files: DataFrame, ledger: DataFrame) -> DataFrame:

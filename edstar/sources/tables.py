@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from edstar.session import dataset_namespace, shared_root, warehouse_root
 
 
+KEPT_VERSIONS = 5
+# Versions that this process wrote, by table path; only these are ever removed.
+WRITTEN: dict[str, list[str]] = {}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -60,13 +67,41 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def versions(self, name: str) -> list[str]:
+        """The finished versions of table ``name``, oldest first."""
+        jvm = self.spark._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return []
+        found = [s.getPath() for s in files.listStatus(folder) if s.getPath().getName().startswith("version=")]
+        done = [p for p in found if files.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+        return sorted(p.toString() for p in done)
+
+    def current(self, name: str) -> str:
+        """Where the rows of table ``name`` are: its newest finished version, or the table's own folder."""
+        versions = self.versions(name)
+        return versions[-1] if versions else self.path(name)
+
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace table ``name`` with the rows of ``df`` and return the stored table."""
-        writer = df.write.mode("overwrite")
+        """Replace table ``name`` with the rows of ``df`` and return the stored table.
+
+        Every call writes a version of its own, which becomes current once it is
+        complete. Results read earlier stay readable, and a write that stops
+        midway leaves the old table. Of the versions a process wrote itself, it
+        keeps the newest ``KEPT_VERSIONS`` and removes older ones.
+        """
+        version = f"{self.path(name)}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name)
+        writer.parquet(version)
+        own = WRITTEN.setdefault(self.path(name), [])
+        own.append(version)
+        while len(own) > KEPT_VERSIONS:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(own.pop(0))
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+        return self.spark.read.parquet(version)
 
     def materialize(self, df: DataFrame, name: str, kind: str = "table") -> DataFrame:
         """Publish ``df`` under ``name`` for later steps to read by name.
@@ -97,15 +132,15 @@ class Warehouse:
             return {name: f.result() for name, f in futures.items()}
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("append").parquet(self.path(name))
+        df.write.mode("append").parquet(self.current(name))
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.current(name))
 
     def try_read(self, name: str) -> DataFrame | None:
         """The stored table, or None when it was never written."""
-        return try_read_parquet(self.spark, self.path(name))
+        return try_read_parquet(self.spark, self.current(name))
 
 
 def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:

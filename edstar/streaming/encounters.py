@@ -32,7 +32,7 @@ VISIT_COLUMNS = ["encntr_id", "patient_id", "enc_start_dt", "enc_end_dt", "reaso
 
 def read_extract_stream(spark: SparkSession, folder: str, file_glob: str = "encounters*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed extract files of ``folder`` as a stream, with the declared raw schema."""
+    """The landed extract files of ``folder``, or that one file, as a stream with the declared raw schema."""
     reader = spark.readStream.schema(ENCOUNTER_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -61,6 +61,9 @@ def append_new(wh: Warehouse, rows: DataFrame, name: str, columns: list[str],
             part = rows[c].eqNullSafe(existing[c])
             cond = part if cond is None else cond & part
         rows = rows.join(existing.select(*keep), cond, "left_anti")
+    if partition_col:
+        # Rows of one partition come together, so a batch adds few files to each; a large one is split by size.
+        rows = rows.hint("rebalance", partition_col)
     writer = rows.write.mode("append")
     if partition_col:
         writer = writer.partitionBy(partition_col)
