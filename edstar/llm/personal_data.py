@@ -77,7 +77,7 @@ def passes_mod97(value: Column) -> Column:
         code = F.ascii(char)
         return F.when(code < 58, (rest * 10 + code - 48) % 97).otherwise((rest * 100 + code - 55) % 97)
 
-    return F.aggregate(F.split(turned, "(?!^)"), F.lit(0), add) == 1
+    return F.aggregate(F.regexp_extract_all(turned, F.lit("."), F.lit(0)), F.lit(0), add) == 1
 
 
 def confirmed(kind: str, value: Column) -> Column:
