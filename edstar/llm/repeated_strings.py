@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from edstar.llm.shingles import STEP, mix, runs_of, text_buffers
 from edstar.llm.storage import attempt_name, file_system, new_folder, stored
 
-KEY_BYTES = 16
+KEY_BYTES = 24
 BLOCK_BYTES = 4 << 20
 RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
 INVERSE = np.uint64(pow(int(STEP), -1, 2 ** 64))
@@ -95,38 +95,46 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     ends = np.append(starts[1:], len(low))
     stops = np.searchsorted(offsets, starts, side="right")
     counts = np.minimum(ends, offsets[stops] - length + 1) - starts
-    return keys[(low[starts] & PLACE).astype(np.int64)], starts, counts
+    # Six bytes of a key do: a chance match only adds segments to compare.
+    return keys[(low[starts] & PLACE).astype(np.int64)] >> np.uint64(16), starts, counts
 
 
 def first_owner(ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
     """For every string of ``length`` bytes in the segments, the smallest id of a segment that has it.
 
-    Returns one entry per segment and place, segment by segment. ``order`` holds
-    all suffixes of up to as many bytes as rounds have passed, sorted.
+    Returns one entry per segment and place, segment by segment. ``at`` holds
+    the places of all suffixes of up to as many bytes as rounds have passed,
+    sorted; ``before`` is their transform.
     """
     sizes = np.diff(offsets)
-    segments = np.arange(len(ids), dtype=np.int32)
-    ends = offsets[1:]
-    owner, at = segments, ends.copy()
+    n = len(sizes)
+    # One spare byte after each segment gives its empty suffix a place of its own.
+    edges = (offsets + np.arange(n + 1)).astype(np.int32)
+    text = np.zeros(int(edges[-1]), dtype=np.uint8)
+    inner = np.ones(len(text), dtype=bool)
+    inner[edges[1:] - 1] = False
+    text[inner] = data
+    inner[:] = True
+    inner[edges[:-1]] = False
+    empty = edges[1:] - 1
+    at = empty
     for _ in range(int(sizes.max())):
-        more = at > offsets[owner]
-        owner, at = owner[more], at[more]
-        order = np.argsort(data[at - 1], kind="stable")
-        owner = np.concatenate([segments, owner[order]])
-        at = np.concatenate([ends, at[order] - 1])
-    long = ends[owner] - at >= length
-    owner, at = owner[long], at[long]
+        at = at[inner[at]] - 1
+        before = text[at]
+        at = np.concatenate([empty, at[np.argsort(before, kind="stable")]])
+    left = np.repeat(empty, sizes + 1) - np.arange(len(text), dtype=np.int32)
+    at = at[left[at] >= length]
     same = np.zeros(len(at), dtype=bool)
     columns = np.arange(length)
     for i in range(1, len(at), 1 << 16):
-        part = at[i - 1:i + (1 << 16)]
-        text = data[part[:, None] + columns]
-        same[i:i + len(part) - 1] = (text[1:] == text[:-1]).all(axis=1)
+        part = text[at[i - 1:i + (1 << 16)][:, None] + columns]
+        same[i:i + len(part) - 1] = (part[1:] == part[:-1]).all(axis=1)
     heads = np.flatnonzero(~same)
+    owner = np.repeat(np.arange(n), sizes + 1)[at]
     least = np.minimum.reduceat(ids[owner], heads)
+    out = np.empty(len(at), dtype=np.int64)
     first = np.concatenate([[0], np.cumsum(sizes - length + 1)])
-    out = np.empty(int(first[-1]), dtype=np.int64)
-    out[first[owner] + at - offsets[owner]] = np.repeat(least, np.diff(np.append(heads, len(at))))
+    out[first[owner] + at - edges[owner]] = np.repeat(least, np.diff(np.append(heads, len(at))))
     return out
 
 
@@ -202,18 +210,21 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             keys, owner = keys[order], owner[order]
             heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else order
             last = np.append(heads[1:], len(keys)) - 1
-            found = [(b, path, pack(keys[heads[at]], owner[heads[at]], owner[last[at]]))
+            found = [(b, path, pack(np.diff(keys[heads[at]], prepend=np.uint64(0)), owner[heads[at]],
+                                     owner[last[at]] - owner[heads[at]]))
                      for b, at in by_bucket(keys[heads], buckets)]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=["bucket", "path", "value"])
 
     def shared_keys(table: pa.Table) -> pa.Table:
         parts = [unpack(v) for v in table["value"].to_pylist()]
+        for p in parts:
+            p[0] = np.cumsum(p[0])
         keys = np.concatenate([p[0] for p in parts])
         unique, place = np.unique(keys, return_inverse=True)
         least, most = np.full(len(unique), np.iinfo(np.int64).max), np.full(len(unique), np.iinfo(np.int64).min)
         np.minimum.at(least, place, np.concatenate([p[1] for p in parts]))
-        np.maximum.at(most, place, np.concatenate([p[2] for p in parts]))
+        np.maximum.at(most, place, np.concatenate([p[1] + p[2] for p in parts]))
         wanted = unique[least < most]
         return pa.table({"path": table["path"], "value": pa.array([pack(p[0][np.isin(p[0], wanted)]) for p in parts],
                                                                   pa.binary())})
@@ -232,29 +243,37 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             data, offsets = binary_buffers(s["texts"])
             sizes = np.diff(offsets)
             for b, at in by_bucket(s["keys"], buckets):
-                text, edges = cut(data, offsets[:-1][at], sizes[at])
-                yield pa.RecordBatch.from_pydict({"bucket": [b], "path": [row["path"]],
-                                                  "value": [pack(at, s["least"][at], edges, text)]})
+                text, _ = cut(data, offsets[:-1][at], sizes[at])
+                value = pack(np.diff(at, prepend=0), s["least"][at], sizes[at].astype(np.uint16), text,
+                             (s["keys"][at] >> np.uint64(8)).astype(np.uint32))
+                yield pa.RecordBatch.from_pydict({"bucket": [b], "path": [row["path"]], "value": [value]})
 
     def owners(table: pa.Table) -> pa.Table:
         parts = [unpack(v) for v in table["value"].to_pylist()]
-        ids, text = (np.concatenate([p[i] for p in parts]) for i in (1, 3))
-        sizes = np.concatenate([np.diff(p[2]) for p in parts])
-        edges = np.concatenate([[0], np.cumsum(sizes)])
-        # Blocks often hold the same segments; each is sorted once.
+        ids, sizes, text, keys = (np.concatenate([p[i] for p in parts]) for i in (1, 2, 3, 4))
+        edges = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        # Blocks often hold the same segments; each is sorted once, and not at all if no other shares its anchor.
         coded = pa.Array.from_buffers(pa.large_binary(), len(ids), [
             None, pa.py_buffer(edges), pa.py_buffer(text)]).dictionary_encode()
         same = coded.indices.to_numpy(zero_copy_only=False)
         least = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
         np.minimum.at(least, same, ids)
+        key = np.zeros(len(least), np.uint32)
+        key[same] = keys
         data, offsets = binary_buffers(coded.dictionary)
-        found = first_owner(least, data, offsets, length)
+        sizes = np.diff(offsets)
+        _, group, members = np.unique(key, return_inverse=True, return_counts=True)
+        several = members[group] > 1
+        found = np.repeat(least, sizes - length + 1)
+        if several.any():
+            part = cut(data, offsets[:-1][several], sizes[several])
+            found[np.repeat(several, sizes - length + 1)] = first_owner(least[several], *part, length)
         places = np.concatenate([[0], np.cumsum(np.diff(offsets) - length + 1)])
         out, done = [], 0
         for p in parts:
             mine = same[done:done + len(p[0])]
             done += len(p[0])
-            out.append(pack(p[0], cut(found, places[mine], np.diff(places)[mine])[0]))
+            out.append(pack(np.cumsum(p[0]), cut(found, places[mine], np.diff(places)[mine])[0]))
         return pa.table({"path": table["path"], "value": pa.array(out, pa.binary())})
 
     results = (wanted.repartition("path").mapInArrow(list_segments, entry).groupBy("bucket")
