@@ -7,10 +7,11 @@ tables cost ``2 * bands`` bands of minhashes.
 
 Large groups of copies never become all pairs. Documents with equal sets share
 one representative. In each table bucket, every member is compared with one
-hub; connected members are then done. Only pairs that share a bucket, still
-lie in different components and could reach the similarity at all are compared
-one by one. That last bound is exact: shingles that a document shares with no
-other candidate can never be part of an intersection.
+hub, first the bucket's own, then that of the hub's whole component; connected
+members are then done. Only pairs that share a bucket, still lie in different
+components and could reach the similarity at all are compared one by one. That
+last bound is exact: it follows from how much both share with the hub, and from
+the shingles that a document shares with no other candidate.
 """
 
 from __future__ import annotations
@@ -53,7 +54,8 @@ def sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
                 digests[0, full] = np.add.reduceat(hashes, starts)
                 digests[1, full] = np.add.reduceat(mix(hashes ^ flips[0]), starts)
                 for i in range(n_hashes):
-                    low = np.minimum.reduceat((hashes ^ flips[i]) * factors[i], starts)
+                    value = (hashes ^ flips[i]) * factors[i]
+                    low = np.minimum.reduceat((value ^ (value >> np.uint64(32))) * factors[i - 7], starts)
                     values[:, i // rows] = mix(values[:, i // rows] + low + np.uint64(i))
             lists = np.concatenate([[0], np.cumsum(np.where(sizes > 0, 2 * bands, 0))]).astype(np.int32)
             yield first, last, [pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digests),
@@ -94,13 +96,13 @@ def buckets(bands: DataFrame, n_bands: int) -> DataFrame:
     return keys.join(full, "key").select("key", "id")
 
 
-def could_link(a: str, b: str, percent: int) -> Column:
+def could_link(a: str, b: str, percent: int, same_hub: Column | bool = False) -> Column:
     """Whether two documents can reach the similarity, from counts alone.
 
     ``a`` and ``b`` name structs with a set's size ``n``, its shingles ``alone``
-    (in no other candidate) and those in ``common`` with the bucket's hub, if
-    counted. Two sets share at most the smaller common part, plus the smaller
-    rest that is neither in the hub nor alone.
+    (in no other candidate) and those in ``common`` with a hub. With the
+    ``same_hub``, two sets share at most the smaller common part, plus the
+    smaller rest that is neither in the hub nor alone.
     """
     def least(of) -> Column:
         return F.least(of(a), of(b))
@@ -108,8 +110,8 @@ def could_link(a: str, b: str, percent: int) -> Column:
     loose = least(lambda x: F.col(f"{x}.n") - F.col(f"{x}.alone"))
     tight = (least(lambda x: F.col(f"{x}.common"))
              + least(lambda x: F.col(f"{x}.n") - F.col(f"{x}.alone") - F.col(f"{x}.common")))
-    known = F.col(f"{a}.common").isNotNull() & F.col(f"{b}.common").isNotNull()
-    most = F.when(known, tight).otherwise(loose)
+    counted = F.col(f"{a}.common").isNotNull() & F.col(f"{b}.common").isNotNull()
+    most = F.when(counted & same_hub, tight).otherwise(loose)
     return 100 * most >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n") - most)
 
 
@@ -124,13 +126,13 @@ def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75,
-                    bands: int = 10, rows: int = 2) -> DataFrame:
+                    bands: int = 12, rows: int = 2) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
     Returns ``key``, ``n_shingles``, ``component_id`` (the smallest key reachable
     over links, itself included) and ``kept`` (whether that is its own key).
     Two documents at exactly the default similarity share a table with
-    probability 0.9995; more similar ones all but surely.
+    probability 0.9999; more similar ones all but surely.
 
     Null, empty and blank texts have no shingles and link with nothing. Rows of
     equal texts always share a component. A row without a key joins the
@@ -145,14 +147,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
                .select("id", "n_shingles", F.coalesce("rep", "id").alias("rep")))
     reps = sketch.join(groups.select(F.col("rep").alias("id"), "n_shingles", "set_1", "set_2"),
                        ["id", "n_shingles", "set_1", "set_2"]).select("id", "bands").distinct()
-    links = links_of(source, buckets(reps, bands), width, percent)
+    links = links_of(source, reps, buckets(reps, bands), width, percent)
     found = members.join(links.withColumnRenamed("id", "rep"), "rep", "left")
     component = F.coalesce("component", "rep")
     return found.select(F.col("id").alias(key), "n_shingles", component.alias("component_id"),
                         F.coalesce(F.col("id") == component, component.isNull()).alias("kept"))
 
 
-def links_of(source: DataFrame, shared: DataFrame, width: int, percent: int) -> DataFrame:
+def links_of(source: DataFrame, bands: DataFrame, shared: DataFrame, width: int, percent: int) -> DataFrame:
     """Components over confirmed links among documents that share a bucket: ``(id, component)``."""
     shared = stored(shared)
     sets = stored(shingle_sets(with_ids(source, stored(shared.select("id").distinct())), width).distinct())
@@ -163,28 +165,65 @@ def links_of(source: DataFrame, shared: DataFrame, width: int, percent: int) ->
             .groupBy("id").agg(F.max("n").alias("n"), F.min(F.coalesce("alone", F.lit(0))).alias("alone"))
             .where(100 * (F.col("n") - F.col("alone")) >= percent * F.col("n"))
             .select("id", F.struct("n", "alone", F.lit(None).cast("int").alias("common")).alias("info")))
-    members = shared.join(info, "id")
-    # The hub of a bucket has the smallest share of shingles of its own, so it is nearest to all others.
-    lead = F.struct((F.col("info.alone") / F.col("info.n")).alias("own"), "id", "info")
-    hubs = members.groupBy("key").agg(F.min(lead).alias("hub"))
-    members = stored(members.join(hubs, "key")
-                     .select("key", "id", "info", F.col("hub.id").alias("hub"), F.col("hub.info").alias("hub_info")))
-    rays = stored(measured(members.where("id <> hub").where(could_link("info", "hub_info", percent))
-                           .select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), sets))
+    members = stored(shared.join(info, "id"))
+    # A hub has the smallest share of shingles of its own, so it is nearest to all others.
+    lead = F.min(F.struct((F.col("info.alone") / F.col("info.n")).alias("own"), F.col("id"))).alias("lead")
+    hubs = members.groupBy("key").agg(lead).select("key", F.col("lead.id").alias("hub"))
+    placed = members.join(hubs, "key")
     near = 100 * F.col("common") >= percent * F.col("total")
-    links = rays.where(near).select("a", "b")
+    first = placed.join(info.select(F.col("id").alias("hub"), F.col("info").alias("hub_info")), "hub")
+    rays = measured(first.where("id <> hub").where(could_link("info", "hub_info", percent))
+                    .select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), sets)
+    links = stored(rays.where(near).select("a", "b"))
     labels = components(links)
-    # What is left: members outside their hub's component, against all others in the bucket.
+    # Buckets with members outside their hub's component go on, with the hub of that whole component.
+    placed = stored(with_labels(placed, labels))
+    open_keys = placed.where("component <> main").select("key").distinct()
+    centres = placed.groupBy(F.col("component").alias("main")).agg(lead).select("main", F.col("lead.id").alias("hub"))
+    placed = stored(placed.join(open_keys, "key", "left_semi").select("key", "id", "info", "main").join(centres, "main")
+                    .drop("main"))
+    rays = stored(measured(placed.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(),
+                           sets))
+    links = stored(links.union(rays.where(near).select("a", "b")).distinct())
+    labels = components(links)
+    # What is left: members still outside, against all others in the bucket.
     counted = rays.select(F.col("a").alias("id"), F.col("b").alias("hub"), F.col("common").alias("shared"))
-    hub_labels = labels.select(F.col("id").alias("hub"), F.col("component").alias("main"))
     common = F.when(F.col("id") == F.col("hub"), F.col("info.n")).otherwise(F.col("shared"))
-    placed = stored(members.join(counted, ["id", "hub"], "left").join(labels, "id", "left").join(hub_labels, "hub", "left")
-                    .select("key", "id", F.col("info").withField("common", common).alias("info"),
-                            F.coalesce("component", "id").alias("component"), F.coalesce("main", "hub").alias("main")))
-    outside = placed.where("component <> main").select(
-        "key", F.col("id").alias("a"), F.col("info").alias("info_a"), F.col("component").alias("component_a"))
-    rest = (outside.join(placed, "key").where("component_a <> component").where(could_link("info_a", "info", percent))
-            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
-    done = rays.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = stored(measured(rest.join(done, ["a", "b"], "left_anti"), sets).where(near).select("a", "b"))
+    placed = stored(with_labels(placed.join(counted, ["id", "hub"], "left")
+                                .withColumn("info", F.col("info").withField("common", common)), labels))
+    crowd = (placed.groupBy("id").agg(F.min(F.struct("hub", "info")).alias("by"), F.min("component").alias("component"),
+                                      F.max(F.col("component") != F.col("main")).alias("outside")))
+    rest = unsettled(stored(crowd.join(bands, "id")), percent)
+    more = stored(measured(rest, sets).where(near).select("a", "b"))
     return labels if more.isEmpty() else components(links.union(more))
+
+
+def unsettled(crowd: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that share a table bucket, lie in different components and could still link; each pair once.
+
+    Documents meet on equal left bands; the pair is taken at the first of them,
+    and only if some right band is equal too.
+    """
+    half = F.size("bands") / 2
+    sides = crowd.select("id", "by", "component", "outside", F.slice("bands", F.lit(1), half.cast("int")).alias("left"),
+                         F.slice("bands", half.cast("int") + 1, half.cast("int")).alias("right"))
+    rows = sides.select("*", F.posexplode("left").alias("band", "value"))
+    a, b = rows.where("outside").alias("a"), rows.alias("b")
+
+    def first_equal(side: str) -> Column:
+        return F.array_position(F.zip_with(f"a.{side}", f"b.{side}", lambda x, y: x == y), True)
+
+    return (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.value") == F.col("b.value"))
+                   & (F.col("a.component") != F.col("b.component"))
+                   & (~F.col("b.outside") | (F.col("a.id") < F.col("b.id")))
+                   & could_link("a.by.info", "b.by.info", percent, F.col("a.by.hub") == F.col("b.by.hub"))
+                   & (first_equal("left") == F.col("a.band") + 1) & (first_equal("right") > 0))
+            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
+
+
+def with_labels(placed: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the ``component`` of each bucket member and that of its hub (``main``)."""
+    of_hub = labels.select(F.col("id").alias("hub"), F.col("component").alias("main"))
+    return (placed.join(labels, "id", "left").join(of_hub, "hub", "left")
+            .select("key", "id", "hub", "info", F.coalesce("component", "id").alias("component"),
+                    F.coalesce("main", "hub").alias("main")))
