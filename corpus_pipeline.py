@@ -12,10 +12,22 @@ from pyspark.sql import functions as F
 
 from edstar.llm import decontamination, near_duplicates, personal_data, quality, tokens
 from edstar.llm.jobs import tokenizer_file
-from edstar.llm.storage import new_folder
+from edstar.llm.storage import new_folder, stored
 from edstar.sources.tables import read_source
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose id is not in ``dropped``.
+
+    Up to a million ids (8 bytes each) go to every executor, so that texts stay
+    where they are; more are joined by a shuffle.
+    """
+    ids = stored(dropped.select("doc_id").distinct())
+    if ids.count() <= near_duplicates.BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+
+
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
     model = quality.learn(docs, read_source(spark, data_dir, "labels"))
@@ -24,14 +36,12 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, near_duplicates.near_duplicates(docs).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the benchmark."""
-    leaks = decontamination.find_benchmark_items(docs, read_source(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, decontamination.find_benchmark_items(docs, read_source(spark, data_dir, "benchmark")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
