@@ -172,11 +172,20 @@ def rolling_visit_counts(visits: DataFrame, months: int = 12) -> DataFrame:
     a hot patient id carries; the counts are joined back on (patient, day).
     Input columns: patient_id, visit_date. Output adds visits_12m.
     """
-    daily = visits.groupBy("patient_id", "visit_date").agg(F.count(F.lit(1)).alias("day_visits"))
+    windowed = rolling_day_counts(visits_per_day(visits), months).drop("day_visits")
+    return visits.join(windowed, ["patient_id", "visit_date"], "inner")
+
+
+def visits_per_day(visits: DataFrame) -> DataFrame:
+    """One row per patient and day, with its number of visits (``day_visits``)."""
+    return visits.groupBy("patient_id", "visit_date").agg(F.count(F.lit(1)).alias("day_visits"))
+
+
+def rolling_day_counts(daily: DataFrame, months: int = 12) -> DataFrame:
+    """Add ``visits_12m`` to one row per patient and day: visits in the ``months`` ending on that day."""
     frame = (f"sum(day_visits) OVER (PARTITION BY patient_id ORDER BY visit_date "
              f"RANGE BETWEEN INTERVAL {int(months)} MONTHS PRECEDING AND CURRENT ROW)")
-    windowed = daily.select("patient_id", "visit_date", F.expr(frame).cast("bigint").alias("visits_12m"))
-    return visits.join(windowed, ["patient_id", "visit_date"], "inner")
+    return daily.withColumn("visits_12m", F.expr(frame).cast("bigint"))
 
 
 def monthly_frequent_attenders(fact: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, months: int = 12,

@@ -95,11 +95,14 @@ def rule_pattern() -> str:
 
 
 def dedupe_notes(notes: DataFrame, id_col: str = "note_id", text_col: str = "note_text") -> DataFrame:
-    """Exact-duplicate notes removed; ``doc`` (a SHA-256 of the text) keys each distinct text."""
-    # A grouping on the columns alone is a hash aggregation with a map-side
-    # partial step; an aggregate over the text would force a sort-based one.
-    return (notes.select(F.col(id_col).alias("note_id"), F.col(text_col).alias("note_text")).distinct()
-            .select("note_id", F.sha2("note_text", 256).alias("doc"), "note_text"))
+    """Exact-duplicate notes removed; ``doc`` (a SHA-256 of the text) keys each distinct text.
+
+    The result is partitioned by ``note_id`` and ``doc``, so windows over a
+    note's tokens run where the note is and no token is shuffled.
+    """
+    return (notes.select(F.col(id_col).alias("note_id"), F.sha2(text_col, 256).alias("doc"),
+                         F.col(text_col).alias("note_text"))
+            .groupBy("note_id", "doc").agg(F.any_value("note_text").alias("note_text")))
 
 
 def tokenize(docs: DataFrame, keys: list[str], text_col: str) -> DataFrame:
@@ -270,11 +273,11 @@ class Extraction:
                         bits.alias("bits"), F.least(env, F.col("n_tokens")).cast("int").alias("env_end"))
 
     def spans(self) -> DataFrame:
-        """Per note: tokens, all rule matches, and the chosen non-overlapping spans.
+        """Per note: all rule matches, and the chosen non-overlapping spans.
 
-        One row per note with array columns ``tok`` (position, class bits and
-        character offsets per token), ``all_spans`` and ``chosen`` (structs of
-        s, e, len).
+        One row per note with array columns ``all_spans`` and ``chosen``:
+        structs of first token, end token, length in tokens, and the span's
+        character offsets (s, e, len, sc, ec).
         """
         if self._spans is not None:
             return self._spans
@@ -307,7 +310,14 @@ class Extraction:
                       "s", "e", (F.col("e") - F.col("s")).alias("len"))).alias("all_spans")))
         # Notes without any match drop out here; the final result joins back to every note.
         matched = notes_cls.select(*k, "tok").join(tested, k, "inner")
-        self._spans = self._keep(self.resolve(matched.select(*k, "tok", "all_spans")))
+
+        def with_offsets(column: str) -> Column:
+            return F.expr(f"transform({column}, x -> struct(x.s, x.e, x.len, element_at(tok, x.s + 1).sc as sc,"
+                          "                                 element_at(tok, x.e).ec as ec))").alias(column)
+
+        # Offsets are looked up here, once per note, so that later steps need no tokens.
+        self._spans = self._keep(self.resolve(matched.select(*k, "tok", "all_spans"))
+                                 .select(*k, with_offsets("all_spans"), with_offsets("chosen")))
         return self._spans
 
     @staticmethod
@@ -336,12 +346,10 @@ class Extraction:
 
     def _span_rows(self, column: str) -> DataFrame:
         k = self.KEYS
-        s = self.spans().select(*k, "tok", F.posexplode(column).alias("span_idx", "x"))
-        start = F.expr("element_at(tok, x.s + 1).sc")
-        end = F.expr("element_at(tok, x.e).ec")
+        s = self.spans().select(*k, F.posexplode(column).alias("span_idx", "x"))
         return (s.join(self.docs, k, "inner")
                 .select(*k, "span_idx", F.col("x.s").alias("start_token"), F.col("x.e").alias("end_token"),
-                        F.substring("note_text", start + 1, end - start).alias("span_text")))
+                        F.substring("note_text", F.col("x.sc") + 1, F.col("x.ec") - F.col("x.sc")).alias("span_text")))
 
     def matched_spans(self) -> DataFrame:
         return self._span_rows("all_spans")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from edstar.operators import checks
 from edstar.plans.warehouse_jobs import build_warehouse
 from edstar.settings import DEFAULT_AS_OF, SOURCE_TABLES, Settings
 from edstar.sources import ingest
-from edstar.sources.tables import Sources, Warehouse
+from edstar.sources.csv import csv_scan
+from edstar.sources.tables import Sources, Warehouse, table_path
 
 
 def latest_load_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +69,23 @@ def load_raw_sources(spark: SparkSession, data_dir: str, versions: dict[str, str
     return ingest.load_sources(spark, extracts, versions, target, load_time, seed_ledger=src.raw_load_meta)
 
 
+def import_csv_extracts(spark: SparkSession, csv_dir: str, data_dir: str, tables: tuple[str, ...] = SOURCE_TABLES,
+                        multiline: tuple[str, ...] = ("patients", "clinical_notes")) -> DataFrame:
+    """Turn landed CSV extracts (``<table>.csv``, a file or a folder) into the tables that every job reads.
+
+    Values stay text and headers become lower case. ``data_dir`` must not hold
+    the tables yet. Only tables in ``multiline`` may have line breaks inside
+    values; files of the others are split across tasks. Returns the number of
+    rows per table.
+    """
+    for table in tables:
+        extract = csv_scan(spark, f"{csv_dir.rstrip('/')}/{table}.csv", multiline=table in multiline)
+        extract.write.parquet(table_path(data_dir, table))
+    src = Sources(spark, data_dir)
+    counts = [src.table(t).agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for t in tables]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def publish_if_valid(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                      hours: int = 24) -> DataFrame:
     """Run the blocking source checks, and build the warehouse only if none fails."""

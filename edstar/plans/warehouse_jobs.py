@@ -287,9 +287,9 @@ def declared_checks(m: EdModels) -> DataFrame:
     as_of = m.settings.as_of
     asof = S.ts_lit(as_of)
     table_level: list[tuple[str, str, str, DataFrame]] = []
-    # One pass over the ledger judges every source's freshness.
-    stale = checks.check_source_age(m.src.raw_load_meta, m.settings.source_tables, as_of,
-                                    m.settings.freshness_hours).select("table_name")
+    # One pass over the ledger judges every source's freshness; the result has a row per stale source.
+    stale = reliable_checkpoint(checks.check_source_age(m.src.raw_load_meta, m.settings.source_tables, as_of,
+                                                        m.settings.freshness_hours).select("table_name"))
     for t in m.settings.source_tables:
         table_level.append(("source", t, "row_count_not_zero", checks.check_not_empty({t: m.src.table(t)})))
         table_level.append(("source", t, f"freshness_{m.settings.freshness_hours}h",
@@ -330,7 +330,11 @@ def declared_checks(m: EdModels) -> DataFrame:
 def data_test_suite(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Violation counts of every declared test, one row per test: 32 row-level and table tests over
     sources, staging, intermediate, dimension and fact tables, plus a freshness rule per source."""
-    return declared_checks(_models(spark, data_dir, as_of))
+    m = _models(spark, data_dir, as_of)
+    # Several tests read each of these, so they are computed once.
+    for name in ("fct_encounters_ed_all", "dim_patients", "dim_conditions_all", "int_conditions_from_encounters_ed"):
+        m.use(name, reliable_checkpoint(getattr(m, name)))
+    return declared_checks(m)
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -134,12 +134,14 @@ def streaming_attendance_alerts(stream: DataFrame, wh: Warehouse, checkpoint: st
         first_day, last_day = bounds.agg(F.min("from_day"), F.max("emit_to")).first()
         history = (wh.read("stream_visits")
                    .where(F.col("visit_month").between(F.trunc(F.lit(first_day), "month"), F.lit(last_day)))
-                   .withColumn("visit_date", F.to_date("enc_start_dt"))
-                   .join(bounds, "patient_id", "inner")
-                   .where(F.col("visit_date").between(F.col("from_day"), F.col("emit_to"))))
-        counted = marts.rolling_visit_counts(history, months)
-        alerts = (counted.where(F.col("visit_date").between(F.col("emit_from"), F.col("emit_to"))
-                                & (F.col("visits_12m") >= min_visits))
+                   .withColumn("visit_date", F.to_date("enc_start_dt")))
+        # Only days are joined and windowed by patient, however many visits an id carries.
+        days = (marts.visits_per_day(history).join(bounds, "patient_id")
+                .where(F.col("visit_date").between(F.col("from_day"), F.col("emit_to"))))
+        busy = (marts.rolling_day_counts(days, months)
+                .where((F.col("visit_date") >= F.col("emit_from")) & (F.col("visits_12m") >= min_visits))
+                .select("patient_id", "visit_date", "visits_12m"))
+        alerts = (history.join(busy, ["patient_id", "visit_date"])
                   .select(*VISIT_COLUMNS, "visit_date", "visits_12m",
                           F.trunc("visit_date", "month").alias("visit_month")))
         # Events are month-partitioned too, so the duplicate check reads only the recounted months.

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from edstar.operators import checks
+from edstar.plans import ingest_jobs, warehouse_jobs
 from edstar.sources import csv as csv_source
 from edstar.sources import ingest
 from edstar.sources.tables import Warehouse
@@ -84,3 +85,17 @@ def test_file_arrivals_statuses(spark, scratch_dir):
     assert got == {"patients": "unchanged", "conditions": "missing"}
     other = spark.createDataFrame([(T0, "patients", "old")], "load_time timestamp_ntz, table_name string, etag string")
     assert ingest.file_arrivals(files, other).collect()[0].status == "changed"
+
+
+def test_csv_extracts_feed_every_job(spark, small_dir, scratch_dir):
+    tables = ("encounters", "encounters_schema_change_batch", "conditions")
+    csv_dir, data_dir = os.path.join(scratch_dir, "csv"), os.path.join(scratch_dir, "tables")
+    for t in tables:
+        rows = spark.read.parquet(os.path.join(small_dir, f"{t}.parquet"))
+        (rows.toDF(*[c.upper() for c in rows.columns]).write.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(os.path.join(csv_dir, f"{t}.csv")))
+    counts = {r.table_name: r.row_count for r in ingest_jobs.import_csv_extracts(spark, csv_dir, data_dir, tables).collect()}
+    assert counts == {t: spark.read.parquet(os.path.join(small_dir, f"{t}.parquet")).count() for t in tables}
+    got, want = (warehouse_jobs.avg_los_by_condition(spark, d).collect() for d in (data_dir, small_dir))
+    assert got == want and want
