@@ -33,7 +33,8 @@ LONG = T.LongType()
 SKETCH = T.StructType([T.StructField("n_shingles", LONG), T.StructField("set_1", LONG), T.StructField("set_2", LONG),
                        T.StructField("bands", T.ArrayType(LONG))])
 SETS = T.StructType([T.StructField("shingles", T.ArrayType(LONG))])
-# Ids this many or fewer (8 bytes each) are sent to every executor; more are joined by a shuffle.
+# Lookup tables of this many rows or fewer (16 bytes each) are sent to every executor; longer ones are joined by a
+# shuffle, whose uneven partitions adaptive execution splits.
 BROADCAST_IDS = 1_000_000
 
 
@@ -73,11 +74,14 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     return with_text_columns(docs, "text", SETS, compute)
 
 
+def lookup(table: DataFrame) -> DataFrame:
+    """A stored table of one or two longs a row, sent to every executor if it is short enough."""
+    return F.broadcast(table) if table.count() <= BROADCAST_IDS else table
+
+
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``id`` is in ``ids``, a stored table of distinct longs."""
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return docs.join(ids, "id", "left_semi")
+    return docs.join(lookup(ids), "id", "left_semi")
 
 
 def buckets(bands: DataFrame, n_bands: int) -> DataFrame:
@@ -179,9 +183,10 @@ def links_of(source: DataFrame, bands: DataFrame, shared: DataFrame, width: int,
     # Buckets with members outside their hub's component go on, with the hub of that whole component.
     placed = stored(with_labels(placed, labels))
     open_keys = placed.where("component <> main").select("key").distinct()
-    centres = placed.groupBy(F.col("component").alias("main")).agg(lead).select("main", F.col("lead.id").alias("hub"))
-    placed = stored(placed.join(open_keys, "key", "left_semi").select("key", "id", "info", "main").join(centres, "main")
-                    .drop("main"))
+    centres = stored(placed.groupBy(F.col("component").alias("main")).agg(lead)
+                     .select("main", F.col("lead.id").alias("hub")))
+    placed = stored(placed.join(open_keys, "key", "left_semi").select("key", "id", "info", "main")
+                    .join(lookup(centres), "main").drop("main"))
     rays = stored(measured(placed.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(),
                            sets))
     links = stored(links.union(rays.where(near).select("a", "b")).distinct())
@@ -223,6 +228,7 @@ def unsettled(crowd: DataFrame, percent: int) -> DataFrame:
 
 def with_labels(placed: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the ``component`` of each bucket member and that of its hub (``main``)."""
+    labels = lookup(labels)
     of_hub = labels.select(F.col("id").alias("hub"), F.col("component").alias("main"))
     return (placed.join(labels, "id", "left").join(of_hub, "hub", "left")
             .select("key", "id", "hub", "info", F.coalesce("component", "id").alias("component"),
