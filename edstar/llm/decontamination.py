@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,22 @@ HITS = "doc_id bigint, item_id bigint, distance bigint, start bigint, end bigint
 NAMES = ["doc_id", "item_id", "distance", "start", "end"]
 # Items are searched in blocks of at most this many characters, each in a pass of its own over the documents.
 BLOCK_CHARS = 4 << 20
-# Capitals and kinds of white space do not count as edits.
-FOLD = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
+
+
+def small_letter(char: str) -> str:
+    """The one character that stands for ``char`` and its capital; where a capital takes several, the small letter."""
+    capital = char.upper()
+    return (capital if len(capital) == 1 else char).lower()[0]
+
+
+# Capitals and kinds of white space do not count as edits. No letter from 0x20000 on has a capital.
+FOLD = np.arange(0x110000, dtype=np.uint32)
+FOLD[:0x20000] = [32 if 9 <= c <= 13 else ord(small_letter(chr(c))) for c in range(0x20000)]
 
 
 def fold(text: str) -> str:
-    return text.encode().translate(FOLD).decode()
+    """``text`` without capitals, every character in its old place."""
+    return FOLD[np.frombuffer(text.encode("utf-32-le"), np.uint32)].tobytes().decode("utf-32-le")
 
 
 def pieces(item: str, budget: int) -> list[tuple[int, str]]:
@@ -142,7 +153,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
                 data, offsets = text_buffers(batch.column(1))
                 keys, rows = batch.column(0).to_pylist(), []
                 for i, key in enumerate(keys):
-                    whole = data[offsets[i]:offsets[i + 1]].tobytes().translate(FOLD).decode()
+                    whole = fold(data[offsets[i]:offsets[i + 1]].tobytes().decode())
                     rows += [(key, *hit) for hit in searcher.search(whole)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=NAMES)

@@ -90,6 +90,15 @@ def test_benchmark_items_are_found_despite_edits(spark):
     assert decontamination.find_benchmark_items(docs, bench.limit(0)).count() == 0
 
 
+def test_capitals_of_all_alphabets_are_no_edits(spark):
+    items = ["où est né le célèbre théâtre façonné à l'été", "ποιος είναι ο πιο ψηλός άνθρωπος στον κόσμο", "İki kapı, straße"]
+    docs = spark.createDataFrame([(i, f"İ {t.upper() if i < 2 else t} é") for i, t in enumerate(items)],
+                                 "doc_id bigint, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    got = {tuple(r) for r in decontamination.find_benchmark_items(docs, bench).collect()}
+    assert got == {(i, i, 0, 2, 2 + len(t)) for i, t in enumerate(items)}
+
+
 def test_bit_parallel_distance_equals_the_table():
     rng = random.Random(4)
     for _ in range(500):
