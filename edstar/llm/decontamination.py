@@ -93,17 +93,18 @@ class Searcher:
 
     def search(self, text: str) -> Iterator[tuple[int, int, int, int]]:
         """(item, distance, start, end) of every item in ``text``, at its best match."""
-        windows: dict[int, list[list[int]]] = {}
+        windows: dict[int, list[tuple[int, int]]] = {}
         for last, (size, owners) in self.automaton.iter(text):
             for i, at in owners:
                 _, item, budget = self.items[i]
                 start = last + 1 - size - at
                 low, high = max(start - budget, 0), start + len(item) + budget
                 seen = windows.setdefault(i, [])
-                if seen and low <= seen[-1][0] + budget:
-                    seen[-1][1] = max(seen[-1][1], high)
-                else:
-                    seen.append([low, high])
+                # A repeated piece can also stand for an earlier start; overlapping windows become one that holds both.
+                while seen and low <= seen[-1][1]:
+                    first, last_end = seen.pop()
+                    low, high = min(low, first), max(high, last_end)
+                seen.append((low, high))
         for i, spans in windows.items():
             key, item, budget = self.items[i]
             at = text.find(item)

@@ -99,6 +99,19 @@ def test_capitals_of_all_alphabets_are_no_edits(spark):
     assert got == {(i, i, 0, 2, 2 + len(t)) for i, t in enumerate(items)}
 
 
+def test_items_with_a_repeated_phrase_are_found_when_their_beginning_is_edited():
+    phrase = "largest city by area of "
+    item = phrase + "".join(random.Random(6).choices("abcdefghijklmnop ", k=96)) + phrase
+    parts = decontamination.pieces(item, 11)
+    assert parts[0][1] == parts[10][1]
+    # One edit in every piece before the phrase comes again.
+    text = list(item)
+    for at, _ in parts[:10]:
+        text[at + 5] = "#"
+    found = list(decontamination.Searcher([(1, item)], 0.08).search("~" * 300 + "".join(text) + "~" * 300))
+    assert found == [(1, 10, 300, 300 + len(item))]
+
+
 def test_bit_parallel_distance_equals_the_table():
     rng = random.Random(4)
     for _ in range(500):
