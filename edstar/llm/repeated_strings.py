@@ -14,6 +14,9 @@ but needs the corpus in one place, so the work is dealt out exactly:
    column by column from the right, every segment adds one symbol per round,
    and the order of the longer suffixes follows from the transform (the symbol
    before each suffix) by one stable sort.
+   An anchor with very many strings, as at the edges of a passage that a large
+   share of all documents has, would make one group grow with the corpus. Its
+   segments are split into their single strings, which meet by their own hash.
 4. Neighbours with ``length`` bytes in common are equal strings; the smallest
    document id among them goes back to every block that has them.
 """
@@ -32,6 +35,8 @@ from edstar.llm.storage import attempt_name, file_system, new_folder, stored
 
 KEY_BYTES = 24
 BLOCK_BYTES = 4 << 20
+# An anchor that occurs more often than this has its strings dealt out one by one.
+MOST_SEGMENTS = 1 << 16
 RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
 INVERSE = np.uint64(pow(int(STEP), -1, 2 ** 64))
 PLACE = np.uint64((1 << 28) - 1)
@@ -144,23 +149,58 @@ def cut(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.nda
     return data[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])], offsets
 
 
-def distinct_segments(path: str, wanted: np.ndarray, length: int) -> dict:
-    """The segments of a block around the ``wanted`` anchors, equal ones once with their smallest document."""
+def distinct(edges: np.ndarray, text: np.ndarray, ids: np.ndarray,
+             keys: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    """Equal stretches once: the place of each among them, their bytes, and the smallest id and the key of each."""
+    coded = pa.Array.from_buffers(pa.large_binary(), len(ids), [
+        None, pa.py_buffer(edges), pa.py_buffer(text)]).dictionary_encode()
+    same = coded.indices.to_numpy(zero_copy_only=False)
+    least = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(least, same, ids)
+    key = np.zeros(len(least), keys.dtype)
+    key[same] = keys
+    return same, coded.dictionary, least, key
+
+
+def single_strings(texts: pa.Array, least: np.ndarray, keys: np.ndarray, wide: np.ndarray,
+                   length: int) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    """Split the segments of ``wide`` anchors into strings of ``length`` bytes, each with its own hash as its key.
+
+    The parts keep the order of the segments' strings; equal parts are listed once, as by ``distinct``.
+    """
+    data, offsets = binary_buffers(texts)
+    sizes, split = np.diff(offsets), np.isin(keys, wide)
+    parts = np.where(split, sizes - length + 1, 1)
+    segment = np.repeat(np.arange(len(sizes)), parts)
+    starts = offsets[segment] + np.arange(len(segment)) - np.repeat(np.cumsum(parts) - parts, parts)
+    single = split[segment]
+    text, edges = cut(data, starts, np.where(single, length, sizes[segment]))
+    value = np.zeros(int(single.sum()), np.uint64)
+    for i in range(length):
+        value = value * STEP + BYTE_EXACT[text[edges[:-1][single] + i]]
+    keys = keys[segment]
+    keys[single] = mix(value) >> np.uint64(16)
+    return distinct(edges, text, least[segment], keys)
+
+
+def distinct_segments(path: str, wanted: np.ndarray, wide: np.ndarray, length: int) -> dict:
+    """The segments of a block around the ``wanted`` anchors, equal ones once with their smallest document.
+
+    ``texts`` are the parts to compare: the segments, or single strings for the
+    ``wide`` anchors. ``part`` then leads from the segments' strings to them.
+    """
     docs, offsets, data = read_block(path)
     keys, starts, counts = anchors(data, offsets, length)
     chosen = np.isin(keys, wanted)
     keys, starts, counts = keys[chosen], starts[chosen], counts[chosen]
     text, edges = cut(data, starts, counts + length - 1)
-    values = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(text)])
-    coded = values.dictionary_encode()
-    same = coded.indices.to_numpy(zero_copy_only=False)
     owner = docs[np.searchsorted(offsets, starts, side="right") - 1]
-    least = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
-    np.minimum.at(least, same, owner)
-    key = np.zeros(len(least), np.uint64)
-    key[same] = keys
+    same, texts, least, keys = distinct(edges, text, owner, keys)
+    sizes, part = np.diff(binary_buffers(texts)[1]), None
+    if len(wide):
+        part, texts, least, keys = single_strings(texts, least, keys, wide, length)
     return {"docs": docs, "offsets": offsets, "data": data, "starts": starts, "counts": counts, "owner": owner,
-            "same": same, "texts": coded.dictionary, "least": least, "keys": key}
+            "same": same, "sizes": sizes, "part": part, "texts": texts, "least": least, "keys": keys}
 
 
 def by_bucket(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -172,7 +212,8 @@ def by_bucket(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]
         yield int(bucket[order[a]]), order[a:b]
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50,
+                   most: int = MOST_SEGMENTS) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts in a document with a smaller id.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans``
@@ -180,7 +221,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     document stay; overlaps count; all strings are judged on the input. Null,
     empty and short texts lose nothing. Rows with a null id are left out, as
     they have no place in the order; rows that share an id are never held
-    against each other. An empty table gives an empty result.
+    against each other. An empty table gives an empty result. Anchors that
+    occur more than about ``most`` times are split; the result is the same.
     """
     folder = new_folder(docs.sparkSession, "text-blocks")
     rows = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).cast("string").alias("text"))
@@ -210,8 +252,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             keys, owner = keys[order], owner[order]
             heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else order
             last = np.append(heads[1:], len(keys)) - 1
+            # How often each occurs, as a power of two: one byte that packs to almost nothing.
+            often = np.log2(last - heads + 1).astype(np.uint8)
             found = [(b, path, pack(np.diff(keys[heads[at]], prepend=np.uint64(0)), owner[heads[at]],
-                                     owner[last[at]] - owner[heads[at]]))
+                                     owner[last[at]] - owner[heads[at]], often[at]))
                      for b, at in by_bucket(keys[heads], buckets)]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=["bucket", "path", "value"])
@@ -222,24 +266,29 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             p[0] = np.cumsum(p[0])
         keys = np.concatenate([p[0] for p in parts])
         unique, place = np.unique(keys, return_inverse=True)
-        least, most = np.full(len(unique), np.iinfo(np.int64).max), np.full(len(unique), np.iinfo(np.int64).min)
+        least, greatest = np.full(len(unique), np.iinfo(np.int64).max), np.full(len(unique), np.iinfo(np.int64).min)
         np.minimum.at(least, place, np.concatenate([p[1] for p in parts]))
-        np.maximum.at(most, place, np.concatenate([p[1] + p[2] for p in parts]))
-        wanted = unique[least < most]
-        return pa.table({"path": table["path"], "value": pa.array([pack(p[0][np.isin(p[0], wanted)]) for p in parts],
-                                                                  pa.binary())})
+        np.maximum.at(greatest, place, np.concatenate([p[1] + p[2] for p in parts]))
+        wanted = unique[least < greatest]
+        times = np.bincount(place, np.exp2(np.concatenate([p[3] for p in parts]).astype(np.float64)), len(unique))
+        wide = unique[(least < greatest) & (times > most)]
+        return pa.table({"path": table["path"], "value": pa.array(
+            [pack(*(p[0][np.isin(p[0], some)] for some in (wanted, wide))) for p in parts], pa.binary())})
 
     entry = "bucket bigint, path string, value binary"
     wanted = stored(spread.mapInArrow(list_keys, entry).groupBy("bucket")
                     .applyInArrow(shared_keys, "path string, value binary")
                     .groupBy("path").agg(F.collect_list("value").alias("wanted")))
 
-    def gather(values: list[bytes]) -> np.ndarray:
-        return np.concatenate([np.zeros(0, np.uint64), *(unpack(v)[0] for v in values)])
+    def gather(values: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The anchors of a block that other documents have too, and those of them to split."""
+        parts = [unpack(v) for v in values]
+        wanted, wide = (np.concatenate([np.zeros(0, np.uint64), *(p[i] for p in parts)]) for i in (0, 1))
+        return wanted, wide
 
     def list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
-            s = distinct_segments(row["path"], gather(row["wanted"]), length)
+            s = distinct_segments(row["path"], *gather(row["wanted"]), length)
             data, offsets = binary_buffers(s["texts"])
             sizes = np.diff(offsets)
             for b, at in by_bucket(s["keys"], buckets):
@@ -253,14 +302,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         ids, sizes, text, keys = (np.concatenate([p[i] for p in parts]) for i in (1, 2, 3, 4))
         edges = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
         # Blocks often hold the same segments; each is sorted once, and not at all if no other shares its anchor.
-        coded = pa.Array.from_buffers(pa.large_binary(), len(ids), [
-            None, pa.py_buffer(edges), pa.py_buffer(text)]).dictionary_encode()
-        same = coded.indices.to_numpy(zero_copy_only=False)
-        least = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
-        np.minimum.at(least, same, ids)
-        key = np.zeros(len(least), np.uint32)
-        key[same] = keys
-        data, offsets = binary_buffers(coded.dictionary)
+        same, texts, least, key = distinct(edges, text, ids, keys)
+        data, offsets = binary_buffers(texts)
         sizes = np.diff(offsets)
         _, group, members = np.unique(key, return_inverse=True, return_counts=True)
         several = members[group] > 1
@@ -282,7 +325,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
-            s = distinct_segments(row["path"], gather(row["wanted"] or []), length)
+            s = distinct_segments(row["path"], *gather(row["wanted"] or []), length)
             yield kept_texts(s, [unpack(v) for v in row["owners"] or []], length)
 
     return (blocks.join(wanted, "path", "left").join(results, "path", "left").select("path", "wanted", "owners")
@@ -307,6 +350,9 @@ def kept_texts(s: dict, found: list[list[np.ndarray]], length: int) -> pa.Record
         for at, values in found:
             edges = np.concatenate([[0], np.cumsum(sizes[at])])
             least[np.repeat(places[at] - edges[:-1], sizes[at]) + np.arange(edges[-1])] = values
+        if s["part"] is not None:
+            least, _ = cut(least, places[s["part"]], sizes[s["part"]])
+            places = np.concatenate([[0], np.cumsum(s["sizes"] - length + 1)])
         first, edges = cut(least, places[s["same"]], s["counts"])
         string = np.repeat(s["starts"] - edges[:-1], s["counts"]) + np.arange(edges[-1])
         old = string[first < np.repeat(s["owner"], s["counts"])]

@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from edstar.llm import decontamination, near_duplicates, personal_data, quality, repeated_strings
 
@@ -52,7 +53,9 @@ def test_groups_equal_all_pairs(spark):
     assert near_duplicates.near_duplicates(df.limit(0)).count() == 0
 
 
-def test_repeated_strings_equal_brute_force(spark):
+@pytest.mark.parametrize("most", [repeated_strings.MOST_SEGMENTS, 40, 0])
+def test_repeated_strings_equal_brute_force(spark, monkeypatch, most):
+    monkeypatch.setattr(repeated_strings, "BLOCK_BYTES", 2000)
     rng = random.Random(3)
     pool = ["".join(rng.choices(["the ", "cat ", "é ", "mat.\n"], k=rng.randint(5, 50))) for _ in range(20)]
     rows = [(3 * i, "".join(rng.choice(pool)[rng.randint(0, 20):] for _ in range(rng.randint(0, 5)))) for i in range(120)]
@@ -63,7 +66,7 @@ def test_repeated_strings_equal_brute_force(spark):
         for p in range(len(data) - 49):
             first.setdefault(data[p:p + 50], i)
     df = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
-    got = {r.doc_id: r for r in repeated_strings.remove_repeats(df).collect()}
+    got = {r.doc_id: r for r in repeated_strings.remove_repeats(df, most=most).collect()}
     for i, text in rows:
         data = (text or "").encode()
         gone = bytearray(len(data))
@@ -75,6 +78,23 @@ def test_repeated_strings_equal_brute_force(spark):
     assert repeated_strings.remove_repeats(df.limit(0)).count() == 0
 
 
+def test_a_common_passage_is_dealt_out_by_single_strings(tmp_path):
+    rng = random.Random(8)
+    passage = "".join(rng.choices("abcdefgh ", k=200))
+    texts = ["".join(rng.choices("abcdefgh ", k=60)) + passage + "".join(rng.choices("abcdefgh ", k=60)) for _ in range(300)]
+    data, offsets = np.frombuffer("".join(texts).encode(), np.uint8), np.arange(301) * 320
+    (tmp_path / "block").write_bytes(repeated_strings.pack(np.arange(300), offsets, data))
+    keys, times = np.unique(repeated_strings.anchors(data, offsets, 50)[0], return_counts=True)
+    shared = keys[times > 1]
+
+    def largest_group(wide: np.ndarray) -> int:
+        parts = repeated_strings.distinct_segments(str(tmp_path / "block"), shared, wide, 50)
+        return np.unique(parts["keys"], return_counts=True)[1].max()
+
+    assert largest_group(shared[:0]) > 100
+    assert largest_group(shared) == 1
+
+
 def test_benchmark_items_are_found_despite_edits(spark):
     rng = random.Random(2)
     item = " ".join(rng.choices(WORDS, k=40))
