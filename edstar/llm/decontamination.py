@@ -8,6 +8,7 @@ searched at once; around every hit, Myers' bit-parallel distance decides.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,12 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edstar.llm.shingles import text_buffers
+from edstar.llm.shingles import runs_of, text_buffers
+from edstar.llm.storage import attempt_name, file_system, new_folder
 
 HITS = "doc_id bigint, item_id bigint, distance bigint, start bigint, end bigint"
 NAMES = ["doc_id", "item_id", "distance", "start", "end"]
-# Items are searched in blocks of at most this many characters, each in a pass of its own over the documents.
-BLOCK_CHARS = 4 << 20
+# Items are searched in blocks of at most this many bytes, or a single longer item.
+BLOCK_BYTES = 4 << 20
+# A task holds about this many bytes of documents while it goes through the blocks.
+HELD_BYTES = 32 << 20
 
 
 def small_letter(char: str) -> str:
@@ -119,19 +123,52 @@ class Searcher:
                 yield key, found[0], end - best_match(masks(item[::-1]), len(item), back)[1], end
 
 
-def blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """The items in blocks of bounded size; the driver holds one block at a time."""
-    block: list[tuple[int, str]] = []
-    size = 0
-    for row in benchmark.toLocalIterator():
-        text = fold(row[1])
-        if block and size + len(text) > BLOCK_CHARS:
-            yield block
-            block, size = [], 0
-        block.append((row[0], text))
-        size += len(text)
-    if block:
-        yield block
+def item_blocks(items: DataFrame) -> list[list[str]]:
+    """Write the items to files in the shared folder; returns the files of each block."""
+    folder = new_folder(items.sparkSession, "benchmark-items")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, texts = (column.to_pylist() for column in batch.columns)
+            _, offsets = text_buffers(batch.column(1))
+            for a, b in runs_of(offsets, BLOCK_BYTES):
+                system, root = file_system(folder)
+                system.create_dir(root, recursive=True)
+                name = attempt_name(".json")
+                with system.open_output_stream(f"{root}/{name}", compression=None) as sink:
+                    sink.write(json.dumps([(k, fold(t)) for k, t in zip(keys[a:b], texts[a:b])]).encode())
+                yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "size": [int(offsets[b] - offsets[a])]})
+
+    blocks: list[list[str]] = []
+    room = 0
+    for path, size in items.mapInArrow(write, "path string, size bigint").collect():
+        if not blocks or size > room:
+            blocks.append([])
+            room = BLOCK_BYTES
+        blocks[-1].append(path)
+        room -= size
+    return blocks
+
+
+def read_items(paths: list[str]) -> list[tuple[int, str]]:
+    items: list[tuple[int, str]] = []
+    for path in paths:
+        system, path = file_system(path)
+        with system.open_input_file(path) as source:
+            items += json.loads(source.read())
+    return items
+
+
+def held(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Batches in groups of about ``HELD_BYTES``."""
+    group: list[pa.RecordBatch] = []
+    for batch in batches:
+        group.append(batch)
+        if sum(b.nbytes for b in group) >= HELD_BYTES:
+            yield group
+            group = []
+    if group:
+        yield group
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -146,18 +183,22 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
     source = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text"))
     items = (benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string").alias("text"))
              .where("text <> ''").distinct())
-    result = docs.sparkSession.createDataFrame([], HITS)
-    for block in blocks(items):
-        def run(batches: Iterator[pa.RecordBatch], block: list = block) -> Iterator[pa.RecordBatch]:
-            searcher = Searcher(block, share)
-            for batch in batches:
-                data, offsets = text_buffers(batch.column(1))
-                keys, rows = batch.column(0).to_pylist(), []
-                for i, key in enumerate(keys):
-                    whole = fold(data[offsets[i]:offsets[i + 1]].tobytes().decode())
-                    rows += [(key, *hit) for hit in searcher.search(whole)]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=NAMES)
-
-        result = result.union(source.mapInArrow(run, HITS))
-    return result
+    blocks = item_blocks(items)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        searcher = None
+        for group in held(batches):
+            for paths in blocks:
+                if searcher is None or len(blocks) > 1:
+                    searcher = None  # frees the last block before the next is read
+                    searcher = Searcher(read_items(paths), share)
+                for batch in group:
+                    data, offsets = text_buffers(batch.column(1))
+                    keys, rows = batch.column(0).to_pylist(), []
+                    for i, key in enumerate(keys):
+                        whole = fold(data[offsets[i]:offsets[i + 1]].tobytes().decode())
+                        rows += [(key, *hit) for hit in searcher.search(whole)]
+                    if rows:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=NAMES)
+
+    return source.mapInArrow(run, HITS)

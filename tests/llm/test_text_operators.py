@@ -110,6 +110,18 @@ def test_benchmark_items_are_found_despite_edits(spark):
     assert decontamination.find_benchmark_items(docs, bench.limit(0)).count() == 0
 
 
+def test_many_blocks_of_items_take_one_pass_over_the_documents(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 400)
+    rng = random.Random(9)
+    items = [" ".join(rng.choices(WORDS, k=30)) for _ in range(20)]
+    docs = spark.createDataFrame([(i, "~ " + items[i % 20]) for i in range(60)], "doc_id bigint, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    assert len(decontamination.item_blocks(bench)) > 5
+    found = decontamination.find_benchmark_items(docs, bench)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i % 20) for i in range(60)]
+
+
 def test_capitals_of_all_alphabets_are_no_edits(spark):
     items = ["où est né le célèbre théâtre façonné à l'été", "ποιος είναι ο πιο ψηλός άνθρωπος στον κόσμο", "İki kapı, straße"]
     docs = spark.createDataFrame([(i, f"İ {t.upper() if i < 2 else t} é") for i, t in enumerate(items)],
