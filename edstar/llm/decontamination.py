@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edstar.llm.columns import free_memory
 from edstar.llm.shingles import runs_of, text_buffers
 from edstar.llm.storage import attempt_name, file_system, new_folder
 
@@ -23,7 +24,7 @@ HITS = "doc_id bigint, item_id bigint, distance bigint, start bigint, end bigint
 NAMES = ["doc_id", "item_id", "distance", "start", "end"]
 # Items are searched in blocks of at most this many bytes, or a single longer item.
 BLOCK_BYTES = 4 << 20
-# A task holds about this many bytes of documents while it goes through the blocks.
+# With several blocks, a task holds about this many bytes of documents while it goes through them.
 HELD_BYTES = 32 << 20
 
 
@@ -159,12 +160,12 @@ def read_items(paths: list[str]) -> list[tuple[int, str]]:
     return items
 
 
-def held(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
-    """Batches in groups of about ``HELD_BYTES``."""
+def held(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[pa.RecordBatch]]:
+    """Batches in groups of about ``limit`` bytes, or single larger ones."""
     group: list[pa.RecordBatch] = []
     for batch in batches:
         group.append(batch)
-        if sum(b.nbytes for b in group) >= HELD_BYTES:
+        if sum(b.nbytes for b in group) >= limit:
             yield group
             group = []
     if group:
@@ -187,7 +188,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         searcher = None
-        for group in held(batches):
+        for group in held(batches, HELD_BYTES if len(blocks) > 1 else 0):
             for paths in blocks:
                 if searcher is None or len(blocks) > 1:
                     searcher = None  # frees the last block before the next is read
@@ -200,5 +201,6 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
                         rows += [(key, *hit) for hit in searcher.search(whole)]
                     if rows:
                         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=NAMES)
+        free_memory()
 
     return source.mapInArrow(run, HITS)

@@ -46,7 +46,7 @@ def byte_characters() -> dict[int, str]:
 class PairTable:
     """Merge rank and result of a symbol pair, for whole arrays of pairs."""
 
-    BITS = 20
+    BITS = 17
     FACTORS = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95, 0xBF58476D1CE4E5B9)
 
     def __init__(self, left: np.ndarray, right: np.ndarray, merged: np.ndarray):

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edstar.llm import (decontamination, nearest, near_duplicates, personal_data, quality, repeated_strings, token_files,
-                        tokens, warc)
+from edstar.llm import (alignment, decontamination, language, nearest, near_duplicates, personal_data, quality,
+                        repeated_strings, token_files, tokens, warc)
 from edstar.sources.tables import read_source
 
 
@@ -83,3 +83,19 @@ def repeated_strings_removed(spark: SparkSession, data_dir: str, length: int = 5
     """What is left of every document once strings of ``length`` bytes from earlier documents are gone."""
     docs = read_source(spark, data_dir, "documents").select("doc_id", "text")
     return repeated_strings.digest(repeated_strings.remove_repeats(docs, length=length))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, byte_tokenizer: str | None = None,
+                    piece_model: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document; digests of the groups, for comparing corpora."""
+    docs = read_source(spark, data_dir, "documents").select("doc_id", "text")
+    return alignment.with_group_digest(alignment.align(docs, byte_tokenizer or tokenizer_file("byte_bpe_50k.json"),
+                                                       piece_model or tokenizer_file("piece_bpe_32k.model")))
+
+
+def document_languages(spark: SparkSession, data_dir: str, max_rows: int = 4096) -> DataFrame:
+    """Language of every document, by a model that never sees the held-out third."""
+    docs = read_source(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = quality.held_out("doc_id")
+    model = language.learn(docs.where(~F.coalesce(held_out, F.lit(False))), max_rows=max_rows)
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
