@@ -91,8 +91,10 @@ def buckets(bands: DataFrame, n_bands: int) -> DataFrame:
     right = F.filter("live", lambda x: x["band"] >= n_bands)
     keys = (live.select("id", F.explode(left).alias("l"), right.alias("right"))
             .select("id", "l", F.explode("right").alias("r"))
-            .select("id", F.xxhash64("l.band", "l.value", "r.band", "r.value").alias("key")))
-    full = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+            .select("id", F.xxhash64("l.band", "l.value", "r.band", "r.value").alias("key"))
+            # Both uses below read the same columns, so this one shuffle serves both.
+            .repartition("key"))
+    full = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key")
     return keys.join(full, "key").select("key", "id")
 
 

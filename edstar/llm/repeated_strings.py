@@ -241,7 +241,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     blocks = stored(rows.where("id is not null").mapInArrow(write, "path string"))
     buckets = max(1, blocks.count())
-    spread = blocks.repartition("path")
+    # Paths are short rows, which Spark would merge into one task unless told their number.
+    spread = blocks.repartition(buckets, "path")
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
@@ -319,7 +320,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             out.append(pack(np.cumsum(p[0]), cut(found, places[mine], np.diff(places)[mine])[0]))
         return pa.table({"path": table["path"], "value": pa.array(out, pa.binary())})
 
-    results = (wanted.repartition("path").mapInArrow(list_segments, entry).groupBy("bucket")
+    results = (wanted.repartition(buckets, "path").mapInArrow(list_segments, entry).groupBy("bucket")
                .applyInArrow(owners, "path string, value binary")
                .groupBy("path").agg(F.collect_list("value").alias("owners")))
 

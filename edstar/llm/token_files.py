@@ -119,8 +119,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 1, key: str
     Returns the manifest: one row per file with its path, place in the order,
     first key, and numbers of documents and tokens. Only files of finished
     tasks are in it, so a task that ran twice leaves no document twice. A null
-    or empty text is a lone ``end_id``; repeated rows are all written; an empty
-    table gives no file.
+    or empty text is a lone ``end_id``; repeated rows are all written; rows without
+    a key have no place in the order and are left out; an empty table gives no file.
     """
     folder = folder or new_folder(docs.sparkSession, "token-files")
     rows = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).cast("string").alias("text"))
@@ -174,7 +174,8 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                                                          names=["doc_id", "start", "ids"])
                         start += int(edges[-1])
 
-    return (files.repartition(F.col("path")).mapInArrow(read, "doc_id bigint, start bigint, ids binary"))
+    # Paths are short rows, which Spark would merge into one task unless told their number.
+    return files.repartition(max(1, manifest.count()), "path").mapInArrow(read, "doc_id bigint, start bigint, ids binary")
 
 
 def with_checksums(documents: DataFrame) -> DataFrame:

@@ -165,6 +165,7 @@ def read_records(index: DataFrame) -> DataFrame:
                             schema=RECORDS_ARROW)
 
     # Stretches of one archive go to different tasks, so a few large archives still spread.
-    stretch = (F.col("offset") / (16 * READ_BYTES)).cast("bigint")
-    return (index.select("archive", "offset", "length").repartition(F.col("archive"), stretch)
+    places = index.select("archive", "offset", "length", (F.col("offset") / (16 * READ_BYTES)).cast("bigint").alias("part"))
+    tasks = max(1, places.select("archive", "part").distinct().count())
+    return (places.repartition(tasks, "archive", "part").drop("part")
             .sortWithinPartitions("archive", "offset").mapInArrow(read, RECORDS))
