@@ -13,7 +13,6 @@ texts is encoded and aligned once.
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,21 +21,21 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edstar.llm.columns import with_text_columns
-from edstar.llm.fragments import byte_characters
+from edstar.llm.columns import free_memory
+from edstar.llm.fragments import FragmentEncoder
 from edstar.llm.shingles import runs_of, text_buffers
-from edstar.llm.storage import file_system, new_folder, stored
+from edstar.llm.storage import attempt_name, file_system, new_folder, stored
 
 LONG, IDS = T.LongType(), T.ArrayType(T.IntegerType())
 GROUPS = T.ArrayType(T.StructType([T.StructField("a", IDS), T.StructField("b", IDS)]))
-ALIGNED = T.StructType([T.StructField("groups", GROUPS), T.StructField("pairs", T.ArrayType(LONG)),
-                        T.StructField("times", T.ArrayType(LONG))])
-TOTALS = [pa.field(name, pa.int64()) for name in ("n_links", "n_best", "count_sum")]
+ALIGNED = T.StructType([*(T.StructField(n, LONG) for n in ("n_a", "n_b", "n_links", "n_best", "count_sum")),
+                        T.StructField("groups", GROUPS)])
 # Texts are aligned in runs of about this many bytes.
 RUN_BYTES = 2 << 20
 # Groups with more links than this are counted by their distinct ids.
@@ -70,7 +69,7 @@ def edges(lengths: np.ndarray) -> np.ndarray:
 
 def shared_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """After how many tokens of each side both have covered the same bytes, given where their tokens end."""
-    places_a, places_b = ({end: i for i, end in enumerate(side.tolist(), 1)} for side in (a, b))
+    places_a, places_b = (dict(zip(side.tolist(), range(1, len(side) + 1))) for side in (a, b))
     common = sorted(places_a.keys() & places_b.keys())
     return tuple(np.fromiter(map(places.__getitem__, common), np.int64, len(common)) for places in (places_a, places_b))
 
@@ -97,7 +96,7 @@ def products(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarra
 
 @dataclass
 class Run:
-    """Texts ``first`` to ``last``, and the ids, groups and links of their distinct fragments."""
+    """Texts ``first`` to ``last``, and the ids and groups of their distinct fragments."""
 
     first: int
     last: int
@@ -106,17 +105,9 @@ class Run:
     ids: list[np.ndarray]         # per side: the ids of all distinct fragments
     group_ends: list[np.ndarray]  # per side: where each group's ids start (with a closing entry)
     groups: np.ndarray            # per fragment, where its groups start (with a closing entry)
-    links: tuple[np.ndarray, ...]  # the group, pair of ids and frequency of each link
 
-    def lists(self, values: list[np.ndarray], starts: np.ndarray) -> list[pa.Array]:
-        """Per text, the values of its fragments one after another."""
-        sizes = np.diff(starts)[self.pieces]
-        at = gather(starts[:-1][self.pieces], sizes)
-        offsets = pa.array(edges(sizes)[self.bounds].astype(np.int32))
-        return [pa.ListArray.from_arrays(offsets, pa.array(v[at])) for v in values]
-
-    def columns(self) -> list[pa.Array]:
-        """Each text's groups, as lists of both sides' ids, and its links' pairs and frequencies."""
+    def group_lists(self) -> pa.Array:
+        """Each text's groups, as lists of both sides' ids."""
         sizes = np.diff(self.groups)[self.pieces]
         at = gather(self.groups[:-1][self.pieces], sizes)
         sides = []
@@ -124,10 +115,8 @@ class Run:
             lengths = np.diff(ends)[at]
             sides.append(pa.ListArray.from_arrays(pa.array(edges(lengths).astype(np.int32)),
                                                   pa.array(ids[gather(ends[:-1][at], lengths)])))
-        group, pair, times = self.links
-        return [pa.ListArray.from_arrays(pa.array(edges(sizes)[self.bounds].astype(np.int32)),
-                                         pa.StructArray.from_arrays(sides, names=["a", "b"])),
-                *self.lists([pair, times], np.searchsorted(group, self.groups))]
+        return pa.ListArray.from_arrays(pa.array(edges(sizes)[self.bounds].astype(np.int32)),
+                                        pa.StructArray.from_arrays(sides, names=["a", "b"]))
 
 
 class Aligner:
@@ -137,22 +126,15 @@ class Aligner:
         # Spark's tasks already use all cores.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         import sentencepiece
-        from tokenizers import Tokenizer
-
-        self.a = Tokenizer.from_file(byte_tokenizer)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
-        codes = {c: b for b, c in byte_characters().items()}
-        with open(byte_tokenizer, encoding="utf-8") as f:
-            vocab = json.load(f)["model"]["vocab"]
-        self.a_bytes = {i: bytes(codes[c] for c in token) for token, i in vocab.items() if all(c in codes for c in token)}
+
+        self.a = FragmentEncoder(byte_tokenizer)
+        self.a.library.encode_special_tokens = True
+        # A byte-level token has one character for each byte, and so spells its text exactly.
+        self.a_sizes = np.array([*map(len, self.a.tokens)])
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
-        self.a_sizes = np.zeros(max(self.a_bytes) + 1, np.int64)
-        self.a_sizes[list(self.a_bytes)] = [*map(len, self.a_bytes.values())]
         self.b_sizes = np.array([*map(len, self.b_bytes)])
         # A piece that holds a space after another character could cross a cut.
         self.cuts = not any(" " in p.decode(errors="replace").lstrip(" ") for p in self.b_bytes)
@@ -183,59 +165,60 @@ class Aligner:
 
     def run(self, first: int, texts: pa.Array) -> Run:
         bounds, pieces, distinct = self.fragments(texts)
-        words = distinct.to_pylist()
+        a_ids, a_starts = self.a.distinct_ids(distinct)
         # The model puts a space of its own before each text.
-        coded = [[e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)],
-                 self.b.encode([w[1:] for w in words], num_threads=1)]
-        fits = self.unchanged(distinct, coded)
+        b_ids = self.b.encode([w[1:] for w in distinct.to_pylist()], num_threads=1)
+        fits = self.unchanged(distinct, b_ids)
         for i in np.flatnonzero(~fits).tolist():
-            coded[0][i], coded[1][i] = [], []
-        ids = [np.fromiter(chain.from_iterable(side), np.int32) for side in coded]
-        starts = [edges(np.fromiter(map(len, side), np.int64, len(side))) for side in coded]
+            b_ids[i] = []
+        a_ids, a_starts = a_ids[np.repeat(fits, np.diff(a_starts))], edges(np.where(fits, np.diff(a_starts), 0))
+        ids = [a_ids.astype(np.int32), np.fromiter(chain.from_iterable(b_ids), np.int32)]
         groups_a, groups_b = shared_ends(*(np.cumsum(size[x]) for size, x in zip((self.a_sizes, self.b_sizes), ids)))
-        ends = [np.concatenate([[0], g]) for g in (groups_a, groups_b)]
-        groups = np.searchsorted(ends[0], starts[0])
+        ends = [np.concatenate([[0], g]).astype(np.int64) for g in (groups_a, groups_b)]
         # One changed fragment leaves its whole text without tokens, and so does an empty text.
         sizes = np.diff(bounds)
         good = np.logical_and.reduceat(fits[pieces], bounds[:-1]) if len(pieces) else np.ones(0, dtype=bool)
         good &= pc.greater(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
         return Run(first, first + len(texts), pieces[np.repeat(good, sizes)], edges(np.where(good, sizes, 0)), ids, ends,
-                   groups, products(*ids, *ends))
+                   np.searchsorted(ends[0], a_starts))
 
-    def unchanged(self, words: pa.Array, coded: list[list[list[int]]]) -> np.ndarray:
-        """Which words both sides' tokens spell exactly."""
+    def unchanged(self, words: pa.Array, ids: list[list[int]]) -> np.ndarray:
+        """Which words the model's pieces spell exactly."""
         whole = text_buffers(words)[0].tobytes()
-        if all(b"".join(map(table.__getitem__, chain.from_iterable(side))) == whole
-               for table, side in zip((self.a_bytes, self.b_bytes), coded)):
+        if b"".join(map(self.b_bytes.__getitem__, chain.from_iterable(ids))) == whole:
             # Equal as a whole; each word must also have the right length.
-            sizes = pc.binary_length(words).to_numpy()
-            return np.logical_and.reduce([np.fromiter((sum(map(size.__getitem__, x)) for x in side), np.int64) == sizes
-                                          for size, side in zip((self.a_sizes.tolist(), self.b_sizes.tolist()), coded)])
-        return np.array([all(b"".join(map(table.__getitem__, side)) == word.encode()
-                             for table, side in zip((self.a_bytes, self.b_bytes), sides))
-                         for word, *sides in zip(words.to_pylist(), *coded)])
+            sizes = edges(self.b_sizes[np.fromiter(chain.from_iterable(ids), np.int32)])
+            starts = edges(np.fromiter(map(len, ids), np.int64, len(ids)))
+            return np.diff(sizes[starts]) == pc.binary_length(words).to_numpy()
+        return np.array([b"".join(map(self.b_bytes.__getitem__, side)) == word.encode()
+                         for word, side in zip(words.to_pylist(), ids)])
 
 
-def aligned_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str, text: str = "text") -> DataFrame:
-    """Replace ``text`` by its ``groups`` and the ``pairs`` of ids linked in them, each ``times`` often.
+@dataclass
+class Links:
+    """The links of a batch of texts: the text, place in ``pairs`` and frequency of each; ``pairs`` ascend."""
 
-    A pair is one number: the first id times 2^32, plus the second. It can come
-    again in a later part of the text.
-    """
-    def prepare():
-        aligner = Aligner(byte_tokenizer, piece_model)
-        return lambda texts: ((run.first, run.last, run.columns()) for run in aligner.runs(texts))
+    texts: int
+    text: np.ndarray
+    pairs: np.ndarray
+    at: np.ndarray
+    times: np.ndarray
 
-    return with_text_columns(docs, text, ALIGNED, prepare=prepare)
+    @classmethod
+    def of(cls, groups: pa.Array) -> "Links":
+        starts, sides = groups.offsets.to_numpy(), [groups.values.field(i) for i in (0, 1)]
+        group, pair, times = products(*(s.values.to_numpy() for s in sides), *(s.offsets.to_numpy() for s in sides))
+        pairs, at = np.unique(pair, return_inverse=True)
+        return cls(len(groups), np.searchsorted(starts, group, side="right") - 1, pairs, at, times)
 
+    def documents(self) -> np.ndarray:
+        """In how many texts each of ``pairs`` is linked."""
+        distinct = np.unique(self.text * max(len(self.pairs), 1) + self.at)
+        return np.bincount(distinct % max(len(self.pairs), 1), minlength=len(self.pairs))
 
-def pair_counts(aligned: DataFrame) -> DataFrame:
-    """In how many documents each of the ``pairs`` is linked, and whether none of its first id's is in more (``best``)."""
-    found = aligned.select(F.explode(F.array_distinct("pairs")).alias("pair"))
-    counts = found.groupBy("pair").agg(F.count(F.lit(1)).alias("documents"))
-    # An id has at most as many pairs as the other vocabulary has ids.
-    top = F.max("documents").over(W.partitionBy(F.shiftright("pair", 32)))
-    return counts.withColumn("best", F.col("documents") == top)
+    def total(self, values: np.ndarray) -> pa.Array:
+        """Sum over each text's links of a value per link."""
+        return pa.array(np.diff(edges(values)[np.searchsorted(self.text, np.arange(self.texts + 1))]))
 
 
 class Counts:
@@ -246,24 +229,74 @@ class Counts:
         self.held = self.read(paths[0]) if len(paths) == 1 else None
 
     def read(self, path: str) -> tuple[np.ndarray, ...]:
-        import pyarrow.parquet as pq
-
         system, path = file_system(path)
         with system.open_input_file(path) as source:
             table = pq.read_table(source)
         return tuple(table[c].to_numpy() for c in ("pair", "documents", "best"))
 
-    def totals(self, pairs: pa.Array, times: pa.Array) -> pa.Array:
-        """Per text: its number of links, of links with a best pair, and the sum of their pairs' documents."""
-        starts, times = times.offsets.to_numpy() - times.offsets[0].as_py(), times.flatten().to_numpy()
-        wanted, at = np.unique(pairs.flatten().to_numpy(), return_inverse=True)
-        documents, best = np.zeros(len(wanted), np.int64), np.zeros(len(wanted), np.int64)
+    def of(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The documents of each of the ascending ``pairs``, and whether it is a best one."""
+        documents, best = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), np.int64)
         for pair, number, top in [self.held] if self.held else map(self.read, self.paths):
-            place = np.searchsorted(wanted, pair)
-            hit = np.append(wanted, -1)[place] == pair
+            place = np.searchsorted(pairs, pair)
+            hit = np.append(pairs, -1)[place] == pair
             documents[place[hit]], best[place[hit]] = number[hit], top[hit]
-        return pa.StructArray.from_arrays([pa.array(np.diff(edges(v)[starts])) for v in
-                                           (times, times * best[at], times * documents[at])], fields=TOTALS)
+        return documents, best
+
+
+def write_aligned(docs: DataFrame, byte_tokenizer: str, piece_model: str, folder: str) -> DataFrame:
+    """Align the texts in the last column of ``docs`` and write all rows with their groups; the path of each task's file."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = file_system(folder)
+        system.create_dir(root, recursive=True)
+        name, writer, aligner = attempt_name(".parquet"), None, None
+        with system.open_output_stream(f"{root}/{name}", compression=None) as sink:
+            for batch in batches:
+                aligner = aligner or Aligner(byte_tokenizer, piece_model)
+                for run in aligner.runs(batch.column(batch.num_columns - 1)):
+                    others = batch.columns[:-1]
+                    rows = pa.RecordBatch.from_arrays(
+                        [*(c.slice(run.first, run.last - run.first) for c in others), run.group_lists()],
+                        names=[*batch.schema.names[:-1], "groups"])
+                    writer = writer or pq.ParquetWriter(sink, rows.schema)
+                    writer.write_batch(rows)
+            if writer:
+                writer.close()
+        aligner = None
+        free_memory()
+        if writer:
+            yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"]})
+
+    return stored(docs.mapInArrow(write, "path string"))
+
+
+def read_aligned(path: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a file in batches, as large as they were aligned."""
+    system, path = file_system(path)
+    with system.open_input_file(path) as source:
+        rows = pq.ParquetFile(source)
+        for i in range(rows.num_row_groups):
+            yield from rows.read_row_group(i).combine_chunks().to_batches()
+
+
+def pair_counts(paths: DataFrame) -> DataFrame:
+    """In how many texts each ``pair`` of ids is linked, and whether none of its first id's is in more (``best``).
+
+    A pair is one number: the first id times 2^32, plus the second.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (p for batch in batches for p in batch.column(0).to_pylist()):
+            for rows in read_aligned(path):
+                links = Links.of(rows["groups"])
+                yield pa.RecordBatch.from_arrays([pa.array(links.pairs), pa.array(links.documents())],
+                                                 names=["pair", "documents"])
+        free_memory()
+
+    found = paths.mapInArrow(count, "pair bigint, documents bigint")
+    counts = found.groupBy("pair").agg(F.sum("documents").alias("documents"))
+    # An id has at most as many pairs as the other vocabulary has ids.
+    top = F.max("documents").over(W.partitionBy(F.shiftright("pair", 32)))
+    return counts.withColumn("best", F.col("documents") == top)
 
 
 def align(docs: DataFrame, byte_tokenizer: str, piece_model: str, text: str = "text") -> DataFrame:
@@ -281,25 +314,34 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str, text: str = "t
     documents of their own. An empty table gives an empty result. Input columns
     named like new ones are replaced.
     """
-    docs = docs.drop("n_a", "n_b", *(f.name for f in TOTALS))
     spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "aligned")
-    aligned_tokens(docs, byte_tokenizer, piece_model, text).write.parquet(f"{folder}/texts")
-    aligned = spark.read.parquet(f"{folder}/texts")
-    counts = stored(pair_counts(aligned))
+    taken = {text.lower(), *(f.name for f in ALIGNED)}
+    others = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in taken]
+    source = docs.select(*others, F.col(f"`{text}`").cast("string").alias("__text"))
+    schema = T.StructType([*source.schema.fields[:-1], *ALIGNED.fields])
+    paths = write_aligned(source, byte_tokenizer, piece_model, f"{folder}/texts")
+    # Paths are short rows, which Spark would merge into one task unless told their number.
+    paths = paths.repartition(max(1, paths.count()), "path")
+    counts = stored(pair_counts(paths))
     counts.coalesce(max(1, -(-counts.count() // PAIRS))).write.parquet(f"{folder}/pairs")
-    paths = spark.read.parquet(f"{folder}/pairs").inputFiles()
-
-    @F.arrow_udf(T.StructType([T.StructField(f.name, LONG) for f in TOTALS]))
-    def totals(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        known = Counts(paths)
-        for pairs, times in batches:
-            yield known.totals(pairs, times)
-
-    def tokens(side: str) -> F.Column:
-        return F.aggregate("groups", F.lit(0).cast("bigint"), lambda n, g: n + F.size(g[side]))
-
-    return (aligned.withColumns({"totals": totals("pairs", "times"), "n_a": tokens("a"), "n_b": tokens("b")})
-            .select("*", "totals.*").drop("totals", "pairs", "times"))
+    count_files = spark.read.parquet(f"{folder}/pairs").inputFiles()
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = None
+        for path in (p for batch in batches for p in batch.column(0).to_pylist()):
+            known = known or Counts(count_files)
+            for rows in read_aligned(path):
+                links, groups = Links.of(rows["groups"]), rows["groups"]
+                documents, best = known.of(links.pairs)
+                bounds = groups.offsets.to_numpy()
+                n_tokens = [pa.array(np.diff(groups.values.field(i).offsets.to_numpy()[bounds]).astype(np.int64))
+                            for i in (0, 1)]
+                totals = [links.total(v) for v in
+                          (links.times, links.times * best[links.at], links.times * documents[links.at])]
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], *n_tokens, *totals, groups], names=schema.names)
+        free_memory()
+
+    return paths.mapInArrow(finish, schema)
 
 
 def with_group_digest(aligned: DataFrame) -> DataFrame:

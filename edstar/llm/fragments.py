@@ -190,12 +190,12 @@ class FragmentEncoder:
         fragments = pa.Array.from_buffers(pa.large_string(), len(places) - 1,
                                           [None, pa.py_buffer(places.astype(np.int64)), pa.py_buffer(data)])
         coded = fragments.dictionary_encode()
-        ids, starts = self._distinct(coded.dictionary)
+        ids, starts = self.distinct_ids(coded.dictionary)
         pieces = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         return Encoded(first, last, pieces, np.searchsorted(places, offsets), ids, starts)
 
-    def _distinct(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of each distinct fragment."""
+    def distinct_ids(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of each fragment, one after another, and where each fragment starts (with a closing entry)."""
         data, offsets = text_buffers(fragments)
         data, offsets = data[offsets[0]:offsets[-1]], offsets - offsets[0]
         lengths = np.diff(offsets)

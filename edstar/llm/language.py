@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from edstar.llm.columns import free_memory
 from edstar.llm.fragments import lower_latin
 from edstar.llm.shingles import runs_of, text_buffers
+from edstar.llm.storage import stored
 
 # N-grams of one to three bytes are hashed into this many features.
 BITS = 12
@@ -28,6 +29,8 @@ FEATURES = 1 << BITS
 FACTOR = np.uint32(0x9E3779B1)
 # Texts counted at once, by number and bytes; longer texts are counted in parts.
 TEXTS, RUN_BYTES = 1024, 1 << 20
+# Up to this many languages, their sizes go to every task, so that no text is shuffled.
+BROADCAST = 100_000
 UNKNOWN = "und"
 FOUND = "lang_pred string, score double"
 
@@ -148,9 +151,10 @@ def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
     """
     known = docs.select(F.col(key).cast("string").alias("key"), F.col(text).cast("string").alias("text"),
                         F.col(lang).cast("string").alias("lang")).where("text is not null and lang is not null")
-    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    number = max(sizes.count(), 1)
-    total = known.count()
+    sizes = stored(known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
+    number, total = max(sizes.count(), 1), known.count()
+    if number <= BROADCAST:
+        sizes = F.broadcast(sizes)
     rarity = np.log((1 + total) / (1 + document_frequencies(known.select("text")))) + 1
     draw = F.pmod(F.xxhash64("key", "text"), F.lit(1 << 30)) / (1 << 30)
     drawn = known.join(sizes, "lang").where(draw * F.col("n") < max(max_rows // number, 1)).select("lang", "text")
