@@ -34,7 +34,7 @@ from edstar.llm.storage import attempt_name, file_system, new_folder, stored
 
 LONG, IDS = T.LongType(), T.ArrayType(T.IntegerType())
 GROUPS = T.ArrayType(T.StructType([T.StructField("a", IDS), T.StructField("b", IDS)]))
-ALIGNED = T.StructType([*(T.StructField(n, LONG) for n in ("n_a", "n_b", "n_links", "n_best", "count_sum")),
+ALIGNED = T.StructType([*(T.StructField(n, LONG) for n in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")),
                         T.StructField("groups", GROUPS)])
 # Texts are aligned in runs of about this many bytes.
 RUN_BYTES = 2 << 20
@@ -299,14 +299,26 @@ def pair_counts(paths: DataFrame) -> DataFrame:
     return counts.withColumn("best", F.col("documents") == top)
 
 
-def align(docs: DataFrame, byte_tokenizer: str, piece_model: str, text: str = "text") -> DataFrame:
+def spelled(groups: pa.Array) -> pa.Array:
+    """Each text's groups as one string."""
+    def joined(lists: pa.Array, mark: str) -> pa.Array:
+        values = pa.LargeListArray.from_arrays(lists.offsets.cast(pa.int64()), lists.values.cast(pa.large_string()))
+        return pc.binary_join(values, pa.scalar(mark, pa.large_string()))
+
+    sides = [joined(groups.values.field(i), ",") for i in (0, 1)]
+    both = pc.binary_join_element_wise(*sides, pa.scalar("|", pa.large_string()))
+    return joined(pa.LargeListArray.from_arrays(groups.offsets.cast(pa.int64()), both), ";").cast(pa.string())
+
+
+def align(docs: DataFrame, byte_tokenizer: str, piece_model: str, text: str = "text", compact: bool = False) -> DataFrame:
     """Replace ``text`` by its aligned tokens under two tokenizers.
 
     ``groups`` lists the groups in order, each with the ids ``a`` and ``b`` of both
-    tokenizers. A text's ``n_links`` are all pairs of token occurrences in one
+    tokenizers; if ``compact``, it is a string like ``a1,a2|b1;a3|b2,b3``. A text's ``n_links`` are all pairs of token occurrences in one
     group; ``count_sum`` adds up in how many documents each link's pair of ids is
     linked, and ``n_best`` counts the links whose pair is its first id's most
-    frequent, ties included. ``n_a`` and ``n_b`` are the numbers of tokens.
+    frequent, ties included. ``n_a`` and ``n_b`` are the numbers of tokens, and
+    ``n_groups`` that of groups.
 
     The text is encoded with a space before it. Special tokens in it are plain
     text. Null and empty texts, and texts that either tokenizer changes, have no
@@ -318,7 +330,8 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str, text: str = "t
     taken = {text.lower(), *(f.name for f in ALIGNED)}
     others = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in taken]
     source = docs.select(*others, F.col(f"`{text}`").cast("string").alias("__text"))
-    schema = T.StructType([*source.schema.fields[:-1], *ALIGNED.fields])
+    last = T.StructField("groups", T.StringType()) if compact else ALIGNED["groups"]
+    schema = T.StructType([*source.schema.fields[:-1], *ALIGNED.fields[:-1], last])
     paths = write_aligned(source, byte_tokenizer, piece_model, f"{folder}/texts")
     # Paths are short rows, which Spark would merge into one task unless told their number.
     paths = paths.repartition(max(1, paths.count()), "path")
@@ -338,21 +351,14 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str, text: str = "t
                             for i in (0, 1)]
                 totals = [links.total(v) for v in
                           (links.times, links.times * best[links.at], links.times * documents[links.at])]
-                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], *n_tokens, *totals, groups], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], *n_tokens, pa.array(np.diff(bounds).astype(np.int64)),
+                                                  *totals, spelled(groups) if compact else groups], names=schema.names)
         free_memory()
 
     return paths.mapInArrow(finish, schema)
 
 
 def with_group_digest(aligned: DataFrame) -> DataFrame:
-    """Replace ``groups`` by their number and a digest, to compare alignments without moving them.
-
-    The digest is the SHA-256 of ``a1,a2|b1;a3|b2,b3``; without groups it is empty.
-    """
-    def ids(side) -> F.Column:
-        return F.concat_ws(",", side.cast("array<string>"))
-
-    joined = F.array_join(F.transform("groups", lambda g: F.concat(ids(g["a"]), F.lit("|"), ids(g["b"]))), ";")
-    return (aligned.withColumns({"n_groups": F.size("groups").cast("bigint"),
-                                 "groups_sha256": F.when(F.size("groups") > 0, F.sha2(joined, 256)).otherwise("")})
+    """Replace compact ``groups`` by their SHA-256 digest, empty without groups, to compare alignments without moving them."""
+    return (aligned.withColumn("groups_sha256", F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise(""))
             .drop("groups"))

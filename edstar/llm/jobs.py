@@ -90,7 +90,7 @@ def token_alignment(spark: SparkSession, data_dir: str, byte_tokenizer: str | No
     """How the tokens of two tokenizers correspond in every document; digests of the groups, for comparing corpora."""
     docs = read_source(spark, data_dir, "documents").select("doc_id", "text")
     return alignment.with_group_digest(alignment.align(docs, byte_tokenizer or tokenizer_file("byte_bpe_50k.json"),
-                                                       piece_model or tokenizer_file("piece_bpe_32k.model")))
+                                                       piece_model or tokenizer_file("piece_bpe_32k.model"), compact=True))
 
 
 def document_languages(spark: SparkSession, data_dir: str, max_rows: int = 4096) -> DataFrame:

@@ -56,9 +56,10 @@ def test_groups_links_and_counts_equal_a_plain_version(spark, monkeypatch):
     for (x, _), n in counts.items():
         top[x] = max(top.get(x, 0), n)
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, N_Links string")
-    aligned = alignment.align(df.repartition(3), path("byte_bpe_50k.json"), path("piece_bpe_32k.model"))
+    aligned, compact = (alignment.align(df.repartition(3), path("byte_bpe_50k.json"), path("piece_bpe_32k.model"), compact=c)
+                        for c in (False, True))
     got = {r.doc_id: r for r in aligned.collect()}
-    digests = {r.doc_id: (r.n_groups, r.groups_sha256) for r in alignment.with_group_digest(aligned).collect()}
+    digests = {r.doc_id: (r.n_groups, r.groups_sha256) for r in alignment.with_group_digest(compact).collect()}
     for i, (groups, found) in enumerate(zip(want, links)):
         r = got[i]
         assert [(g.a, g.b) for g in r.groups] == groups, texts[i]
