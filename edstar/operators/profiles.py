@@ -300,3 +300,26 @@ def split_address(patients: DataFrame, column: str = "birthplace",
         raw = F.trim(F.get(pieces, i))
         cols.append(F.when(raw != "", raw).alias(name))
     return patients.select("id", column, *cols)
+
+
+def value_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """Per column: rows, non-NULL values, distinct values and characters, all read as exact text.
+
+    Rows are turned into (column, value) pairs and counted per value first, so
+    one pass serves all columns and a frequent value is one row per task.
+    """
+    names = column_names(df, table_name)
+    pairs = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
+                                for c in df.columns)))
+    counts = (df.select(pairs.alias("p")).groupBy("p.column_name", "p.value").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("column_name")
+              .agg(F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("non_null"),
+                   F.count("value").alias("distinct_values"), F.sum(F.length("value") * F.col("n")).alias("char_count")))
+    measures = ["row_count", "non_null", "distinct_values", "char_count"]
+    return (names.join(counts, "column_name", "left")
+            .select("table_name", "column_name", *(F.coalesce(m, F.lit(0)).cast("bigint").alias(m) for m in measures)))
+
+
+def column_names(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column of ``df``, so that a table without rows is still listed."""
+    return df.sparkSession.createDataFrame([(table_name, c) for c in df.columns], "table_name string, column_name string")

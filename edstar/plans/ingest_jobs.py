@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edstar.operators import checks
+from edstar.operators import checks, profiles
 from edstar.plans.warehouse_jobs import build_warehouse
 from edstar.settings import DEFAULT_AS_OF, SOURCE_TABLES, Settings
 from edstar.sources import ingest
@@ -69,21 +69,27 @@ def load_raw_sources(spark: SparkSession, data_dir: str, versions: dict[str, str
     return ingest.load_sources(spark, extracts, versions, target, load_time, seed_ledger=src.raw_load_meta)
 
 
+# Columns that other jobs read as numbers; all others stay text.
+CSV_TYPES = {("clinical_notes", "note_id"): "bigint"}
+
+
 def import_csv_extracts(spark: SparkSession, csv_dir: str, data_dir: str, tables: tuple[str, ...] = SOURCE_TABLES,
-                        multiline: tuple[str, ...] = ("patients", "clinical_notes")) -> DataFrame:
+                        single_line: tuple[str, ...] = ()) -> DataFrame:
     """Turn landed CSV extracts (``<table>.csv``, a file or a folder) into the tables that every job reads.
 
-    Values stay text and headers become lower case. ``data_dir`` must not hold
-    the tables yet. Only tables in ``multiline`` may have line breaks inside
-    values; files of the others are split across tasks. Returns the number of
-    rows per table.
+    Files are read as ``csv_scan`` tells, so neither their number nor the order of
+    their columns matters. ``data_dir`` must not hold the tables yet. Files of
+    tables in ``single_line`` are split across tasks; a line break inside one of
+    their values stops the import. Returns a profile of what was written, to be
+    compared with the sender's figures: rows, values, distinct values and
+    characters of every column.
     """
     for table in tables:
-        extract = csv_scan(spark, f"{csv_dir.rstrip('/')}/{table}.csv", multiline=table in multiline)
-        extract.write.parquet(table_path(data_dir, table))
+        extract = csv_scan(spark, f"{csv_dir.rstrip('/')}/{table}.csv", multiline=table not in single_line)
+        types = {c: F.col(f"`{c}`").cast(CSV_TYPES[table, c]) for c in extract.columns if (table, c) in CSV_TYPES}
+        extract.withColumns(types).write.parquet(table_path(data_dir, table))
     src = Sources(spark, data_dir)
-    counts = [src.table(t).agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for t in tables]
-    return reduce(DataFrame.unionByName, counts)
+    return reduce(DataFrame.unionByName, [profiles.value_profile(src.table(t), t) for t in tables])
 
 
 def publish_if_valid(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
