@@ -7,8 +7,9 @@ columns are tested, by exploding only the names of the columns that fail.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edstar.functions import scalars as S
@@ -134,3 +135,40 @@ def violation_counts(checks: list[tuple[str, str, str, DataFrame]]) -> DataFrame
             F.col("violations").cast("bigint"))
         out = part if out is None else out.unionByName(part)
     return out.withColumn("passed", F.col("violations") == 0)
+
+
+def record_digest(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes over all columns of a row, to count distinct rows without moving them."""
+    # Hashing skips NULLs, so where they stand is hashed too.
+    nulls = F.concat(*(F.when(F.col(f"`{c}`").isNull(), "1").otherwise("0") for c in df.columns))
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    return [F.xxhash64(*columns, nulls).alias("digest_1"), F.xxhash64(nulls, F.lit(1), *reversed(columns)).alias("digest_2")]
+
+
+def daily_activity(sources: dict[str, tuple[DataFrame, str]], as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Distinct records per source and calendar day, and how long the source has been silent on that day.
+
+    ``sources`` maps a name to its rows and the column that dates them. Days run
+    from a source's first record to the day before ``as_of``; rows without a
+    readable date, or from ``as_of``'s day on, are ignored. A source without any
+    usable row has one row, without ``silent_days``. Records are counted per day
+    first; each active day then covers the silence up to the next one.
+    """
+    end = F.lit(as_of.date().isoformat()).cast("date")
+    parts = []
+    for name, (df, column) in sources.items():
+        day = F.coalesce(F.to_date(S.to_utc_timestamp_text(column)),
+                         F.when(F.length(column) == 10, S.first10_date(column)))
+        parts.append(df.select(F.lit(name).alias("table_name"), day.alias("day"), *record_digest(df)).where(F.col("day") < end))
+    counts = (reduce(DataFrame.unionByName, parts).distinct().groupBy("table_name", "day")
+              .agg(F.count(F.lit(1)).alias("n")))
+    following = F.lead("day", 1).over(Window.partitionBy("table_name").orderBy("day"))
+    days = (counts.withColumn("last", F.date_sub(F.coalesce(following, end), 1))
+            .select("table_name", "day", "n", F.explode(F.sequence("day", "last")).alias("activity_date")))
+    silent = F.date_diff("activity_date", "day").cast("bigint")
+    filled = days.select("table_name", "activity_date", F.when(silent == 0, F.col("n")).otherwise(0).alias("record_count"),
+                         silent.alias("silent_days"))
+    names = filled.sparkSession.createDataFrame([(name,) for name in sources], "table_name string")
+    return names.join(filled, "table_name", "left").select(
+        "table_name", F.coalesce("activity_date", F.date_sub(end, 1)).alias("activity_date"),
+        F.coalesce("record_count", F.lit(0)).cast("bigint").alias("record_count"), "silent_days")

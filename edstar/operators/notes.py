@@ -394,3 +394,22 @@ class Extraction:
                         F.coalesce(F.col("d.disease"), F.col("c.cleaned")).alias("primary_disorder"),
                         F.when(F.col("d").isNotNull(), "disease").when(F.col("c").isNotNull(), "span")
                         .alias("found_by")))
+
+
+def term_codes(vocabulary: DataFrame, terms: DataFrame, term_col: str = "term") -> DataFrame:
+    """Every (term, code) where one of the code's descriptions is the term.
+
+    Case, one closing tag in round brackets such as '(disorder)', and white space
+    at both ends do not matter. A term can have several codes, or none.
+    """
+    bare = F.regexp_replace("description", r"\([^()]*\)\s*\z", "")
+    named = vocabulary.where(F.col("code").isNotNull()).select(
+        "code", F.lower(F.regexp_replace(bare, r"(?U)\A\s+|\s+\z", "")).alias("name")).distinct()
+    return (terms.select(F.col(term_col).alias("term"), F.lower(term_col).alias("name"))
+            .join(named, "name").select("term", "code").distinct())
+
+
+def coded_mentions(mentions: DataFrame, codes: DataFrame) -> DataFrame:
+    """Mentions per note, term and code of the term; terms without a code stay, with a NULL code."""
+    counts = mentions.groupBy("note_id", "term").agg(F.count(F.lit(1)).cast("bigint").alias("mention_count"))
+    return counts.join(codes, "term", "left").select("note_id", "term", "code", "mention_count")

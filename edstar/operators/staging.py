@@ -96,6 +96,30 @@ def stage_conditions(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Data
     return typed.select("*", dq_ind.alias("dq_ind"), dq_reason.alias("dq_reason")).distinct()
 
 
+def stage_medications(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Distinct typed medication rows, flagged; an ongoing medication has no end."""
+    dispenses = F.trim("dispenses")
+    typed = raw.select(
+        S.to_uuid("encounter").alias("encntr_id"),
+        S.to_uuid("patient").alias("patient_id"),
+        S.to_utc_timestamp_text("start").alias("med_start_dt"),
+        S.to_utc_timestamp_text("stop").alias("med_end_dt"),
+        S.to_code("code").alias("med_cd"),
+        F.col("description").alias("med_desc"),
+        F.when(dispenses.rlike(r"\A-?[0-9]+\z"), dispenses.try_cast("bigint")).alias("dispenses"),
+        S.to_code("reasoncode").alias("reason_snomed_cd"),
+    )
+    start = F.col("med_start_dt")
+    dq_ind, dq_reason = S.flag_rows([
+        ("start_missing", start.isNull()),
+        ("start_after_stop", start > F.col("med_end_dt")),
+        ("future_start", start > S.ts_lit(as_of)),
+        ("code_missing", F.col("med_cd").isNull() | F.col("med_desc").isNull()),
+        ("encounter_missing", F.col("encntr_id").isNull()),
+    ])
+    return typed.select("*", dq_ind.alias("dq_ind"), dq_reason.alias("dq_reason")).distinct()
+
+
 def stage_patients(raw: DataFrame, sentinel_address: str = DEFAULT_SENTINEL_ADDRESS) -> DataFrame:
     """Typed patient rows, one per raw row (duplicates kept), flagged.
 

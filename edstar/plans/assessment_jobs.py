@@ -132,6 +132,23 @@ def upsert(wh: Warehouse, rows: DataFrame, name: str, key: str) -> DataFrame:
     return wh.publish(merged, name)
 
 
+def encounter_master_index(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Match legacy encounters to main-feed ones by patient and times, and store the index."""
+    m = EdModels(spark, data_dir, Settings(as_of=as_of))
+    index = feeds.encounter_master_index(m.stg_encounters_ed, m.stg_encounters_ed_schema_change)
+    return Warehouse.for_dataset(spark, data_dir).publish(index, "encounter_master_index")
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References to patients and encounters that no extract holds, per table and column."""
+    src = Sources(spark, data_dir)
+    feeds_of, events = ["encounters", "encounters_schema_change_batch"], ["conditions", "medications", "observations"]
+    return feeds.orphan_references(
+        {t: src.table(t) for t in ["patients", *feeds_of, *events]},
+        {"patient": [("patients", "id")], "encounter": [(t, "id") for t in feeds_of]},
+        [*((t, "patient") for t in feeds_of + events), *((t, "encounter") for t in events)])
+
+
 def namespace_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
     return feeds.namespace_ids(src.encounters, src.encounters_schema_change_batch)

@@ -64,6 +64,10 @@ class EdModels:
     def stg_conditions(self) -> DataFrame:
         return self._shared(staging.stage_conditions(self.src.conditions, self.settings.as_of))
 
+    @cached_property
+    def stg_medications(self) -> DataFrame:
+        return staging.stage_medications(self.src.medications, self.settings.as_of)
+
     # intermediate
     @cached_property
     def int_encounters_ed(self) -> DataFrame:

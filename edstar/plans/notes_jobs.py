@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edstar.operators import extractor, notes
+from edstar.plans.models import EdModels
+from edstar.settings import DEFAULT_AS_OF, Settings
 from edstar.sources.tables import Sources
 
 
@@ -23,6 +27,13 @@ def disease_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return notes.disease_mentions(src.clinical_notes, src.disease_terms)
 
 
+def coded_note_mentions(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Diseases mentioned in each note with their condition codes, to join notes to the coded warehouse."""
+    m = EdModels(spark, data_dir, Settings(as_of=as_of))
+    codes = notes.term_codes(m.code_vocabulary, m.src.disease_terms)
+    return notes.coded_mentions(notes.disease_mentions(m.src.clinical_notes, m.src.disease_terms), codes)
+
+
 def notes_without_mention(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
     return notes.notes_without_mention(src.clinical_notes, src.disease_terms)

@@ -639,6 +639,98 @@ SELECT last_day(m) AS month_end, patient_id, CAST(n AS BIGINT) AS visits_12m FRO
 WHERE n >= 3 AND last_day(m) <= DATE '2024-07-01'
 """
 
+STAGE_MEDICATIONS = f"""
+SELECT DISTINCT *, CAST(CASE WHEN dq_reason IS NULL THEN 0 ELSE 1 END AS INTEGER) AS dq_ind FROM (
+  SELECT *, CASE
+      WHEN med_start_dt IS NULL THEN 'start_missing'
+      WHEN med_start_dt > med_end_dt THEN 'start_after_stop'
+      WHEN med_start_dt > {AS_OF} THEN 'future_start'
+      WHEN med_cd IS NULL OR med_desc IS NULL THEN 'code_missing'
+      WHEN encntr_id IS NULL THEN 'encounter_missing' END AS dq_reason
+  FROM (
+    SELECT {_uuid('encounter')} AS encntr_id, {_uuid('patient')} AS patient_id, {_utc('start')} AS med_start_dt,
+           {_utc('stop')} AS med_end_dt, {_code('code')} AS med_cd, description AS med_desc,
+           TRY_CAST(CASE WHEN regexp_full_match(trim(dispenses), '-?[0-9]+') THEN trim(dispenses) END AS BIGINT) AS dispenses,
+           {_code('reasoncode')} AS reason_snomed_cd
+    FROM medications))
+"""
+
+CHECK_CONDITION_LINKS_NOT_NULL = f"""
+WITH links AS (
+  SELECT 'int_conditions_from_encounters_ed' AS model, encntr_id, con_snomed_cd FROM ({PRESENTING_CONDITIONS})
+  UNION ALL
+  SELECT 'fct_encounter_condition_relation', encntr_id, con_snomed_cd FROM ({ENCOUNTER_CONDITION_BRIDGE}))
+SELECT model, 'encntr_id' AS column_name, encntr_id, con_snomed_cd FROM links WHERE encntr_id IS NULL
+UNION ALL SELECT model, 'con_snomed_cd', encntr_id, con_snomed_cd FROM links WHERE con_snomed_cd IS NULL
+"""
+
+HOURLY_CENSUS_BY_CONDITION = f"""
+WITH stays AS (
+  SELECT encntr_id, coalesce(description, 'Not Specified') AS presenting_condition,
+         date_trunc('hour', enc_start_dt) AS a, date_trunc('hour', enc_end_dt) AS d FROM ({LABELLED_ENCOUNTERS})),
+hours AS (SELECT *, unnest(generate_series(a, d, INTERVAL 1 HOUR)) AS hour_start FROM stays)
+SELECT h.*, o.all_present FROM (
+  SELECT hour_start, presenting_condition, count(DISTINCT encntr_id) AS present,
+         count(DISTINCT CASE WHEN hour_start = a THEN encntr_id END) AS arrivals,
+         count(DISTINCT CASE WHEN hour_start = d THEN encntr_id END) AS departures
+  FROM hours GROUP BY ALL) h
+JOIN (SELECT hour_start, count(DISTINCT encntr_id) AS all_present FROM hours GROUP BY ALL) o USING (hour_start)
+"""
+
+ENCOUNTER_MASTER_INDEX = f"""
+WITH main AS (SELECT * FROM ({STAGE_ENCOUNTERS}) WHERE dq_ind = 0),
+legacy AS (SELECT *, date_trunc('second', enc_start_dt) AS s, date_trunc('second', enc_end_dt) AS e
+           FROM ({STAGE_LEGACY_ENCOUNTERS}) WHERE dq_ind = 0),
+pairs AS (
+  SELECT l.encntr_id, m.encntr_id AS main_id FROM legacy l JOIN main m ON l.patient_id = m.patient_id
+   AND ((l.s = m.enc_start_dt AND l.e = m.enc_end_dt)
+     OR (l.s = m.enc_start_dt - INTERVAL 1 HOUR AND l.e = m.enc_end_dt - INTERVAL 1 HOUR)))
+SELECT l.encntr_id, count(DISTINCT main_id) AS matches,
+       CASE WHEN bool_or(main_id = l.encntr_id) THEN l.encntr_id ELSE coalesce(min(main_id), l.encntr_id) END AS master_id,
+       CASE WHEN bool_or(main_id = l.encntr_id) THEN 'confirmed'
+            WHEN l.encntr_id IN (SELECT encntr_id FROM main) THEN 'conflict'
+            WHEN count(main_id) > 0 THEN 'remapped' ELSE 'new' END AS status
+FROM (SELECT DISTINCT encntr_id FROM legacy) l LEFT JOIN pairs USING (encntr_id) GROUP BY l.encntr_id
+"""
+
+
+def _references() -> str:
+    feeds, events = ["encounters", "encounters_schema_change_batch"], ["conditions", "medications", "observations"]
+    tested = [(t, "patient") for t in feeds + events] + [(t, "encounter") for t in events]
+    return " UNION ALL ".join(f"SELECT '{t}' AS table_name, '{c}' AS column_name, {_uuid(c)} AS id FROM {t}" for t, c in tested)
+
+
+ORPHAN_REFERENCES = f"""
+WITH known AS (
+  SELECT 'patient' AS column_name, {_uuid('id')} AS id FROM patients
+  UNION SELECT 'encounter', {_uuid('id')} FROM encounters
+  UNION SELECT 'encounter', {_uuid('id')} FROM encounters_schema_change_batch)
+SELECT table_name, column_name, count(*) AS row_count, count(*) FILTER (r.id IS NULL) AS missing,
+       count(*) FILTER (r.id IS NOT NULL AND k.id IS NULL) AS orphans,
+       count(DISTINCT r.id) FILTER (k.id IS NULL) AS orphan_ids
+FROM ({_references()}) r LEFT JOIN known k USING (column_name, id) GROUP BY ALL
+"""
+
+
+def _daily(table: str, source: str, column: str) -> str:
+    day = f"CAST(coalesce({_utc(column)}, TRY_CAST(CASE WHEN length({column}) = 10 THEN {column} END AS DATE)) AS DATE)"
+    return f"SELECT '{table}' AS table_name, {day} AS day FROM (SELECT DISTINCT * FROM {source})"
+
+
+DAILY_ACTIVITY_CHECK = f"""
+WITH days AS (
+  SELECT table_name, day, count(*) AS n FROM (
+    {_daily('encounters', "(SELECT * FROM encounters WHERE encounterclass = 'emergency')", 'start')}
+    UNION ALL {_daily('conditions', 'conditions', 'start')} UNION ALL {_daily('medications', 'medications', 'start')}
+    UNION ALL {_daily('observations', 'observations', 'date')}) WHERE day < DATE '2024-07-01' GROUP BY ALL),
+calendar AS (
+  SELECT table_name, CAST(unnest(generate_series(min(day), DATE '2024-06-30', INTERVAL 1 DAY)) AS DATE) AS activity_date
+  FROM days GROUP BY table_name)
+SELECT c.table_name, c.activity_date, coalesce(d.n, 0) AS record_count,
+       date_diff('day', max(d.day) OVER (PARTITION BY c.table_name ORDER BY c.activity_date), c.activity_date) AS silent_days
+FROM calendar c LEFT JOIN days d ON c.table_name = d.table_name AND c.activity_date = d.day
+"""
+
 ORACLES: dict[str, str] = {
     "stage_encounters": STAGE_ENCOUNTERS,
     "stage_legacy_encounters": STAGE_LEGACY_ENCOUNTERS,
@@ -703,4 +795,10 @@ ORACLES: dict[str, str] = {
     "compare_feeds": COMPARE_FEEDS,
     "master_patient_clusters": MASTER_PATIENT_CLUSTERS,
     "monthly_frequent_attenders": MONTHLY_FREQUENT_ATTENDERS,
+    "stage_medications": STAGE_MEDICATIONS,
+    "check_condition_links_not_null": CHECK_CONDITION_LINKS_NOT_NULL,
+    "hourly_census_by_condition": HOURLY_CENSUS_BY_CONDITION,
+    "encounter_master_index": ENCOUNTER_MASTER_INDEX,
+    "orphan_references": ORPHAN_REFERENCES,
+    "daily_activity_check": DAILY_ACTIVITY_CHECK,
 }

@@ -8,13 +8,15 @@ warehouse folder and return the stored table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from edstar.functions import scalars as S
-from edstar.operators import checks, marts, warehouse
+from edstar.operators import checks, marts, risk, staging, warehouse
 from edstar.plans.models import EdModels
 from edstar.settings import DEFAULT_AS_OF, DEFAULT_SENTINEL_ADDRESS, SOURCE_TABLES, Settings
 from edstar.sources.tables import Sources, Warehouse, reliable_checkpoint
@@ -42,6 +44,10 @@ def stage_conditions(spark: SparkSession, data_dir: str, as_of: dt.datetime = DE
     return _models(spark, data_dir, as_of).stg_conditions
 
 
+def stage_medications(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return _models(spark, data_dir, as_of).stg_medications
+
+
 def clean_encounters(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return _models(spark, data_dir, as_of).int_encounters_ed
 
@@ -131,6 +137,35 @@ def previous_audit(wh: Warehouse, landed: DataFrame, as_of: dt.datetime) -> Data
     return earlier.where(F.col("run_id") == last).select("model", "max_dt_tm", "row_count")
 
 
+# The first day of each month over half a year.
+MONTHLY_RUNS = tuple(dt.datetime(2024 + m // 12, m % 12 + 1, 1) for m in range(6, 13))
+
+
+def audit_run_history(spark: SparkSession, data_dir: str, run_dates: tuple[dt.datetime, ...] = MONTHLY_RUNS,
+                      store: Warehouse | None = None) -> DataFrame:
+    """Record the audit snapshot of successive runs, and tell whether each source's activity advanced between them.
+
+    Runs go in ascending order, each with its date as ``as_of``, and are kept in
+    ``store``; by default that is a new one, so the history starts empty. A run is
+    compared with the last one before it, and the first of all with the landed
+    snapshot. Repeating a date replaces its record. Returns the rows of
+    ``run_dates``; the legacy feed is recorded, but never stale.
+    """
+    store = store or Warehouse(spark, f"{Warehouse.for_dataset(spark, data_dir).root}/audit/{uuid.uuid4().hex}")
+    landed = Sources(spark, data_dir).meta_audit
+    parts = []
+    for as_of in sorted(set(run_dates)):
+        m = EdModels(spark, data_dir, Settings(as_of=as_of), share=False)
+        before = previous_audit(store, landed, as_of).groupBy("model").agg(F.max("max_dt_tm").alias("previous_max_dt_tm"))
+        snapshot = record_audit(store, m.meta_audit_snapshot, as_of)
+        parts.append(snapshot.join(before, "model", "left").select(S.ts_lit(as_of).alias("run_date"), "*"))
+    stale = (F.col("model").isin("stg_conditions", "stg_encounters_ed")
+             & F.coalesce(F.col("max_dt_tm") <= F.col("previous_max_dt_tm"), F.lit(False)))
+    return reduce(DataFrame.unionByName, parts).select(
+        "run_date", "model", F.col("max_dt_tm").cast("timestamp_ntz"), "row_count",
+        F.col("previous_max_dt_tm").cast("timestamp_ntz"), stale.alias("stale"))
+
+
 # marts
 
 def avg_los_by_condition(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -143,6 +178,21 @@ def frequent_attenders(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     return m.mart_12m_frequent_ed_attenders
 
 
+def attender_risk(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2023, 7, 1),
+                  as_of: dt.datetime = DEFAULT_AS_OF, months: int = 12, min_visits: int = 3) -> DataFrame:
+    """How likely each ED patient was, at ``cutoff``, to attend often in the ``months`` after it, and whether they did."""
+    m = _models(spark, data_dir, as_of)
+    # What was known at the cutoff: visits that had ended, united as if nothing had followed.
+    over = F.col("enc_end_dt") < S.ts_lit(cutoff)
+    clean = m.int_encounters_ed.where(over)
+    known = warehouse.encounter_fact(clean, warehouse.legacy_only_encounters(m.stg_encounters_ed_schema_change.where(over), clean))
+
+    def visits(fact: DataFrame) -> DataFrame:
+        return fact.where(F.col("patient_id").isNotNull()).select("patient_id", F.col("enc_start_dt").alias("start"))
+
+    return risk.attender_risk(reliable_checkpoint(visits(known)), visits(m.fct_encounters_ed_all), cutoff, months, min_visits)
+
+
 def trailing_year_encounters(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                              months: int = 12) -> DataFrame:
     return marts.trailing_period(_models(spark, data_dir, as_of).fct_encounters_ed_all, "enc_start_dt", as_of, months)
@@ -197,6 +247,12 @@ def hourly_census(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAU
     """ED visits present, arriving and departing in each clock hour."""
     return marts.hourly_census(_models(spark, data_dir, as_of).fct_encounters_ed_all)
 
+
+def hourly_census_by_condition(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """ED visits present, arriving and departing in each clock hour, per presenting condition."""
+    return marts.hourly_census_by_condition(_models(spark, data_dir, as_of).labelled_encounters)
+
+
 def approx_distinct_patients_by_condition(spark: SparkSession, data_dir: str,
                                           as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return marts.approx_distinct_patients_by_condition(_models(spark, data_dir, as_of).labelled_encounters)
@@ -278,6 +334,24 @@ def source_freshness_check(spark: SparkSession, data_dir: str, as_of: dt.datetim
     return checks.check_source_age(Sources(spark, data_dir).raw_load_meta, tables, as_of, hours)
 
 
+def check_condition_links_not_null(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Presenting conditions and encounter-condition links that lack their encounter id or code."""
+    m = _models(spark, data_dir, as_of)
+    columns = ["encntr_id", "con_snomed_cd"]
+    parts = [checks.check_not_null(getattr(m, name), columns, columns).select(F.lit(name).alias("model"), "column_name", *columns)
+             for name in ("int_conditions_from_encounters_ed", "fct_encounter_condition_relation")]
+    return parts[0].unionByName(parts[1])
+
+
+def daily_activity_check(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Records per source and day, with the length of each silence, to catch extracts that arrive empty or stale."""
+    src = Sources(spark, data_dir)
+    emergencies = staging.filter_class(src.encounters, "encounterclass")
+    return checks.daily_activity({"encounters": (emergencies, "start"), "conditions": (src.conditions, "start"),
+                                  "medications": (src.medications, "start"), "observations": (src.observations, "date")},
+                                 as_of)
+
+
 def declared_checks(m: EdModels) -> DataFrame:
     """Every declared data test of the pipeline: one row per test with its violation count.
 
