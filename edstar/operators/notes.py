@@ -102,7 +102,7 @@ def dedupe_notes(notes: DataFrame, id_col: str = "note_id", text_col: str = "not
     """
     return (notes.select(F.col(id_col).alias("note_id"), F.sha2(text_col, 256).alias("doc"),
                          F.col(text_col).alias("note_text"))
-            .groupBy("note_id", "doc").agg(F.any_value("note_text").alias("note_text")))
+            .repartition("note_id", "doc").distinct())
 
 
 def tokenize(docs: DataFrame, keys: list[str], text_col: str) -> DataFrame:

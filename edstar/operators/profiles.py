@@ -204,22 +204,25 @@ def top_ambiguous_codes(per_code: DataFrame, k: int = 5) -> DataFrame:
 
 def code_cardinality(encounters: DataFrame, class_col: str = "encounterclass",
                      cohorts: tuple[str, ...] = ("all", "emergency")) -> DataFrame:
-    """Whether codes and descriptions pair one to one, per cohort and pair kind."""
-    out = None
-    for cohort in cohorts:
-        rows = encounters if cohort == "all" else encounters.where(F.col(class_col) == cohort)
-        for kind, code, desc in [("type", "code", "description"), ("reason", "reasoncode", "reasondescription")]:
-            pairs = rows.where(F.col(code).isNotNull() & F.col(desc).isNotNull()).select(code, desc)
-            part = pairs.agg(F.count_distinct(code).alias("distinct_codes"),
-                             F.count_distinct(desc).alias("distinct_descriptions"),
-                             F.count_distinct(code, desc).alias("distinct_pairs")).select(
-                F.lit(cohort).alias("cohort"), F.lit(kind).alias("pair_kind"),
-                F.col("distinct_codes").cast("bigint"), F.col("distinct_descriptions").cast("bigint"),
-                F.col("distinct_pairs").cast("bigint"),
-                ((F.col("distinct_codes") == F.col("distinct_descriptions"))
-                 & (F.col("distinct_codes") == F.col("distinct_pairs"))).alias("one_to_one"))
-            out = part if out is None else out.unionByName(part)
-    return out
+    """Whether codes and descriptions pair one to one, per cohort and pair kind.
+
+    One scan reduces all encounters to their distinct pairs, which are few.
+    """
+    kinds = {"type": ("code", "description"), "reason": ("reasoncode", "reasondescription")}
+    within = F.array(*(F.when(F.lit(c == "all") | (F.col(class_col) == c), F.lit(c)) for c in cohorts))
+    pairs = (encounters.select(within.alias("cohorts"), F.explode(F.array(*(
+                 F.struct(F.lit(kind).alias("pair_kind"), F.col(code).alias("code"), F.col(text).alias("text"))
+                 for kind, (code, text) in kinds.items()))).alias("p"))
+             .select(F.explode("cohorts").alias("cohort"), "p.*").dropna().distinct())
+    counts = pairs.groupBy("cohort", "pair_kind").agg(
+        F.count_distinct("code").alias("distinct_codes"), F.count_distinct("text").alias("distinct_descriptions"),
+        F.count(F.lit(1)).alias("distinct_pairs"))
+    names = encounters.sparkSession.createDataFrame([(c, k) for c in cohorts for k in kinds],
+                                                    "cohort string, pair_kind string")
+    measures = ["distinct_codes", "distinct_descriptions", "distinct_pairs"]
+    filled = names.join(counts, ["cohort", "pair_kind"], "left").fillna(0, measures)
+    codes, texts, both = map(F.col, measures)
+    return filled.select("cohort", "pair_kind", *measures, ((codes == texts) & (codes == both)).alias("one_to_one"))
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:

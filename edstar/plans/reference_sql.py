@@ -731,6 +731,12 @@ SELECT c.table_name, c.activity_date, coalesce(d.n, 0) AS record_count,
 FROM calendar c LEFT JOIN days d ON c.table_name = d.table_name AND c.activity_date = d.day
 """
 
+MAP_MASTER_IDS = f"""
+SELECT f.encntr_id, f.patient_id, coalesce(l.master_id, f.patient_id) AS master_patient_id, f.enc_start_dt, f.enc_end_dt,
+       f.los_minute, f.last_db_run
+FROM ({ENCOUNTER_FACT}) f LEFT JOIN ({LINK_RECORDS}) l USING (patient_id)
+"""
+
 ORACLES: dict[str, str] = {
     "stage_encounters": STAGE_ENCOUNTERS,
     "stage_legacy_encounters": STAGE_LEGACY_ENCOUNTERS,
@@ -801,4 +807,5 @@ ORACLES: dict[str, str] = {
     "encounter_master_index": ENCOUNTER_MASTER_INDEX,
     "orphan_references": ORPHAN_REFERENCES,
     "daily_activity_check": DAILY_ACTIVITY_CHECK,
+    "map_master_ids": MAP_MASTER_IDS,
 }
