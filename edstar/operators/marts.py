@@ -336,3 +336,48 @@ def hourly_census_by_condition(labelled: DataFrame) -> DataFrame:
     return (counts.withColumn("all_present", overall).where(F.col("condition").isNotNull())
             .select("hour_start", F.col("condition").alias("presenting_condition"), "present", "arrivals", "departures",
                     "all_present"))
+
+
+def medications_at_arrival(fact: DataFrame, medications: DataFrame, unidentified: DataFrame) -> DataFrame:
+    """Drugs that each identified patient is taking when a visit begins: started before it and not over.
+
+    Repeated and overlapping prescriptions of a drug count once. Visits and
+    prescriptions meet per patient, so ids that stand for many people are left
+    out first.
+    """
+    visits = identified(fact.select("encntr_id", "patient_id", "enc_start_dt"), unidentified).distinct()
+    taken = (medications.where(F.col("med_cd").isNotNull() & F.col("med_start_dt").isNotNull())
+             .select(F.col("patient_id").alias("who"), "med_cd", "med_start_dt", "med_end_dt").distinct())
+    active = ((F.col("who") == F.col("patient_id")) & (F.col("med_start_dt") < F.col("enc_start_dt"))
+              & (F.col("med_end_dt").isNull() | (F.col("med_end_dt") > F.col("enc_start_dt"))))
+    return (visits.join(taken, active, "left").groupBy("encntr_id", "patient_id", "enc_start_dt")
+            .agg(F.sort_array(F.collect_set("med_cd")).alias("drugs"))
+            .select("encntr_id", "patient_id", "enc_start_dt", F.size("drugs").cast("bigint").alias("drug_count"), "drugs"))
+
+
+def hospital_spells(emergency: DataFrame, inpatient: DataFrame, unidentified: DataFrame, hours: int = 24) -> DataFrame:
+    """Join each identified patient's ED visits and inpatient stays into spells.
+
+    Encounters belong together if they overlap or at most ``hours`` lie between
+    them, directly or through others. A patient's encounters are read once in
+    order of their start: one that begins more than ``hours`` after the latest end
+    so far opens a new spell. ``admitted`` tells whether an inpatient stay began at
+    or after an ED visit of the spell.
+    """
+    def clean(staged: DataFrame, ed: bool) -> DataFrame:
+        return staged.where("dq_ind = 0").select("encntr_id", "patient_id", "enc_start_dt", "enc_end_dt",
+                                                 F.lit(ed).alias("ed"))
+
+    stays = identified(clean(emergency, True).unionByName(clean(inpatient, False)), unidentified).distinct()
+    ordered = Window.partitionBy("patient_id").orderBy("enc_start_dt", "enc_end_dt", "encntr_id", "ed")
+    latest = F.max("enc_end_dt").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("enc_start_dt") > F.timestamp_add("HOUR", F.lit(hours), latest), F.lit(True))
+    numbered = (stays.withColumn("opens", opens.cast("int"))
+                .withColumn("spell", F.sum("opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0))))
+    ed, start = F.col("ed"), F.col("enc_start_dt")
+    return (numbered.groupBy("patient_id", "spell")
+            .agg(F.min(start).alias("spell_start"), F.max("enc_end_dt").alias("spell_end"),
+                 F.count_distinct(F.when(ed, F.col("encntr_id"))).alias("ed_visits"),
+                 F.count_distinct(F.when(~ed, F.col("encntr_id"))).alias("inpatient_stays"),
+                 F.coalesce(F.max(F.when(~ed, start)) >= F.min(F.when(ed, start)), F.lit(False)).alias("admitted"))
+            .drop("spell"))

@@ -737,6 +737,38 @@ SELECT f.encntr_id, f.patient_id, coalesce(l.master_id, f.patient_id) AS master_
 FROM ({ENCOUNTER_FACT}) f LEFT JOIN ({LINK_RECORDS}) l USING (patient_id)
 """
 
+IDENTIFIED = f"""patient_id IS NOT NULL AND patient_id NOT IN (
+  SELECT patient_id FROM ({PATIENT_DIMENSION})
+  WHERE first_name = 'Unknown' AND last_name = 'Patient' AND patient_id IS NOT NULL)"""
+
+MEDICATIONS_AT_ARRIVAL = f"""
+SELECT f.encntr_id, f.patient_id, f.enc_start_dt, count(DISTINCT m.med_cd) AS drug_count,
+       coalesce(list_sort(list(DISTINCT m.med_cd) FILTER (m.med_cd IS NOT NULL)), []) AS drugs
+FROM (SELECT DISTINCT encntr_id, patient_id, enc_start_dt FROM ({ENCOUNTER_FACT}) WHERE {IDENTIFIED}) f
+LEFT JOIN ({STAGE_MEDICATIONS}) m ON m.patient_id = f.patient_id AND m.med_start_dt < f.enc_start_dt
+ AND (m.med_end_dt IS NULL OR m.med_end_dt > f.enc_start_dt)
+GROUP BY ALL
+"""
+
+_INPATIENT = (STAGE_ENCOUNTERS.replace("encounterclass = 'emergency'", "encounterclass = 'inpatient'")
+              .replace("> 5 * 86400000000", "> 1000000 * 86400000000"))
+
+# Each stay is compared with every other one of its patient; a spell starts where no earlier stay reaches.
+HOSPITAL_SPELLS = f"""
+WITH stays AS (
+  SELECT DISTINCT encntr_id, patient_id, enc_start_dt AS s, enc_end_dt AS e, ed FROM (
+    SELECT *, true AS ed FROM ({STAGE_ENCOUNTERS}) UNION ALL SELECT *, false FROM ({_INPATIENT}))
+  WHERE dq_ind = 0 AND {IDENTIFIED}),
+starts AS (
+  SELECT DISTINCT patient_id, s FROM stays a WHERE NOT EXISTS (
+    SELECT 1 FROM stays b WHERE b.patient_id = a.patient_id AND b.s < a.s AND b.e + INTERVAL 24 HOUR >= a.s))
+SELECT patient_id, spell_start, max(e) AS spell_end, count(DISTINCT encntr_id) FILTER (ed) AS ed_visits,
+       count(DISTINCT encntr_id) FILTER (NOT ed) AS inpatient_stays,
+       coalesce(max(s) FILTER (NOT ed) >= min(s) FILTER (ed), false) AS admitted
+FROM (SELECT t.*, (SELECT max(x.s) FROM starts x WHERE x.patient_id = t.patient_id AND x.s <= t.s) AS spell_start FROM stays t)
+GROUP BY ALL
+"""
+
 ORACLES: dict[str, str] = {
     "stage_encounters": STAGE_ENCOUNTERS,
     "stage_legacy_encounters": STAGE_LEGACY_ENCOUNTERS,
@@ -808,4 +840,6 @@ ORACLES: dict[str, str] = {
     "orphan_references": ORPHAN_REFERENCES,
     "daily_activity_check": DAILY_ACTIVITY_CHECK,
     "map_master_ids": MAP_MASTER_IDS,
+    "medications_at_arrival": MEDICATIONS_AT_ARRIVAL,
+    "hospital_spells": HOSPITAL_SPELLS,
 }

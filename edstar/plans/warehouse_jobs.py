@@ -243,6 +243,20 @@ def return_rate_by_condition(spark: SparkSession, data_dir: str, as_of: dt.datet
     return marts.return_rate_by_condition(marts.identified(m.labelled_encounters, strangers), returns)
 
 
+def medications_at_arrival(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The drugs each identified ED patient is already taking on arrival."""
+    m = _models(spark, data_dir, as_of)
+    return marts.medications_at_arrival(m.fct_encounters_ed_all, m.stg_medications, marts.unidentified_patients(m.dim_patients))
+
+
+def hospital_spells(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, hours: int = 24) -> DataFrame:
+    """ED visits and inpatient stays that follow closely, as one spell in hospital."""
+    m = _models(spark, data_dir, as_of)
+    # Inpatient stays may last as long as they like.
+    inpatient = staging.stage_encounters(m.src.encounters, as_of, ("inpatient",), max_stay_days=1_000_000)
+    return marts.hospital_spells(m.stg_encounters_ed, inpatient, marts.unidentified_patients(m.dim_patients), hours)
+
+
 def hourly_census(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """ED visits present, arriving and departing in each clock hour."""
     return marts.hourly_census(_models(spark, data_dir, as_of).fct_encounters_ed_all)
