@@ -37,7 +37,7 @@ GROUPS = T.ArrayType(T.StructType([T.StructField("a", IDS), T.StructField("b", I
 ALIGNED = T.StructType([*(T.StructField(n, LONG) for n in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")),
                         T.StructField("groups", GROUPS)])
 # Texts are aligned in runs of about this many bytes.
-RUN_BYTES = 2 << 20
+RUN_BYTES = 8 << 20
 # Groups with more links than this are counted by their distinct ids.
 WIDE = 1024
 # Pairs in one file of counts. A task keeps them in memory if there is one file, else it reads them again for each batch.
