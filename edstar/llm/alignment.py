@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -37,7 +38,7 @@ GROUPS = T.ArrayType(T.StructType([T.StructField("a", IDS), T.StructField("b", I
 ALIGNED = T.StructType([*(T.StructField(n, LONG) for n in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")),
                         T.StructField("groups", GROUPS)])
 # Texts are aligned in runs of about this many bytes.
-RUN_BYTES = 8 << 20
+RUN_BYTES = 4 << 20
 # Groups with more links than this are counted by their distinct ids.
 WIDE = 1024
 # Pairs in one file of counts. A task keeps them in memory if there is one file, else it reads them again for each batch.
@@ -83,6 +84,8 @@ def products(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarra
     pair = (a[np.repeat(at, size_b[group])].astype(np.int64) << 32) | b[gather(ends_b[:-1][group], size_b[group])]
     group = np.repeat(group, size_b[group])
     found = [(group, pair, np.ones(len(pair), np.int64))]
+    if small.all():
+        return found[0]
     # Long groups repeat their ids; only distinct ones are paired.
     for i in np.flatnonzero(~small).tolist():
         x, n = np.unique(a[ends_a[i]:ends_a[i + 1]], return_counts=True)
@@ -208,12 +211,17 @@ class Links:
     def of(cls, groups: pa.Array) -> "Links":
         starts, sides = groups.offsets.to_numpy(), [groups.values.field(i) for i in (0, 1)]
         group, pair, times = products(*(s.values.to_numpy() for s in sides), *(s.offsets.to_numpy() for s in sides))
-        pairs, at = np.unique(pair, return_inverse=True)
-        return cls(len(groups), np.searchsorted(starts, group, side="right") - 1, pairs, at, times)
+        # Hashing beats sorting here: few pairs are distinct, and only those are sorted.
+        at, pairs = pd.factorize(pair)
+        order = np.argsort(pairs)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        text = np.repeat(np.arange(len(groups)), np.diff(np.searchsorted(group, starts)))
+        return cls(len(groups), text, pairs[order], place[at], times)
 
     def documents(self) -> np.ndarray:
         """In how many texts each of ``pairs`` is linked."""
-        distinct = np.unique(self.text * max(len(self.pairs), 1) + self.at)
+        distinct = pd.unique(self.text * max(len(self.pairs), 1) + self.at)
         return np.bincount(distinct % max(len(self.pairs), 1), minlength=len(self.pairs))
 
     def total(self, values: np.ndarray) -> pa.Array:
