@@ -322,11 +322,11 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str, text: str = "t
     """Replace ``text`` by its aligned tokens under two tokenizers.
 
     ``groups`` lists the groups in order, each with the ids ``a`` and ``b`` of both
-    tokenizers; if ``compact``, it is a string like ``a1,a2|b1;a3|b2,b3``. A text's ``n_links`` are all pairs of token occurrences in one
-    group; ``count_sum`` adds up in how many documents each link's pair of ids is
-    linked, and ``n_best`` counts the links whose pair is its first id's most
-    frequent, ties included. ``n_a`` and ``n_b`` are the numbers of tokens, and
-    ``n_groups`` that of groups.
+    tokenizers; if ``compact``, it is a string like ``a1,a2|b1;a3|b2,b3``. A text's
+    ``n_links`` are all pairs of token occurrences in one group; ``count_sum`` adds
+    up in how many documents each link's pair of ids is linked, and ``n_best``
+    counts the links whose pair is its first id's most frequent, ties included.
+    ``n_a`` and ``n_b`` are the numbers of tokens, and ``n_groups`` that of groups.
 
     The text is encoded with a space before it. Special tokens in it are plain
     text. Null and empty texts, and texts that either tokenizer changes, have no
