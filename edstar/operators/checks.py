@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from edstar.functions import scalars as S
 from edstar.settings import DEFAULT_AS_OF
+from edstar.sources.tables import reliable_checkpoint
 
 
 def _failing_columns(tests: list[tuple[str, Column]]) -> Column:
@@ -145,6 +146,11 @@ def record_digest(df: DataFrame) -> list[Column]:
     return [F.xxhash64(*columns, nulls).alias("digest_1"), F.xxhash64(nulls, F.lit(1), *reversed(columns)).alias("digest_2")]
 
 
+def record_day(column: str) -> Column:
+    """The date of a date or date-time text; other text gives NULL."""
+    return F.coalesce(F.to_date(S.to_utc_timestamp_text(column)), F.when(F.length(column) == 10, S.first10_date(column)))
+
+
 def daily_activity(sources: dict[str, tuple[DataFrame, str]], as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Distinct records per source and calendar day, and how long the source has been silent on that day.
 
@@ -157,9 +163,8 @@ def daily_activity(sources: dict[str, tuple[DataFrame, str]], as_of: dt.datetime
     end = F.lit(as_of.date().isoformat()).cast("date")
     parts = []
     for name, (df, column) in sources.items():
-        day = F.coalesce(F.to_date(S.to_utc_timestamp_text(column)),
-                         F.when(F.length(column) == 10, S.first10_date(column)))
-        parts.append(df.select(F.lit(name).alias("table_name"), day.alias("day"), *record_digest(df)).where(F.col("day") < end))
+        parts.append(df.select(F.lit(name).alias("table_name"), record_day(column).alias("day"), *record_digest(df))
+                     .where(F.col("day") < end))
     counts = (reduce(DataFrame.unionByName, parts).distinct().groupBy("table_name", "day")
               .agg(F.count(F.lit(1)).alias("n")))
     following = F.lead("day", 1).over(Window.partitionBy("table_name").orderBy("day"))
@@ -172,3 +177,42 @@ def daily_activity(sources: dict[str, tuple[DataFrame, str]], as_of: dt.datetime
     return names.join(filled, "table_name", "left").select(
         "table_name", F.coalesce("activity_date", F.date_sub(end, 1)).alias("activity_date"),
         F.coalesce("record_count", F.lit(0)).cast("bigint").alias("record_count"), "silent_days")
+
+
+def value_drift(sources: dict[str, tuple[DataFrame, str, list[str]]], months: int = 12) -> DataFrame:
+    """Compare each month's values of coded columns with those of the ``months`` before it.
+
+    ``sources`` maps a name to its rows, the column that dates them and the
+    columns to watch. ``drift`` is half the summed difference between a value's
+    share of the month and its share of the months before: 0 if equal, 1 if
+    nothing is shared. NULL is a value too. Without any earlier rows, ``drift``
+    and ``new_values`` are NULL. Rows are counted per month and value in one scan
+    of each table; each count then goes to the months that look back at it.
+    """
+    watched = ["table_name", "column_name"]
+    parts = []
+    for name, (df, date, columns) in sources.items():
+        entry = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns)))
+        parts.append(df.select(F.lit(name).alias("table_name"), F.trunc(record_day(date), "month").alias("month"),
+                               entry.alias("r")).where("month is not null").select("table_name", "month", "r.*"))
+    counts = reliable_checkpoint(reduce(DataFrame.unionByName, parts).groupBy(*watched, "month", "value")
+                                 .agg(F.count(F.lit(1)).alias("n")))
+
+    def with_past(df: DataFrame, *keys: str) -> DataFrame:
+        """Rows of each month (``now``) and of the months before it (``past``)."""
+        later = F.explode(F.sequence(F.lit(0), F.lit(months)))
+        return (df.select("*", later.alias("later"))
+                .groupBy(*watched, F.add_months("month", F.col("later")).alias("month"), *keys)
+                .agg(F.sum(F.when(F.col("later") == 0, F.col("n")).otherwise(0)).alias("now"),
+                     F.sum(F.when(F.col("later") > 0, F.col("n")).otherwise(0)).alias("past")))
+
+    totals = (with_past(counts.groupBy(*watched, "month").agg(F.sum("n").alias("n"))).where("now > 0")
+              .withColumnsRenamed({"now": "row_count", "past": "past_count"}))
+    gap = F.abs(F.col("now") / F.col("row_count") - F.col("past") / F.nullif("past_count", F.lit(0)))
+    new = F.count_if(F.col("value").isNotNull() & (F.col("now") > 0) & (F.col("past") == 0))
+    return (with_past(counts, "value").join(totals, [*watched, "month"])
+            .groupBy(*watched, "month", "row_count", "past_count")
+            .agg(F.sum(F.when(F.col("value").isNull(), F.col("now")).otherwise(0)).alias("missing"),
+                 new.alias("new_values"), (F.sum(gap) / 2).alias("drift"))
+            .select(*watched, "month", "row_count", "missing",
+                    F.when(F.col("past_count") > 0, F.col("new_values")).alias("new_values"), "drift"))

@@ -7,6 +7,7 @@ possible, with conditional counts (``count_if``) instead of separate scans.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -326,3 +327,40 @@ def value_profile(df: DataFrame, table_name: str) -> DataFrame:
 def column_names(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column of ``df``, so that a table without rows is still listed."""
     return df.sparkSession.createDataFrame([(table_name, c) for c in df.columns], "table_name string, column_name string")
+
+
+def column_relationships(tables: dict[str, DataFrame], min_share: float = 0.9) -> DataFrame:
+    """Ordered pairs of columns where at least ``min_share`` of the first one's distinct values occur in the second.
+
+    Values are compared as exact text. Each table is scanned once: a value
+    gathers the columns that hold it as bits, and equal sets of columns are
+    counted before any pair is formed, so the work does not grow with the number
+    of column pairs. Values over 64 characters are shuffled as their SHA-256 digest.
+    """
+    columns = [(t, c) for t, df in tables.items() for c in df.columns]
+    words = range((len(columns) + 62) // 63)
+    parts = []
+    for name, df in tables.items():
+        entries = []
+        for i, (table, column) in enumerate(columns):
+            if table == name:
+                text = F.col(f"`{column}`").cast("string")
+                bits = (F.lit(1 << i % 63 if i // 63 == w else 0).cast("bigint").alias(f"bits{w}") for w in words)
+                entries.append(F.struct(F.when(F.length(text) > 64, F.concat(F.lit("sha256:"), F.sha2(text, 256)))
+                                        .otherwise(text).alias("value"), *bits))
+        parts.append(df.select(F.explode(F.array(*entries)).alias("r")).select("r.*").where("value is not null"))
+    masks = [f"bits{w}" for w in words]
+    sets = (reduce(DataFrame.unionByName, parts).groupBy("value").agg(*(F.bit_or(m).alias(m) for m in masks))
+            .groupBy(*masks).agg(F.count(F.lit(1)).alias("n")))
+    held = F.array_compact(F.array(*(F.when(F.getbit(F.col(f"bits{i // 63}"), F.lit(i % 63)) == 1, F.lit(i))
+                                     for i in range(len(columns)))))
+    pairs = (sets.select("n", held.alias("held")).select("n", "held", F.explode("held").alias("a"))
+             .select("n", "a", F.explode("held").alias("b")).groupBy("a", "b").agg(F.sum("n").alias("shared_values")))
+    # A column shares all of its values with itself.
+    value_count = F.max(F.when(F.col("a") == F.col("b"), F.col("shared_values"))).over(Window.partitionBy("a"))
+    names = F.array(*(F.struct(F.lit(t).alias("t"), F.lit(c).alias("c")) for t, c in columns))
+    return (pairs.withColumn("value_count", value_count).withColumn("share", F.col("shared_values") / F.col("value_count"))
+            .where((F.col("a") != F.col("b")) & (F.col("share") >= min_share))
+            .select(names[F.col("a")]["t"].alias("table_name"), names[F.col("a")]["c"].alias("column_name"),
+                    names[F.col("b")]["t"].alias("other_table"), names[F.col("b")]["c"].alias("other_column"),
+                    "value_count", "shared_values", "share"))

@@ -39,10 +39,11 @@ def encounter_flags(as_of: dt.datetime, max_stay_days: int = 5) -> tuple[Column,
     ])
 
 
-def stage_encounters(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
-                     classes: tuple[str, ...] = ("emergency",), max_stay_days: int = 5) -> DataFrame:
-    """Distinct ED encounters of the main extract, typed and flagged."""
-    typed = filter_class(raw, "encounterclass", classes).select(
+def type_encounters(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, max_stay_days: int = 5,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every row of the main extract, typed and flagged, with the raw columns ``keep``."""
+    typed = raw.select(
+        *keep,
         S.to_uuid("id").alias("encntr_id"),
         S.to_uuid("patient").alias("patient_id"),
         S.to_utc_timestamp_text("start").alias("enc_start_dt"),
@@ -51,18 +52,20 @@ def stage_encounters(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
         F.col("reasondescription").alias("reason_desc"),
     )
     dq_ind, dq_reason = encounter_flags(as_of, max_stay_days)
-    return typed.select("*", dq_ind.alias("dq_ind"), dq_reason.alias("dq_reason")).distinct()
+    return typed.select("*", dq_ind.alias("dq_ind"), dq_reason.alias("dq_reason"))
 
 
-def stage_legacy_encounters(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
-                            classes: tuple[str, ...] = ("emergency",), max_stay_days: int = 5,
-                            end_from: str = "stop") -> DataFrame:
-    """Conform the legacy extract to the staged encounter shape, keeping its source system.
+def stage_encounters(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                     classes: tuple[str, ...] = ("emergency",), max_stay_days: int = 5) -> DataFrame:
+    """Distinct ED encounters of the main extract, typed and flagged."""
+    return type_encounters(filter_class(raw, "encounterclass", classes), as_of, max_stay_days).distinct()
 
-    Times are epoch milliseconds. ``end_from='start'`` reproduces an end time
-    derived from the start column, which makes every legacy stay zero minutes.
-    """
-    typed = filter_class(raw, "encounter_type", classes).select(
+
+def type_legacy_encounters(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, max_stay_days: int = 5,
+                           end_from: str = "stop", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every row of the legacy extract, typed and flagged, with the raw columns ``keep``."""
+    typed = raw.select(
+        *keep,
         S.to_uuid("id").alias("encntr_id"),
         S.to_uuid("patient").alias("patient_id"),
         S.from_epoch_millis("start").alias("enc_start_dt"),
@@ -72,11 +75,22 @@ def stage_legacy_encounters(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
         F.col("source_system"),
     )
     dq_ind, dq_reason = encounter_flags(as_of, max_stay_days)
-    return typed.select("*", dq_ind.alias("dq_ind"), dq_reason.alias("dq_reason")).distinct()
+    return typed.select("*", dq_ind.alias("dq_ind"), dq_reason.alias("dq_reason"))
 
 
-def stage_conditions(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Distinct typed condition rows of every encounter class, flagged."""
+def stage_legacy_encounters(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                            classes: tuple[str, ...] = ("emergency",), max_stay_days: int = 5,
+                            end_from: str = "stop") -> DataFrame:
+    """Conform the legacy extract to the staged encounter shape, keeping its source system.
+
+    Times are epoch milliseconds. ``end_from='start'`` reproduces an end time
+    derived from the start column, which makes every legacy stay zero minutes.
+    """
+    return type_legacy_encounters(filter_class(raw, "encounter_type", classes), as_of, max_stay_days, end_from).distinct()
+
+
+def type_conditions(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every condition row, typed and flagged."""
     typed = raw.select(
         S.to_uuid("encounter").alias("encntr_id"),
         S.to_uuid("patient").alias("patient_id"),
@@ -93,7 +107,12 @@ def stage_conditions(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Data
         ("code_missing", F.col("con_snomed_cd").isNull() | F.col("con_desc").isNull()),
         ("encounter_missing", F.col("encntr_id").isNull()),
     ])
-    return typed.select("*", dq_ind.alias("dq_ind"), dq_reason.alias("dq_reason")).distinct()
+    return typed.select("*", dq_ind.alias("dq_ind"), dq_reason.alias("dq_reason"))
+
+
+def stage_conditions(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Distinct typed condition rows of every encounter class, flagged."""
+    return type_conditions(raw, as_of).distinct()
 
 
 def stage_medications(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

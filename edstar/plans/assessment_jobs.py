@@ -149,6 +149,12 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
         [*((t, "patient") for t in feeds_of + events), *((t, "encounter") for t in events)])
 
 
+def column_relationships(spark: SparkSession, data_dir: str, min_share: float = 0.9) -> DataFrame:
+    """Columns of the extracts that hold each other's values: keys, and columns that were renamed."""
+    src = Sources(spark, data_dir)
+    return profiles.column_relationships({t: src.table(t) for t in [*SOURCE_TABLES, "clinical_notes"]}, min_share)
+
+
 def namespace_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
     return feeds.namespace_ids(src.encounters, src.encounters_schema_change_batch)

@@ -769,6 +769,87 @@ FROM (SELECT t.*, (SELECT max(x.s) FROM starts x WHERE x.patient_id = t.patient_
 GROUP BY ALL
 """
 
+_RAW_ENCOUNTERS, _RAW_LEGACY, _RAW_CONDITIONS = (
+    sql.replace("SELECT DISTINCT", "SELECT") for sql in (STAGE_ENCOUNTERS, STAGE_LEGACY_ENCOUNTERS, STAGE_CONDITIONS))
+
+ROW_ACCOUNTING = f"""
+WITH fact AS MATERIALIZED (SELECT * FROM ({ENCOUNTER_FACT})),
+main AS (SELECT coalesce(dq_reason, 'loaded') AS fate, * FROM ({_RAW_ENCOUNTERS})),
+legacy AS (SELECT coalesce(dq_reason, CASE WHEN encntr_id IN (SELECT encntr_id FROM main WHERE fate = 'loaded')
+                                           THEN 'superseded' END, 'loaded') AS fate, * FROM ({_RAW_LEGACY})),
+onsets AS (
+  SELECT CASE WHEN encntr_id IS NULL OR encntr_id NOT IN (SELECT encntr_id FROM fact) THEN 'no_ed_encounter'
+              WHEN con_start_dt IS NULL OR con_start_dt > (
+                SELECT max(enc_start_dt) FROM fact f WHERE f.encntr_id = c.encntr_id) THEN 'not_presenting'
+              WHEN con_snomed_cd IS NULL THEN 'code_missing' ELSE 'loaded' END AS fate, *
+  FROM ({_RAW_CONDITIONS}) c)
+SELECT 'encounters' AS table_name, fate, count(*) AS row_count, CASE WHEN fate = 'loaded' THEN
+       count(DISTINCT (encntr_id, patient_id, enc_start_dt, enc_end_dt)) ELSE 0 END AS target_rows FROM main GROUP BY fate
+UNION ALL
+SELECT 'encounters_schema_change_batch', fate, count(*), CASE WHEN fate = 'loaded' THEN
+       count(DISTINCT (encntr_id, patient_id, enc_start_dt, enc_end_dt)) ELSE 0 END FROM legacy GROUP BY fate
+UNION ALL
+SELECT 'encounters', 'other_class', count(*), 0 FROM encounters
+WHERE encounterclass IS DISTINCT FROM 'emergency' HAVING count(*) > 0
+UNION ALL
+SELECT 'encounters_schema_change_batch', 'other_class', count(*), 0 FROM encounters_schema_change_batch
+WHERE encounter_type IS DISTINCT FROM 'emergency' HAVING count(*) > 0
+UNION ALL
+SELECT 'conditions', fate, count(*), CASE WHEN fate = 'loaded' THEN count(DISTINCT (encntr_id, con_snomed_cd)) ELSE 0 END
+FROM onsets GROUP BY fate
+"""
+
+
+def _watched(table: str, date: str, columns: list[str]) -> str:
+    day = f"CAST(coalesce({_utc(date)}, TRY_CAST(CASE WHEN length({date}) = 10 THEN {date} END AS DATE)) AS DATE)"
+    return " UNION ALL ".join(f"SELECT '{table}' AS table_name, '{c}' AS column_name, date_trunc('month', {day}) AS month, "
+                              f"{c} AS value FROM {table}" for c in columns)
+
+
+VALUE_DRIFT_CHECK = f"""
+WITH counts AS MATERIALIZED (
+  SELECT table_name, column_name, CAST(month AS DATE) AS month, value, count(*) AS n FROM (
+    {_watched('encounters', 'start', ['encounterclass', 'organization', 'payer', 'reasoncode'])}
+    UNION ALL {_watched('conditions', 'start', ['code'])} UNION ALL {_watched('medications', 'start', ['code', 'payer'])}
+    UNION ALL {_watched('observations', 'date', ['category', 'code', 'units'])})
+  WHERE month IS NOT NULL GROUP BY ALL),
+months AS (SELECT table_name, column_name, month, sum(n) AS total, coalesce(sum(n) FILTER (value IS NULL), 0) AS missing
+           FROM counts GROUP BY ALL),
+past AS MATERIALIZED (
+  SELECT m.table_name, m.column_name, m.month, c.value, sum(c.n) AS n FROM months m JOIN counts c
+    ON c.table_name = m.table_name AND c.column_name = m.column_name
+   AND c.month < m.month AND c.month >= m.month - INTERVAL 12 MONTH GROUP BY ALL),
+past_months AS (SELECT table_name, column_name, month, sum(n) AS total FROM past GROUP BY ALL),
+both_sides AS (
+  SELECT coalesce(c.table_name, p.table_name) AS table_name, coalesce(c.column_name, p.column_name) AS column_name,
+         coalesce(c.month, p.month) AS month, coalesce(c.value, p.value) AS value, c.n AS now, p.n AS before
+  FROM counts c FULL JOIN past p ON c.table_name = p.table_name AND c.column_name = p.column_name AND c.month = p.month
+   AND c.value IS NOT DISTINCT FROM p.value)
+SELECT m.table_name, m.column_name, m.month, any_value(m.total)::BIGINT AS row_count, any_value(m.missing)::BIGINT AS missing,
+       CASE WHEN any_value(p.total) > 0 THEN count(*) FILTER (b.value IS NOT NULL AND b.before IS NULL) END AS new_values,
+       sum(abs(coalesce(b.now, 0) / m.total - coalesce(b.before, 0) / p.total)) / 2 AS drift
+FROM months m JOIN both_sides b ON b.table_name = m.table_name AND b.column_name = m.column_name AND b.month = m.month
+LEFT JOIN past_months p ON p.table_name = m.table_name AND p.column_name = m.column_name AND p.month = m.month
+GROUP BY m.table_name, m.column_name, m.month
+"""
+
+_ALL_VALUES = " UNION ALL ".join(
+    f"SELECT DISTINCT '{t}' AS table_name, name AS column_name, value FROM "
+    f"(UNPIVOT (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM {t}) ON COLUMNS(*) INTO NAME name VALUE value)"
+    for t in ("patients", "encounters", "encounters_schema_change_batch", "conditions", "medications", "observations",
+              "clinical_notes"))
+
+COLUMN_RELATIONSHIPS = f"""
+WITH held AS MATERIALIZED ({_ALL_VALUES}),
+sizes AS (SELECT table_name, column_name, count(*) AS value_count FROM held GROUP BY ALL)
+SELECT a.table_name, a.column_name, b.table_name AS other_table, b.column_name AS other_column, s.value_count,
+       count(*) AS shared_values, count(*) / s.value_count AS share
+FROM held a JOIN held b ON a.value = b.value AND (a.table_name, a.column_name) <> (b.table_name, b.column_name)
+JOIN sizes s ON s.table_name = a.table_name AND s.column_name = a.column_name
+GROUP BY a.table_name, a.column_name, b.table_name, b.column_name, s.value_count HAVING count(*) / s.value_count >= 0.9
+"""
+
+
 ORACLES: dict[str, str] = {
     "stage_encounters": STAGE_ENCOUNTERS,
     "stage_legacy_encounters": STAGE_LEGACY_ENCOUNTERS,
@@ -842,4 +923,7 @@ ORACLES: dict[str, str] = {
     "map_master_ids": MAP_MASTER_IDS,
     "medications_at_arrival": MEDICATIONS_AT_ARRIVAL,
     "hospital_spells": HOSPITAL_SPELLS,
+    "row_accounting": ROW_ACCOUNTING,
+    "value_drift_check": VALUE_DRIFT_CHECK,
+    "column_relationships": COLUMN_RELATIONSHIPS,
 }

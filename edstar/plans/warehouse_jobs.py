@@ -8,6 +8,7 @@ warehouse folder and return the stored table.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import uuid
 from functools import reduce
 
@@ -16,7 +17,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from edstar.functions import scalars as S
-from edstar.operators import checks, marts, risk, staging, warehouse
+from edstar.operators import accounting, checks, marts, release, risk, staging, warehouse
 from edstar.plans.models import EdModels
 from edstar.settings import DEFAULT_AS_OF, DEFAULT_SENTINEL_ADDRESS, SOURCE_TABLES, Settings
 from edstar.sources.tables import Sources, Warehouse, reliable_checkpoint
@@ -366,6 +367,53 @@ def daily_activity_check(spark: SparkSession, data_dir: str, as_of: dt.datetime
                                  as_of)
 
 
+def value_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's values in the coded columns against the year before, to catch extracts whose content changed."""
+    src = Sources(spark, data_dir)
+    return checks.value_drift({
+        "encounters": (src.encounters, "start", ["encounterclass", "organization", "payer", "reasoncode"]),
+        "conditions": (src.conditions, "start", ["code"]),
+        "medications": (src.medications, "start", ["code", "payer"]),
+        "observations": (src.observations, "date", ["category", "code", "units"])})
+
+
+def row_accounting(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """What became of every landed encounter and condition row, so that none vanishes while the run succeeds.
+
+    Publishes the accounts and the fact table they were held against. Fails if
+    they do not add up to the extracts and to that table.
+    """
+    m = _models(spark, data_dir, as_of)
+    store = Warehouse(spark, f"{Warehouse.for_dataset(spark, data_dir).root}/accounting")
+    fact = store.publish(m.fct_encounters_ed_all, "fct_encounters_ed_all")
+    days, classes = m.settings.max_stay_days, list(m.settings.ed_classes)
+    extracts = {t: m.src.table(t) for t in ("encounters", "encounters_schema_change_batch", "conditions")}
+    main, legacy, conditions = extracts
+    accounts = reduce(DataFrame.unionByName, [
+        accounting.encounter_fates(staging.type_encounters(extracts[main], as_of, days, keep=("encounterclass",)),
+                                   F.col("encounterclass").isin(classes), main),
+        accounting.encounter_fates(staging.type_legacy_encounters(extracts[legacy], as_of, days, keep=("encounter_type",)),
+                                   F.col("encounter_type").isin(classes), legacy, m.int_encounters_ed),
+        accounting.condition_fates(staging.type_conditions(extracts[conditions], as_of), fact, conditions)])
+    stored = store.publish(accounts, "row_accounting")
+    accounting.confirm(stored, extracts, fact, feeds=(main, legacy))
+    return stored
+
+
+def research_extract(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, k: int = 10,
+                     secret: str | None = None) -> DataFrame:
+    """ED visits for research, published without ids, names or dates; every patient shares its details with ``k`` others.
+
+    A ``secret`` of letters and digits, kept elsewhere, gives patients the same
+    pseudonyms in each release. By default each release has a new one, which
+    nobody keeps. Sessions of ``build_session`` leave it out of printed plans.
+    """
+    m = _models(spark, data_dir, as_of)
+    visits = release.research_visits(m.fct_encounters_ed_all, m.labelled_encounters, m.dim_patients,
+                                     f"release-key:{secret or secrets.token_hex(32)}", k)
+    return Warehouse.for_dataset(spark, data_dir).publish(visits, "research_extract")
+
+
 def declared_checks(m: EdModels) -> DataFrame:
     """Every declared data test of the pipeline: one row per test with its violation count.
 

@@ -29,6 +29,8 @@ def build_session(master: str | None = None, app_name: str = "edstar",
         "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Keys of research releases stay out of printed plans and event logs.
+        "spark.sql.redaction.string.regex": "release-key:[0-9A-Za-z]+",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
