@@ -180,10 +180,10 @@ def links_of(source: DataFrame, bands: DataFrame, shared: DataFrame, width: int,
     labels = components(links)
     # Buckets with members outside their hub's component go on, with the hub of that whole component.
     placed = stored(with_labels(placed, labels))
-    open_keys = placed.where("component <> main").select("key").distinct()
+    open_keys = placed.where("component <> main").select("key", "main").distinct()
     centres = placed.groupBy(F.col("component").alias("main")).agg(lead).select("main", F.col("lead.id").alias("hub"))
-    placed = stored(placed.join(open_keys, "key", "left_semi").select("key", "id", "info", "main").join(centres, "main")
-                    .drop("main"))
+    # A large component has many members in few buckets, so its hub goes to the buckets first.
+    placed = stored(placed.select("key", "id", "info").join(open_keys.join(centres, "main").select("key", "hub"), "key"))
     rays = stored(measured(placed.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(),
                            sets))
     links = stored(links.union(rays.where(near).select("a", "b")).distinct())
