@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edstar.llm.columns import free_memory
 from edstar.llm.storage import attempt_name, file_system, new_folder, stored
 
 INDEX = ("archive string, offset bigint, length bigint, page_id bigint, url string, payload_digest string, "
@@ -30,6 +31,9 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Records closer than this are fetched together, in reads of at most READ_BYTES.
 GAP_BYTES = 64 << 10
 READ_BYTES = 8 << 20
+# Pages turned into Python values at a time, and payload bytes handed back to Spark at a time.
+ROWS = 256
+BATCH_BYTES = 4 << 20
 
 
 def payload_sha1(payload: bytes) -> str:
@@ -103,7 +107,7 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
         sink, path, offset = None, "", 0
         for batch in batches:
             index: list[dict] = []
-            for row in batch.to_pylist():
+            for row in (r for at in range(0, len(batch), ROWS) for r in batch.slice(at, ROWS).to_pylist()):
                 if sink is None:
                     system, root = file_system(folder)
                     system.create_dir(root, recursive=True)
@@ -118,6 +122,7 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
             yield pa.RecordBatch.from_pylist(index, schema=INDEX_ARROW)
         if sink:
             sink.close()
+        free_memory()
 
     return stored(marked.mapInArrow(write, INDEX))
 
@@ -142,6 +147,19 @@ def ranges(places: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
         yield group
 
 
+def in_batches(records: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    """Records as Arrow batches of about ``BATCH_BYTES``, as compressed pages may grow many times over."""
+    rows, size = [], 0
+    for row in records:
+        rows.append(row)
+        size += len(row["payload"] or b"")
+        if size >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, schema=RECORDS_ARROW)
+            rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, schema=RECORDS_ARROW)
+
+
 def read_records(index: DataFrame) -> DataFrame:
     """Fetch the records that ``index`` lists, any selection of rows that ``write_archives`` returned.
 
@@ -160,9 +178,8 @@ def read_records(index: DataFrame) -> DataFrame:
                         start = group[0][0]
                         source.seek(start)
                         data = source.read(group[-1][0] + group[-1][1] - start)
-                        yield pa.RecordBatch.from_pylist(
-                            [parse(data[offset - start:offset - start + length]) for offset, length in group],
-                            schema=RECORDS_ARROW)
+                        yield from in_batches(parse(data[offset - start:offset - start + length]) for offset, length in group)
+        free_memory()
 
     # Stretches of one archive go to different tasks, so a few large archives still spread.
     places = index.select("archive", "offset", "length", (F.col("offset") / (16 * READ_BYTES)).cast("bigint").alias("part"))
