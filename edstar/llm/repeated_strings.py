@@ -263,18 +263,19 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     def shared_keys(table: pa.Table) -> pa.Table:
         parts = [unpack(v) for v in table["value"].to_pylist()]
-        for p in parts:
-            p[0] = np.cumsum(p[0])
-        keys = np.concatenate([p[0] for p in parts])
-        unique, place = np.unique(keys, return_inverse=True)
-        least, greatest = np.full(len(unique), np.iinfo(np.int64).max), np.full(len(unique), np.iinfo(np.int64).min)
-        np.minimum.at(least, place, np.concatenate([p[1] for p in parts]))
-        np.maximum.at(greatest, place, np.concatenate([p[1] + p[2] for p in parts]))
-        wanted = unique[least < greatest]
-        times = np.bincount(place, np.exp2(np.concatenate([p[3] for p in parts]).astype(np.float64)), len(unique))
-        wide = unique[(least < greatest) & (times > most)]
+        keys = np.concatenate([np.cumsum(p[0]) for p in parts])
+        # Each part is in order already, which a stable sort makes use of.
+        order = np.argsort(keys, kind="stable")
+        heads = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+        least = np.minimum.reduceat(np.concatenate([p[1] for p in parts])[order], heads)
+        greatest = np.maximum.reduceat(np.concatenate([p[1] + p[2] for p in parts])[order], heads)
+        times = np.add.reduceat(np.exp2(np.concatenate([p[3] for p in parts])[order].astype(np.float64)), heads)
+        shared = least < greatest
+        chosen = np.empty((2, len(keys)), dtype=bool)
+        chosen[:, order] = np.repeat([shared, shared & (times > most)], np.diff(np.append(heads, len(keys))), axis=1)
+        edges = np.cumsum([0, *(len(p[0]) for p in parts)])
         return pa.table({"path": table["path"], "value": pa.array(
-            [pack(*(p[0][np.isin(p[0], some)] for some in (wanted, wide))) for p in parts], pa.binary())})
+            [pack(*(keys[a:b][c[a:b]] for c in chosen)) for a, b in zip(edges, edges[1:])], pa.binary())})
 
     entry = "bucket bigint, path string, value binary"
     wanted = stored(spread.mapInArrow(list_keys, entry).groupBy("bucket")
@@ -312,12 +313,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         if several.any():
             part = cut(data, offsets[:-1][several], sizes[several])
             found[np.repeat(several, sizes - length + 1)] = first_owner(least[several], *part, length)
-        places = np.concatenate([[0], np.cumsum(np.diff(offsets) - length + 1)])
+        counts = sizes - length + 1
+        places = np.concatenate([[0], np.cumsum(counts)])
         out, done = [], 0
         for p in parts:
             mine = same[done:done + len(p[0])]
             done += len(p[0])
-            out.append(pack(np.cumsum(p[0]), cut(found, places[mine], np.diff(places)[mine])[0]))
+            out.append(pack(np.cumsum(p[0]), cut(found, places[mine], counts[mine])[0]))
         return pa.table({"path": table["path"], "value": pa.array(out, pa.binary())})
 
     results = (wanted.repartition(buckets, "path").mapInArrow(list_segments, entry).groupBy("bucket")
