@@ -35,6 +35,8 @@ from edstar.llm.storage import attempt_name, file_system, new_folder, stored
 
 KEY_BYTES = 24
 BLOCK_BYTES = 4 << 20
+# Texts hashed at a time, few enough for a processor's cache.
+HASHED_BYTES = 128 << 10
 # An anchor that occurs more often than this has its strings dealt out one by one.
 MOST_SEGMENTS = 1 << 16
 RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
@@ -74,6 +76,17 @@ def read_block(path: str) -> list[np.ndarray]:
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings with one anchor: the anchor's key, the run's first string, and its number of strings."""
+    none = np.zeros(0, np.int64)
+    found = [(none.astype(np.uint64), none, none)]
+    for a, b in runs_of(offsets, HASHED_BYTES):
+        keys, starts, counts = text_anchors(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], length)
+        found.append((keys, starts + offsets[a], counts))
+    keys, starts, counts = (np.concatenate(part) for part in zip(*found))
+    return keys, starts, counts
+
+
+def text_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for a few texts at once."""
     n, none = len(data), np.zeros(0, np.int64)
     if n < length:
         return none.astype(np.uint64), none, none
