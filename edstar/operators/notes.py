@@ -105,6 +105,15 @@ def dedupe_notes(notes: DataFrame, id_col: str = "note_id", text_col: str = "not
             .repartition("note_id", "doc").distinct())
 
 
+def by_note(rows: DataFrame) -> DataFrame:
+    """``rows`` of a table that grows with the notes, for a join that sorts both sides.
+
+    Spark judges such tables by the compressed size of the notes' files, which their
+    tokens and spans exceed many times over, and would send them whole to every executor.
+    """
+    return rows.hint("merge")
+
+
 def tokenize(docs: DataFrame, keys: list[str], text_col: str) -> DataFrame:
     """One row per token: keys, position, start_char, end_char, token, lower, kind.
 
@@ -186,7 +195,7 @@ def disease_mentions(notes: DataFrame, lexicon: DataFrame) -> DataFrame:
     toks = tokenize(docs, ["note_id", "doc"], "note_text")
     terms = lexicon_terms(lexicon)
     ments = find_mentions(toks, ["note_id", "doc"], terms, _max_len(terms))
-    return (ments.join(docs, ["note_id", "doc"], "inner")
+    return (ments.join(by_note(docs), ["note_id", "doc"], "inner")
             .select("note_id", "start_token", "end_token", "term",
                     F.substring("note_text", F.col("start_char") + 1, F.col("end_char") - F.col("start_char"))
                     .alias("mention")))
@@ -207,7 +216,7 @@ def notes_without_mention(notes: DataFrame, lexicon: DataFrame) -> DataFrame:
     toks = tokenize(docs, ["note_id", "doc"], "note_text")
     terms = lexicon_terms(lexicon)
     ments = find_mentions(toks, ["note_id", "doc"], terms, _max_len(terms)).select("note_id", "doc").distinct()
-    return docs.join(ments, (docs.note_id == ments.note_id) & docs.doc.eqNullSafe(ments.doc), "left_anti") \
+    return docs.join(by_note(ments), (docs.note_id == ments.note_id) & docs.doc.eqNullSafe(ments.doc), "left_anti") \
         .select("note_id", "note_text")
 
 
@@ -290,7 +299,7 @@ class Extraction:
         in_mention = (self.mentions
                       .select(*k, F.explode(F.sequence("start_token", F.col("end_token") - 1)).alias("position"))
                       .withColumn("in_mention", F.lit(True)))
-        marked = classes_by_token.join(in_mention, k + ["position"], "left").select(
+        marked = classes_by_token.join(by_note(in_mention), k + ["position"], "left").select(
             *k, "position", "start_char", "end_char",
             (F.col("bits") + F.when(F.col("in_mention"), F.lit(DISEASE)).otherwise(F.lit(0))).alias("bits"))
         per_note = marked.groupBy(*k).agg(F.sort_array(F.collect_list(F.struct(
@@ -304,12 +313,12 @@ class Extraction:
             *k, F.col("position").alias("s"),
             F.explode(F.sequence(F.col("position") + 1,
                                  F.greatest(F.col("env_end"), F.col("position") + 1))).alias("e"))
-        tested = (cands.join(notes_cls.select(*k, "cls"), k, "inner")
+        tested = (cands.join(by_note(notes_cls.select(*k, "cls")), k, "inner")
                   .where(F.substring("cls", F.col("s") + 1, F.col("e") - F.col("s")).rlike(rule_pattern()))
                   .groupBy(*k).agg(F.collect_list(F.struct(
                       "s", "e", (F.col("e") - F.col("s")).alias("len"))).alias("all_spans")))
         # Notes without any match drop out here; the final result joins back to every note.
-        matched = notes_cls.select(*k, "tok").join(tested, k, "inner")
+        matched = notes_cls.select(*k, "tok").join(by_note(tested), k, "inner")
 
         def with_offsets(column: str) -> Column:
             return F.expr(f"transform({column}, x -> struct(x.s, x.e, x.len, element_at(tok, x.s + 1).sc as sc,"
@@ -347,7 +356,7 @@ class Extraction:
     def _span_rows(self, column: str) -> DataFrame:
         k = self.KEYS
         s = self.spans().select(*k, F.posexplode(column).alias("span_idx", "x"))
-        return (s.join(self.docs, k, "inner")
+        return (s.join(by_note(self.docs), k, "inner")
                 .select(*k, "span_idx", F.col("x.s").alias("start_token"), F.col("x.e").alias("end_token"),
                         F.substring("note_text", F.col("x.sc") + 1, F.col("x.ec") - F.col("x.sc")).alias("span_text")))
 

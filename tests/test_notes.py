@@ -82,3 +82,13 @@ def test_span_envelopes_miss_no_match(spark):
     classes = [b | (N.DISEASE if i in mention_tokens else 0) for i, b in enumerate(classes)]
     assert got == _brute_force_spans(classes, N.rule_pattern())
     assert any(e - s > 40 for s, e in got)
+
+
+@pytest.mark.parametrize("step", ["matched_spans"])
+def test_only_the_lexicon_is_broadcast(spark, step):
+    # Tiny tables, which Spark would broadcast everywhere: tables that grow with the notes must not be.
+    notes = spark.sql("SELECT * FROM VALUES (1L, 'CC: asthma.'), (2L, 'PMH: fever.') AS t(note_id, note_text)")
+    lexicon = spark.sql("SELECT * FROM VALUES ('asthma'), ('fever') AS t(term)")
+    plan = getattr(N.Extraction(notes, lexicon, share=False), step)()._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"BroadcastHashJoin \[([^\]]*)\]", plan)
+    assert "SortMergeJoin" in plan and all(re.fullmatch(r"key#\d+, n#\d+", k) for k in keys), keys
