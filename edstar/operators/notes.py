@@ -387,7 +387,7 @@ class Extraction:
         cleaned = self.cleaned_spans().select(*k, "cleaned")
         toks = tokenize(cleaned, k, "cleaned")
         ments = find_mentions(toks, k, self.terms, self.max_len)
-        return (ments.join(cleaned, k, "inner")
+        return (ments.join(by_note(cleaned), k, "inner")
                 .select(*k, "start_token", "end_token", "term",
                         F.substring("cleaned", F.col("start_char") + 1, F.col("end_char") - F.col("start_char"))
                         .alias("disease")))
@@ -398,7 +398,7 @@ class Extraction:
         first_disease = self.span_diseases().groupBy(*k).agg(
             F.min(F.struct("span_idx", "start_token", "disease")).alias("d"))
         first_span = self.cleaned_spans().groupBy(*k).agg(F.min(F.struct("span_idx", "cleaned")).alias("c"))
-        return (self.docs.join(first_disease, k, "left").join(first_span, k, "left")
+        return (self.docs.join(by_note(first_disease), k, "left").join(by_note(first_span), k, "left")
                 .select("note_id", "note_text",
                         F.coalesce(F.col("d.disease"), F.col("c.cleaned")).alias("primary_disorder"),
                         F.when(F.col("d").isNotNull(), "disease").when(F.col("c").isNotNull(), "span")

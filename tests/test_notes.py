@@ -84,7 +84,7 @@ def test_span_envelopes_miss_no_match(spark):
     assert any(e - s > 40 for s, e in got)
 
 
-@pytest.mark.parametrize("step", ["matched_spans", "chosen_spans", "cleaned_spans"])
+@pytest.mark.parametrize("step", ["matched_spans", "chosen_spans", "cleaned_spans", "primary_disorder"])
 def test_only_the_lexicon_is_broadcast(spark, step):
     # Tiny tables, which Spark would broadcast everywhere: tables that grow with the notes must not be.
     notes = spark.sql("SELECT * FROM VALUES (1L, 'CC: asthma.'), (2L, 'PMH: fever.') AS t(note_id, note_text)")
