@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -213,3 +214,18 @@ def test_hourly_census_against_brute_force(spark):
     got = {r.hour: [r.visits_present, r.arrivals, r.departures] for r in marts.hourly_census(fact).collect()}
     assert got == dict(want)
     assert got[T0] == [3, 2, 2] and got[T0 + 120 * m] == [2, 0, 2]
+
+
+def test_census_by_condition_counts_each_visit_once_and_holds_no_row_per_visit_and_hour(spark):
+    labelled = spark.sql("""SELECT id AS encntr_id, CAST(a AS timestamp) AS enc_start_dt, CAST(d AS timestamp) AS enc_end_dt, description
+        FROM VALUES ('v', '2024-01-01 08:10', '2024-01-01 09:05', 'asthma'), ('v', '2024-01-01 08:10', '2024-01-01 09:05', 'asthma'),
+                    ('v', '2024-01-01 09:00', '2024-01-01 10:20', 'asthma'), ('v', '2024-01-01 09:00', '2024-01-01 10:20', NULL),
+                    ('w', '2024-01-01 09:30', '2024-01-01 09:40', NULL), (NULL, '2024-01-01 09:30', '2024-01-01 09:40', 'asthma')
+        AS t(id, a, d, description)""")
+    census = marts.hourly_census_by_condition(labelled)
+    plan = census._jdf.queryExecution().executedPlan().toString()
+    grouped = re.findall(r"Aggregate\(keys?=\[([^\]]*)\]", plan)
+    assert grouped and not any("encntr_id" in keys and "hour_start" in keys for keys in grouped)
+    got = sorted((r.hour_start.hour, *r[1:]) for r in census.collect())
+    assert got == [(8, "asthma", 1, 1, 0, 1), (9, "Not Specified", 2, 2, 1, 2), (9, "asthma", 1, 1, 1, 2),
+                   (10, "Not Specified", 1, 0, 1, 1), (10, "asthma", 1, 0, 1, 1)]
