@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edstar.llm.columns import with_text_columns
-from edstar.llm.fragments import Encoded, encoder
+from edstar.llm.fragments import Encoded, FragmentEncoder, encoder
 from edstar.llm.shingles import text_buffers
 
 COUNTS = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())])
@@ -44,14 +44,22 @@ def encode_decode(df: DataFrame, tokenizer: str, text: str = "text") -> DataFram
         coder = encoder(tokenizer)
         if coder.library.decoder is not None:
             raise ValueError("only vocabularies that decode to their tokens joined by spaces are supported")
-        for run in coder.encode(texts, run_bytes=4 << 20):
-            ids, starts = run.all_ids()
-            lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids.astype(np.int32)))
-            yield run.first, run.last, [lists, decoded_texts(run, coder.tokens)]
+        yield from coded_runs(texts, coder)
 
     return with_text_columns(df, text, CODED, compute)
 
 
+def coded_runs(texts: pa.Array, coder: FragmentEncoder) -> Iterator[tuple[int, int, list[pa.Array]]]:
+    """Ids and decoded texts for runs of ``texts``.
+
+    Encoding holds about 16 bytes for each byte of a run, in every worker at once, so runs are short.
+    """
+    for run in coder.encode(texts, run_bytes=1 << 20):
+        ids, starts = run.all_ids()
+        lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids.astype(np.int32)))
+        yield run.first, run.last, [lists, decoded_texts(run, coder.tokens)]
+
+
 def decoded_texts(run: Encoded, tokens: list[str]) -> pa.Array:
     """Each text's tokens joined by single spaces, put together from its fragments' decoded forms."""
     names = [tokens[i] + " " for i in run.ids.tolist()]

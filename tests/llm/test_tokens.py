@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -81,3 +82,16 @@ def test_documents_may_span_chunks(tmp_path):
     parts = list(token_files.read_planes(fs.LocalFileSystem().open_input_file(str(tmp_path / "x"))))
     assert np.concatenate([p[1] for p in parts]).tolist() == sizes.tolist()
     assert np.concatenate([p[2] for p in parts]).tolist() == ids.tolist()
+
+
+def test_encoding_holds_little_beside_a_large_batch():
+    # Made-up words; a batch of about 12 MB.
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(5000)]
+    texts = pa.array([" ".join(rng.choices(words, k=300)) for _ in range(6000)])
+    coder = FragmentEncoder(path("word_bpe_49k.json"))
+    tracemalloc.start()
+    rows = sum(last - first for first, last, _ in tokens.coded_runs(texts, coder))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == len(texts) and peak < 32 << 20
