@@ -163,10 +163,10 @@ def links_of(source: DataFrame, bands: DataFrame, shared: DataFrame, width: int,
     alone = (sets.select("id", F.explode("shingles").alias("s")).groupBy("s")
              .agg(F.min("id").alias("id"), F.max("id").alias("other")).where("id = other")
              .groupBy("id").agg(F.count(F.lit(1)).cast("int").alias("alone")))
-    info = (sets.select("id", F.size("shingles").alias("n")).join(alone, "id", "left")
-            .groupBy("id").agg(F.max("n").alias("n"), F.min(F.coalesce("alone", F.lit(0))).alias("alone"))
-            .where(100 * (F.col("n") - F.col("alone")) >= percent * F.col("n"))
-            .select("id", F.struct("n", "alone", F.lit(None).cast("int").alias("common")).alias("info")))
+    info = stored(sets.select("id", F.size("shingles").alias("n")).join(alone, "id", "left")
+                  .groupBy("id").agg(F.max("n").alias("n"), F.min(F.coalesce("alone", F.lit(0))).alias("alone"))
+                  .where(100 * (F.col("n") - F.col("alone")) >= percent * F.col("n"))
+                  .select("id", F.struct("n", "alone", F.lit(None).cast("int").alias("common")).alias("info")))
     members = stored(shared.join(info, "id"))
     # A hub has the smallest share of shingles of its own, so it is nearest to all others.
     lead = F.min(F.struct((F.col("info.alone") / F.col("info.n")).alias("own"), F.col("id"))).alias("lead")
@@ -186,7 +186,7 @@ def links_of(source: DataFrame, bands: DataFrame, shared: DataFrame, width: int,
     placed = stored(placed.select("key", "id", "info").join(open_keys.join(centres, "main").select("key", "hub"), "key"))
     rays = stored(measured(placed.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(),
                            sets))
-    links = stored(links.union(rays.where(near).select("a", "b")).distinct())
+    links = links.union(rays.where(near).select("a", "b"))
     labels = components(links)
     # What is left: members still outside, against all others in the bucket.
     counted = rays.select(F.col("a").alias("id"), F.col("b").alias("hub"), F.col("common").alias("shared"))
