@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edstar.llm.storage import stored
-
-# Tables of a graph are kept in this many partitions, and one more for so many rows.
-FEWEST_PARTITIONS, PARTITION_ROWS = 8, 100_000
+from edstar.llm.storage import stored_numbers
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -17,23 +14,19 @@ def components(edges: DataFrame) -> DataFrame:
     Each round an id takes the smallest label among its neighbours, then its
     label's own label, so a chain needs rounds in the order of its length's
     logarithm. Labels and edges stay distributed and are stored between rounds.
-    Spark's driver keeps a record of every task, so a small graph is not left in
-    as many partitions as the shuffles have.
     """
     ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-    both = stored(edges.where("a <> b").select(ways.alias("way")).select("way.a", "way.b").distinct())
-    partitions = FEWEST_PARTITIONS + both.count() // PARTITION_ROWS
-    both = both.coalesce(partitions)
-    labels = stored(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("b"))
-                    .select("id", F.least("id", "b").alias("label")).coalesce(partitions))
+    both = stored_numbers(edges.where("a <> b").select(ways.alias("way")).select("way.a", "way.b"))
+    labels = stored_numbers(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("b"))
+                            .select("id", F.least("id", "b").alias("label")), broadcast=True)
     while True:
         near = (both.join(labels, both.b == labels.id).groupBy(F.col("a").alias("id"))
                 .agg(F.min("label").alias("near")))
         step = labels.join(near, "id").select("id", F.col("label").alias("old"), F.least("label", "near").alias("label"))
         parents = labels.select(F.col("id").alias("label"), F.col("label").alias("parent"))
-        step = stored(step.join(parents, "label", "left")
-                      .select("id", "old", F.least("label", F.coalesce("parent", "label")).alias("label"))
-                      .coalesce(partitions))
+        step = stored_numbers(step.join(parents, "label", "left")
+                              .select("id", "old", F.least("label", F.coalesce("parent", "label")).alias("label")),
+                              broadcast=True)
         labels = step.select("id", "label")
         if step.where("label < old").isEmpty():
             return labels.select("id", F.col("label").alias("component"))

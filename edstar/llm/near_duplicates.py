@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from edstar.llm.columns import with_text_columns
 from edstar.llm.components import components
 from edstar.llm.shingles import mix, text_sets
-from edstar.llm.storage import stored
+from edstar.llm.storage import stored, stored_numbers
 
 LONG = T.LongType()
 SKETCH = T.StructType([T.StructField("n_shingles", LONG), T.StructField("set_1", LONG), T.StructField("set_2", LONG),
@@ -143,12 +143,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     """
     source = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).cast("string").alias("text"))
     sketch = stored(sketches(source, width, bands, rows))
-    groups = (sketch.where("n_shingles > 0").groupBy("n_shingles", "set_1", "set_2")
-              .agg(F.min("id").alias("rep")))
+    groups = stored_numbers(sketch.where("n_shingles > 0").groupBy("n_shingles", "set_1", "set_2")
+                            .agg(F.min("id").alias("rep")), broadcast=True)
     members = (sketch.drop("bands").join(groups, ["n_shingles", "set_1", "set_2"], "left")
                .select("id", "n_shingles", F.coalesce("rep", "id").alias("rep")))
     reps = sketch.join(groups.select(F.col("rep").alias("id"), "n_shingles", "set_1", "set_2"),
                        ["id", "n_shingles", "set_1", "set_2"]).select("id", "bands").distinct()
+    reps = stored_numbers(reps, F.size("bands") + 1)
     links = links_of(source, reps, buckets(reps, bands), width, percent)
     found = members.join(links.withColumnRenamed("id", "rep"), "rep", "left")
     component = F.coalesce("component", "rep")
@@ -158,45 +159,51 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 
 def links_of(source: DataFrame, bands: DataFrame, shared: DataFrame, width: int, percent: int) -> DataFrame:
     """Components over confirmed links among documents that share a bucket: ``(id, component)``."""
-    shared = stored(shared)
-    sets = stored(shingle_sets(with_ids(source, stored(shared.select("id").distinct())), width).distinct())
+    shared = stored_numbers(shared)
+    candidates = stored_numbers(shared.select("id").distinct())
+    sets = stored_numbers(shingle_sets(with_ids(source, candidates), width).distinct(), F.size("shingles") + 1)
     alone = (sets.select("id", F.explode("shingles").alias("s")).groupBy("s")
              .agg(F.min("id").alias("id"), F.max("id").alias("other")).where("id = other")
              .groupBy("id").agg(F.count(F.lit(1)).cast("int").alias("alone")))
-    info = stored(sets.select("id", F.size("shingles").alias("n")).join(alone, "id", "left")
-                  .groupBy("id").agg(F.max("n").alias("n"), F.min(F.coalesce("alone", F.lit(0))).alias("alone"))
-                  .where(100 * (F.col("n") - F.col("alone")) >= percent * F.col("n"))
-                  .select("id", F.struct("n", "alone", F.lit(None).cast("int").alias("common")).alias("info")))
-    members = stored(shared.join(info, "id"))
+    info = (sets.select("id", F.size("shingles").alias("n")).join(alone, "id", "left")
+            .groupBy("id").agg(F.max("n").alias("n"), F.min(F.coalesce("alone", F.lit(0))).alias("alone"))
+            .where(100 * (F.col("n") - F.col("alone")) >= percent * F.col("n"))
+            .select("id", F.struct("n", "alone", F.lit(None).cast("int").alias("common")).alias("info")))
+    info = stored_numbers(info, broadcast=True)
+    members = shared.join(info, "id")
     # A hub has the smallest share of shingles of its own, so it is nearest to all others.
     lead = F.min(F.struct((F.col("info.alone") / F.col("info.n")).alias("own"), F.col("id"))).alias("lead")
     hubs = members.groupBy("key").agg(lead).select("key", F.col("lead.id").alias("hub"))
-    placed = members.join(hubs, "key")
+    placed = stored_numbers(members.join(hubs, "key"))
     near = 100 * F.col("common") >= percent * F.col("total")
     first = placed.join(info.select(F.col("id").alias("hub"), F.col("info").alias("hub_info")), "hub")
-    rays = measured(first.where("id <> hub").where(could_link("info", "hub_info", percent))
-                    .select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), sets)
-    links = stored(rays.where(near).select("a", "b"))
+    pairs = stored_numbers(first.where("id <> hub").where(could_link("info", "hub_info", percent))
+                           .select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), broadcast=True)
+    links = stored_numbers(measured(pairs, sets).where(near).select("a", "b"))
     labels = components(links)
     # Buckets with members outside their hub's component go on, with the hub of that whole component.
-    placed = stored(with_labels(placed, labels))
-    open_keys = placed.where("component <> main").select("key", "main").distinct()
-    centres = placed.groupBy(F.col("component").alias("main")).agg(lead).select("main", F.col("lead.id").alias("hub"))
+    placed = stored_numbers(with_labels(placed, labels))
+    # A bucket has one hub, and so one main component.
+    open_keys = placed.where("component <> main").groupBy("key").agg(F.min("main").alias("main"))
+    centres = stored_numbers(placed.groupBy(F.col("component").alias("main")).agg(lead)
+                             .select("main", F.col("lead.id").alias("hub")), broadcast=True)
     # A large component has many members in few buckets, so its hub goes to the buckets first.
-    placed = stored(placed.select("key", "id", "info").join(open_keys.join(centres, "main").select("key", "hub"), "key"))
-    rays = stored(measured(placed.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(),
-                           sets))
+    placed = stored_numbers(placed.select("key", "id", "info")
+                            .join(open_keys.join(centres, "main").select("key", "hub"), "key"))
+    pairs = stored_numbers(placed.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(),
+                           broadcast=True)
+    rays = stored_numbers(measured(pairs, sets), broadcast=True)
     links = links.union(rays.where(near).select("a", "b"))
     labels = components(links)
     # What is left: members still outside, against all others in the bucket.
     counted = rays.select(F.col("a").alias("id"), F.col("b").alias("hub"), F.col("common").alias("shared"))
     common = F.when(F.col("id") == F.col("hub"), F.col("info.n")).otherwise(F.col("shared"))
-    placed = stored(with_labels(placed.join(counted, ["id", "hub"], "left")
-                                .withColumn("info", F.col("info").withField("common", common)), labels))
+    placed = stored_numbers(with_labels(placed.join(counted, ["id", "hub"], "left")
+                                        .withColumn("info", F.col("info").withField("common", common)), labels))
     crowd = (placed.groupBy("id").agg(F.min(F.struct("hub", "info")).alias("by"), F.min("component").alias("component"),
                                       F.max(F.col("component") != F.col("main")).alias("outside")))
-    rest = unsettled(stored(crowd.join(bands, "id")), percent)
-    more = stored(measured(rest, sets).where(near).select("a", "b"))
+    rest = stored_numbers(unsettled(stored_numbers(crowd.join(bands, "id"), F.size("bands") + 8), percent), broadcast=True)
+    more = stored_numbers(measured(rest, sets).where(near).select("a", "b"))
     return labels if more.isEmpty() else components(links.union(more))
 
 
