@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from edstar.llm import decontamination, near_duplicates, personal_data, quality, tokens
 from edstar.llm.jobs import tokenizer_file
-from edstar.llm.storage import new_folder, stored
+from edstar.llm.storage import new_folder, stored_numbers
 from edstar.sources.tables import read_source
 
 
@@ -23,7 +23,7 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     Up to a million ids (8 bytes each) go to every executor, so that texts stay
     where they are; more are joined by a shuffle.
     """
-    ids = stored(dropped.select("row_id").distinct())
+    ids = stored_numbers(dropped.select("row_id").distinct())
     if ids.count() <= near_duplicates.BROADCAST_IDS:
         ids = F.broadcast(ids)
     return docs.join(ids, "row_id", "left_anti").select(*docs.columns)
@@ -38,7 +38,7 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest ``doc_id``, nulls last."""
-    groups = stored(near_duplicates.near_duplicates(docs, key="row_id").select("row_id", "component_id"))
+    groups = stored_numbers(near_duplicates.near_duplicates(docs, key="row_id").select("row_id", "component_id"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id"))
     kept = (groups.join(docs.select("row_id", "doc_id"), "row_id").groupBy("component_id").agg(first.alias("first"))
             .select("first.row_id"))
