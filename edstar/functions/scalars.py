audit_run_history: stage the extracts once for all run dates

Symptom: every run date read, typed and deduplicated all three extracts again, though only the flags of the staged rows depend on the date.
Evidence: with seven dates over 0.07 GB, audit_run_history read 9,060,625 rows, wrote 491 MB of shuffle and took 1979 CPU seconds a GB, in seven equal sets of stages.
Fix: the tables are staged in one pass, the flagging rules run for each date on the typed rows, and the snapshots of all dates come from one grouped count. Runs are still recorded one by one and compared through the stored history.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2416 -> 372 s, shuffle 4.92 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 0.57 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 84 -> 101 MB; at 6 GB of input CPU 14578 -> 936 s, shuffle 29.54 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 23.93 -> 3.42 GB, longest task 51 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2567 -> 359 s, shuffle 4.75 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 0.54 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 84 -> 101 MB.

@@ -34,8 +34,10 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def ts_lit(value: dt.datetime | str) -> Column:
-    """A timestamp literal without time zone."""
+def ts_lit(value: dt.datetime | str | Column) -> Column:
+    """A timestamp literal without time zone; a column stays as it is."""
+    if isinstance(value, Column):
+        return value
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

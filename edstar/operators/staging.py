@@ -24,11 +24,11 @@ def filter_class(df: DataFrame, column: str, values: tuple[str, ...] = ("emergen
     return df.where(F.col(column).isin(list(values)))
 
 
-def encounter_flags(as_of: dt.datetime, max_stay_days: int = 5) -> tuple[Column, Column]:
-    """The seven ordered encounter rules over typed columns."""
+def flag_encounters(typed: DataFrame, as_of: dt.datetime | Column, max_stay_days: int = 5) -> DataFrame:
+    """Typed encounters with ``dq_ind`` and ``dq_reason`` as of a time or a column of times, in place of earlier flags."""
     start, stop = F.col("enc_start_dt"), F.col("enc_end_dt")
     asof = S.ts_lit(as_of)
-    return S.flag_rows([
+    dq_ind, dq_reason = S.flag_rows([
         ("start_missing", start.isNull()),
         ("stop_missing", stop.isNull()),
         ("start_after_stop", start > stop),
@@ -37,6 +37,7 @@ def encounter_flags(as_of: dt.datetime, max_stay_days: int = 5) -> tuple[Column,
         ("stay_too_long", S.micros_between(start, stop) > F.lit(max_stay_days * S.MICROS_PER_DAY)),
         ("id_missing", F.col("encntr_id").isNull()),
     ])
+    return typed.withColumns({"dq_ind": dq_ind, "dq_reason": dq_reason})
 
 
 def type_encounters(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, max_stay_days: int = 5,
@@ -51,8 +52,7 @@ def type_encounters(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, max_stay
         S.to_code("reasoncode").alias("reason_snomed_cd"),
         F.col("reasondescription").alias("reason_desc"),
     )
-    dq_ind, dq_reason = encounter_flags(as_of, max_stay_days)
-    return typed.select("*", dq_ind.alias("dq_ind"), dq_reason.alias("dq_reason"))
+    return flag_encounters(typed, as_of, max_stay_days)
 
 
 def stage_encounters(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -74,8 +74,7 @@ def type_legacy_encounters(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, m
         F.col("reasondescription").alias("reason_desc"),
         F.col("source_system"),
     )
-    dq_ind, dq_reason = encounter_flags(as_of, max_stay_days)
-    return typed.select("*", dq_ind.alias("dq_ind"), dq_reason.alias("dq_reason"))
+    return flag_encounters(typed, as_of, max_stay_days)
 
 
 def stage_legacy_encounters(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -89,6 +88,19 @@ def stage_legacy_encounters(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
     return type_legacy_encounters(filter_class(raw, "encounter_type", classes), as_of, max_stay_days, end_from).distinct()
 
 
+def flag_conditions(typed: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
+    """Typed conditions with ``dq_ind`` and ``dq_reason`` as of a time or a column of times, in place of earlier flags."""
+    start, stop = F.col("con_start_dt"), F.col("con_end_dt")
+    dq_ind, dq_reason = S.flag_rows([
+        ("start_missing", start.isNull()),
+        ("start_not_before_stop", stop.isNotNull() & (start >= stop)),
+        ("future_start", start > S.ts_lit(as_of)),
+        ("code_missing", F.col("con_snomed_cd").isNull() | F.col("con_desc").isNull()),
+        ("encounter_missing", F.col("encntr_id").isNull()),
+    ])
+    return typed.withColumns({"dq_ind": dq_ind, "dq_reason": dq_reason})
+
+
 def type_conditions(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every condition row, typed and flagged."""
     typed = raw.select(
@@ -99,15 +111,7 @@ def type_conditions(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataF
         S.to_code("code").alias("con_snomed_cd"),
         F.col("description").alias("con_desc"),
     )
-    start, stop = F.col("con_start_dt"), F.col("con_end_dt")
-    dq_ind, dq_reason = S.flag_rows([
-        ("start_missing", start.isNull()),
-        ("start_not_before_stop", stop.isNotNull() & (start >= stop)),
-        ("future_start", start > S.ts_lit(as_of)),
-        ("code_missing", F.col("con_snomed_cd").isNull() | F.col("con_desc").isNull()),
-        ("encounter_missing", F.col("encntr_id").isNull()),
-    ])
-    return typed.select("*", dq_ind.alias("dq_ind"), dq_reason.alias("dq_reason"))
+    return flag_conditions(typed, as_of)
 
 
 def stage_conditions(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

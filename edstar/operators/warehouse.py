@@ -155,15 +155,18 @@ def labelled_encounters(fact: DataFrame, bridge: DataFrame, dimension: DataFrame
         "encntr_id", "patient_id", "enc_start_dt", "enc_end_dt", "los_minute", "code", "description")
 
 
-def audit_snapshot(conditions_staged: DataFrame, main_staged: DataFrame, legacy_staged: DataFrame) -> DataFrame:
+def audit_snapshot(conditions_staged: DataFrame, main_staged: DataFrame, legacy_staged: DataFrame,
+                   by: tuple[str, ...] = ()) -> DataFrame:
     """Latest activity time and row count per staged table.
 
     Conditions and main encounters count clean rows; the legacy feed counts all.
+    Columns ``by`` split each table into groups with figures of their own; a
+    group without rows to count is missing.
     """
     def one(df: DataFrame, model: str, col: str, clean_only: bool) -> DataFrame:
         rows = df.where(F.col("dq_ind") == 0) if clean_only else df
-        return rows.agg(F.max(col).alias("max_dt_tm"), F.count(F.lit(1)).alias("row_count")) \
-            .select(F.lit(model).alias("model"), "max_dt_tm", "row_count")
+        return rows.groupBy(*by).agg(F.max(col).alias("max_dt_tm"), F.count(F.lit(1)).alias("row_count")) \
+            .select(*by, F.lit(model).alias("model"), "max_dt_tm", "row_count")
 
     return (one(conditions_staged, "stg_conditions", "con_start_dt", True)
             .unionByName(one(main_staged, "stg_encounters_ed", "enc_start_dt", True))

@@ -142,6 +142,24 @@ def previous_audit(wh: Warehouse, landed: DataFrame, as_of: dt.datetime) -> Data
 MONTHLY_RUNS = tuple(dt.datetime(2024 + m // 12, m % 12 + 1, 1) for m in range(6, 13))
 
 
+def run_snapshots(m: EdModels, run_dates: list[dt.datetime]) -> DataFrame:
+    """The audit snapshot of each run date, told apart by ``run_date``.
+
+    A run's date changes only the flags of staged rows, so the tables are staged
+    once, and each date flags their rows anew.
+    """
+    each = F.explode(F.array(*[S.ts_lit(d) for d in run_dates])).alias("run_date")
+    conditions, main, legacy = (staged.select(each, "*") for staged in
+                                (m.stg_conditions, m.stg_encounters_ed, m.stg_encounters_ed_schema_change))
+    found = warehouse.audit_snapshot(staging.flag_conditions(conditions, F.col("run_date")),
+                                     staging.flag_encounters(main, F.col("run_date"), m.settings.max_stay_days),
+                                     legacy, by=("run_date",))
+    # A table without rows to count still has its line in every snapshot.
+    models = ("stg_conditions", "stg_encounters_ed", "stg_encounters_ed_schema_change")
+    lines = m.spark.range(1).select(each).select("run_date", F.explode(F.array(*map(F.lit, models))).alias("model"))
+    return lines.join(found, ["run_date", "model"], "left").fillna(0, ["row_count"])
+
+
 def audit_run_history(spark: SparkSession, data_dir: str, run_dates: tuple[dt.datetime, ...] = MONTHLY_RUNS,
                       store: Warehouse | None = None) -> DataFrame:
     """Record the audit snapshot of successive runs, and tell whether each source's activity advanced between them.
@@ -154,11 +172,12 @@ def audit_run_history(spark: SparkSession, data_dir: str, run_dates: tuple[dt.da
     """
     store = store or Warehouse(spark, f"{Warehouse.for_dataset(spark, data_dir).root}/audit/{uuid.uuid4().hex}")
     landed = Sources(spark, data_dir).meta_audit
+    runs = sorted(set(run_dates))
+    snapshots = reliable_checkpoint(run_snapshots(EdModels(spark, data_dir, share=False), runs))
     parts = []
-    for as_of in sorted(set(run_dates)):
-        m = EdModels(spark, data_dir, Settings(as_of=as_of), share=False)
+    for as_of in runs:
         before = previous_audit(store, landed, as_of).groupBy("model").agg(F.max("max_dt_tm").alias("previous_max_dt_tm"))
-        snapshot = record_audit(store, m.meta_audit_snapshot, as_of)
+        snapshot = record_audit(store, snapshots.where(F.col("run_date") == S.ts_lit(as_of)).drop("run_date"), as_of)
         parts.append(snapshot.join(before, "model", "left").select(S.ts_lit(as_of).alias("run_date"), "*"))
     stale = (F.col("model").isin("stg_conditions", "stg_encounters_ed")
              & F.coalesce(F.col("max_dt_tm") <= F.col("previous_max_dt_tm"), F.lit(False)))

@@ -6,7 +6,8 @@ import datetime as dt
 
 from edstar.operators import checks
 from edstar.plans import ingest_jobs, warehouse_jobs
-from edstar.settings import SOURCE_TABLES
+from edstar.plans.models import EdModels
+from edstar.settings import SOURCE_TABLES, Settings
 from edstar.sources.tables import Warehouse
 
 D = dt.date
@@ -57,6 +58,32 @@ def test_runs_are_compared_with_the_run_before(spark, scratch_dir):
     assert store.read("_meta_audit").count() == 9
 
 
+def test_all_run_dates_share_one_pass_over_the_extracts(spark, scratch_dir):
+    ids = [f"00000000-0000-0000-0000-{i:012d}" for i in range(5)]
+    # Made-up rows: repeated ones, missing ids and times, and visits that a later run still finds too long.
+    visits = [(ids[0], "2024-06-10T08:00:00Z", "2024-06-10T09:00:00Z"), (ids[0], "2024-06-10T08:00:00Z", "2024-06-10T09:00:00Z"),
+              (ids[1], "2024-06-30T23:00:00Z", "2024-07-01T01:00:00Z"), (ids[2], "2024-07-02T08:00:00Z", "2024-07-20T08:00:00Z"),
+              (ids[3], None, "2024-07-02T08:00:00Z"), (None, "2024-07-03T08:00:00Z", "2024-07-03T09:00:00Z"), ("x", "soon", "")]
+    tables = {
+        "encounters": ([(*v, ids[4], "emergency", None, None) for v in visits],
+                       "id string, start string, stop string, patient string, encounterclass string, reasoncode string, "
+                       "reasondescription string"),
+        "encounters_schema_change_batch": ([(ids[0], "1500000000000", None, None, "emergency", None, None, "old")] * 2,
+                                           "id string, start string, stop string, patient string, encounter_type string, "
+                                           "reasoncode string, reasondescription string, source_system string"),
+        "conditions": ([("2024-07-15", None, None, ids[1], "5", "flu"), (None, None, None, ids[1], "5", None)],
+                       "start string, stop string, patient string, encounter string, code string, description string")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    runs = [dt.datetime(2024, m, 1) for m in (5, 7, 8)]
+    got = warehouse_jobs.run_snapshots(EdModels(spark, scratch_dir, share=False), runs)
+    assert got._jdf.queryExecution().executedPlan().toString().count("FileScan") == len(tables)
+    alone = {run: EdModels(spark, scratch_dir, Settings(as_of=run), share=False).meta_audit_snapshot for run in runs}
+    want = sorted((run, r.model, str(r.max_dt_tm), r.row_count) for run, one in alone.items() for r in one.collect())
+    assert sorted((r.run_date, r.model, str(r.max_dt_tm), r.row_count) for r in got.collect()) == want
+    assert [n for _, model, _, n in want if model == "stg_encounters_ed"] == [0, 1, 2]
+
+
 def test_publishing_waits_for_fresh_sources(spark, small_dir, scratch_dir):
     for table in [*SOURCE_TABLES, "meta_audit"]:
         spark.read.parquet(f"{small_dir}/{table}.parquet").write.parquet(f"{scratch_dir}/{table}.parquet")
