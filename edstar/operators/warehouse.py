presenting_conditions: shuffle only ids, codes and first onsets

Symptom: presenting_conditions shuffled 177 MB to read 0.07 GB of extracts; all staged columns, descriptions included, were moved to remove duplicates before three of them were used.
Evidence: conditions went through three shuffles: 39 MB for distinct staged rows, 18 MB for distinct onsets and 18 MB for the join. The join then paired every onset with every arrival of an encounter.
Fix: a code matches if its first onset does, so onsets are reduced to the first per encounter and code and looked up by a semi join, which needs no distinct afterwards. Only the staged main encounters, which are read twice, are stored; everything else is pruned down to the extracts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 482 -> 361 s, shuffle 1.78 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.52 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 188 -> 206 MB; at 6 GB of input CPU 1343 -> 1039 s, shuffle 10.67 -> 6.69 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.13 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 415 -> 413 MB; with hot keys, at 1 GB of input CPU 521 -> 367 s, shuffle 1.74 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.50 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 188 -> 206 MB.

@@ -57,20 +57,21 @@ def legacy_only_encounters(legacy_staged: DataFrame, clean: DataFrame) -> DataFr
 def presenting_conditions(conditions_staged: DataFrame, clean: DataFrame, legacy_only: DataFrame) -> DataFrame:
     """Condition codes of an ED encounter with onset at or before arrival, over both feeds.
 
-    The feeds are united before the join, so conditions are joined once. Both
-    sides are reduced to the columns the join needs and deduplicated first.
-    Every matching onset counts, not only the latest.
+    Every matching onset counts, not only the latest. If any onset of a code is
+    early enough, its first one is, so each code of an encounter is looked up
+    once, by that. The feeds are united before the join, so conditions are joined
+    once; each feed is reduced to distinct arrivals first, so that whole
+    encounters needn't be shuffled to remove their duplicates.
     """
-    arrivals = (clean.select("encntr_id", "enc_start_dt")
-                .unionByName(legacy_only.select("encntr_id", "enc_start_dt"))
-                .where(F.col("encntr_id").isNotNull() & F.col("enc_start_dt").isNotNull())
-                .distinct())
-    onsets = (conditions_staged.select("encntr_id", "con_start_dt", "con_snomed_cd")
-              .where(F.col("encntr_id").isNotNull() & F.col("con_start_dt").isNotNull())
-              .distinct())
-    joined = onsets.join(arrivals, (onsets.encntr_id == arrivals.encntr_id)
-                         & (arrivals.enc_start_dt >= onsets.con_start_dt), "inner")
-    return joined.select(onsets.encntr_id, onsets.con_snomed_cd).distinct()
+    first, second = (feed.select("encntr_id", "enc_start_dt")
+                     .where(F.col("encntr_id").isNotNull() & F.col("enc_start_dt").isNotNull())
+                     .distinct() for feed in (clean, legacy_only))
+    arrivals = first.unionByName(second)
+    onsets = (conditions_staged.where(F.col("encntr_id").isNotNull() & F.col("con_start_dt").isNotNull())
+              .groupBy("encntr_id", "con_snomed_cd").agg(F.min("con_start_dt").alias("first_start_dt")))
+    return (onsets.join(arrivals, (onsets.encntr_id == arrivals.encntr_id)
+                        & (arrivals.enc_start_dt >= onsets.first_start_dt), "left_semi")
+            .select("encntr_id", "con_snomed_cd"))
 
 
 def encounter_fact(clean: DataFrame, legacy_only: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -70,7 +70,10 @@ def legacy_only_encounters(spark: SparkSession, data_dir: str, as_of: dt.datetim
 
 
 def presenting_conditions(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return _models(spark, data_dir, as_of).int_conditions_from_encounters_ed
+    m = EdModels(spark, data_dir, Settings(as_of=as_of), share=False)
+    # Only the main encounters are read twice: for their arrivals, and for the ids that the legacy feed must lack.
+    m.use("stg_encounters_ed", reliable_checkpoint(m.stg_encounters_ed))
+    return m.int_conditions_from_encounters_ed
 
 
 def code_vocabulary(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -10,7 +10,8 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from edstar.functions import scalars as S
-from edstar.operators import checks, feeds, marts, profiles
+from edstar.operators import checks, feeds, marts, profiles, warehouse
+from edstar.plans import warehouse_jobs
 
 T0 = dt.datetime(2024, 7, 1)
 
@@ -229,3 +230,24 @@ def test_census_by_condition_counts_each_visit_once_and_holds_no_row_per_visit_a
     got = sorted((r.hour_start.hour, *r[1:]) for r in census.collect())
     assert got == [(8, "asthma", 1, 1, 0, 1), (9, "Not Specified", 2, 2, 1, 2), (9, "asthma", 1, 1, 1, 2),
                    (10, "Not Specified", 1, 0, 1, 1), (10, "asthma", 1, 0, 1, 1)]
+
+
+def test_presenting_conditions_match_by_any_onset(spark):
+    # Made-up rows: codes recorded several times, on arrival, too late, without a code, an id or a date.
+    day = [dt.datetime(2024, 1, d) for d in range(1, 8)]
+    conditions = [("a", day[0], 1), ("a", day[5], 1), ("a", day[0], 1), ("a", day[4], 2), ("a", day[5], 3), ("a", day[1], None),
+                  ("b", day[2], 4), ("b", day[3], 4), ("b", None, 5), ("c", day[0], 6), (None, day[0], 7), ("d", day[0], 8)]
+    clean = [("a", day[4]), ("a", day[1]), ("a", day[4]), ("b", day[2]), (None, day[6])]
+    legacy = [("c", day[6]), ("c", day[6]), ("d", None), ("b", day[1])]
+    feeds = [spark.createDataFrame(rows, "encntr_id string, enc_start_dt timestamp_ntz") for rows in (clean, legacy)]
+    got = warehouse.presenting_conditions(
+        spark.createDataFrame(conditions, "encntr_id string, con_start_dt timestamp_ntz, con_snomed_cd bigint"), *feeds)
+    want = {(i, code) for i, onset, code in conditions for j, start in clean + legacy
+            if i and i == j and onset and start and start >= onset}
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    assert want == {("a", 1), ("a", 2), ("a", None), ("b", 4), ("c", 6)}
+
+
+def test_presenting_conditions_move_only_what_they_match_on(spark, small_dir):
+    plan = warehouse_jobs.presenting_conditions(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "con_start_dt" in plan and "con_desc" not in plan and "con_end_dt" not in plan
